@@ -5,25 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TWO_32 = 4294967296
-_TWO_31 = 2147483648
-
 
 def string_hash32(s: Column | str) -> Column:
     """32-bit string hash: ``h = 31 * h + c`` over UTF-16 code units, wrapped to signed 32 bits.
 
-    This is the hash Java and many JVM partitioners use for strings; the empty string
-    gives 0. Each UTF-16 code unit is read from the big-endian encoding of the string, and
-    the fold keeps ``h`` reduced modulo 2^32 so it never overflows a ``bigint``.
+    This is the JVM's own string hash, which many partitioners use, so it is evaluated by
+    the JVM through ``reflect`` on ``java.util.Objects.hashCode``: no Python, and no
+    per-character expression tree. The empty string and null both give 0.
     """
     c = F.col(s) if isinstance(s, str) else s
-    hexed = F.hex(F.encode(c, "UTF-16BE"))
-    units = F.transform(
-        F.sequence(F.lit(0), (F.length(hexed) / 4 - 1).cast("int")),
-        lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("bigint"),
-    )
-    units = F.when(F.length(hexed) == 0, F.array().cast("array<bigint>")).otherwise(units)
-    unsigned = F.aggregate(
-        units, F.lit(0).cast("bigint"), lambda h, u: F.pmod(h * 31 + u, F.lit(_TWO_32))
-    )
-    return F.when(unsigned >= _TWO_31, unsigned - _TWO_32).otherwise(unsigned).cast("int")
+    return F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), c).cast("int")

@@ -128,9 +128,15 @@ def lateness_per_batch(spark: SparkSession, tables: str, interval_s: int = 2) ->
         "interval_s", F.floor(F.unix_micros("ingest_ts") / F.lit(interval_s * 1_000_000)).cast("bigint") * interval_s
     )
     per = r.groupBy("interval_s").agg(F.count(F.lit(1)).alias("rows"), F.max("ts").alias("_imax"))
-    cum = running(per, ["interval_s"], [Agg("max", "_imax", "max_ts")], inclusive=True)
-    cum = cum.withColumn("watermark_ms", watermark_ms("max_ts", DELAY))
-    prev = running(cum, ["interval_s"], [Agg("last", "watermark_ms", "_prev_wm")], inclusive=False)
+    # One scan: the high-water mark of earlier intervals gives both this interval's mark
+    # and the watermark published when the previous non-empty interval ended.
+    prev = running(per, ["interval_s"], [Agg("max", "_imax", "_before")], inclusive=False)
+    prev = prev.withColumns(
+        {
+            "max_ts": F.greatest("_before", "_imax"),
+            "_prev_wm": watermark_ms("_before", DELAY),
+        }
+    ).withColumn("watermark_ms", watermark_ms("max_ts", DELAY))
     late = (
         r.join(prev.select("interval_s", "_prev_wm"), "interval_s")
         .where(F.col("ts") * 1000 <= F.col("_prev_wm"))
