@@ -15,7 +15,7 @@ def landed_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
     Each file is read whole, so line numbers are exact; ``arrived_at`` is the file's
     modification time. New files are picked up by each micro-batch.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(folder).select(
