@@ -20,9 +20,9 @@ def by_key(df: DataFrame, n: int, key: str) -> DataFrame:
 
 
 def by_shard_column(df: DataFrame, n: int, shard: Column) -> DataFrame:
-    """Place rows by a computed shard number in ``0..n-1``."""
+    """Place rows by a computed shard number in ``0..n-1``: partition ``k`` holds shard ``k``."""
     with_shard = df.withColumn("shard", shard.cast("int"))
-    return with_shard.repartition(n, F.col("shard"))
+    return with_shard.repartitionById(n, F.col("shard"))
 
 
 def random_spread(df: DataFrame, n: int, id_col: str, seed: int = 42) -> DataFrame:
@@ -44,7 +44,9 @@ def rescale(df: DataFrame, n: int) -> DataFrame:
 
 def replicate(df: DataFrame, n: int) -> DataFrame:
     """Every row once in each of ``n`` shards; for small tables only."""
-    return df.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).repartition(n, F.col("shard"))
+    return by_shard_column(df.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))), n, F.col("_copy")).drop(
+        "_copy"
+    )
 
 
 def single(df: DataFrame) -> DataFrame:
