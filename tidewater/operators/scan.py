@@ -29,6 +29,7 @@ from tidewater.session import checkpoint, conf_int
 
 BUCKET = "_scan_bucket"
 _ROWS = "_scan_rows"
+_KEY = "_scan_key"
 
 KINDS = ("sum", "count", "min", "max", "first", "last")
 
@@ -125,12 +126,18 @@ def running(
 
     With ``inclusive`` the frame is every row up to and including the current one;
     otherwise it is the rows strictly before it. ``order`` must be unique within a key.
-    Without ``keys`` the scan runs across the whole frame, still in parallel.
+    Without ``keys`` the scan runs across the whole frame, still in parallel. A null key
+    is one key of its own.
     """
     keys = list(keys)
     order = list(order)
     ranged = range_buckets(df, order, keys, buckets)
-    part = [*keys, BUCKET]
+    # The keys travel as one struct, which is never null and compares nulls as equal, so
+    # the local window, the carry and their join all use one plain equi-join key and the
+    # large side is shuffled once.
+    part = [_KEY, BUCKET] if keys else [BUCKET]
+    if keys:
+        ranged = ranged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
     frame = (
         Window.partitionBy(*part)
         .orderBy(*order)
@@ -144,7 +151,7 @@ def running(
     totals = ranged.groupBy(*part).agg(
         F.count(F.lit(1)).alias(_ROWS), *[_total(a, order_key).alias(f"_t_{a.name}") for a in aggs]
     )
-    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*part[:-1]).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *part,
         F.sum(_ROWS).over(before).alias("_c_rows"),
@@ -153,16 +160,13 @@ def running(
     if not keys:
         # One row per bucket: the bucket count bounds the broadcast.
         carry = F.broadcast(carry)
-    carry = carry.select(*[F.col(c).alias(f"_k_{c}") for c in part], "_c_rows", *[f"_c_{a.name}" for a in aggs])
-    cond = [local[c].eqNullSafe(carry[f"_k_{c}"]) for c in part]
-    joined = local.join(carry, cond, "left")
-    out = joined
+    out = local.join(carry, part, "left")
     for a in aggs:
         out = out.withColumn(
             a.name,
             _combine(a, F.col(f"_l_{a.name}"), F.col(f"_c_{a.name}"), F.col(_ROWS), F.col("_c_rows")),
         )
-    helpers = [c for c in out.columns if c.startswith(("_l_", "_c_", "_k_")) or c in (_ROWS, BUCKET)]
+    helpers = [c for c in out.columns if c.startswith(("_l_", "_c_")) or c in (_ROWS, BUCKET, _KEY)]
     return out.drop(*helpers)
 
 
