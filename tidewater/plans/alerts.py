@@ -70,3 +70,8 @@ def jump_alerts_ttl(spark: SparkSession, tables: str, jump: int = 10, ttl_s: int
     prev = F.when(F.col("_prev_at").isNotNull() & fresh, F.col("_prev")).otherwise(F.lit(0))
     out = scanned.withColumn("prev_vc", prev.cast("int"))
     return out.where(F.abs(F.col("vc").cast("bigint") - F.col("prev_vc")) > jump).select(*ALERT_COLUMNS, "prev_vc")
+
+
+def valid_threshold_updates(spark: SparkSession, tables: str) -> DataFrame:
+    """The operator updates that set a threshold, with the parsed value."""
+    return valid_thresholds(threshold_updates(spark, tables)).select("update_id", "sent_at", "threshold")

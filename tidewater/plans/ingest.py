@@ -41,3 +41,13 @@ def log_readings_outputs(spark: SparkSession, tables: str) -> dict[str, DataFram
 def log_readings_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The message-log topic as a typed, de-duplicated readings table."""
     return log_readings_outputs(spark, tables)["readings"]
+
+
+def inbox_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Inbox lines that do not parse, with their file name, line number and text."""
+    return sensor_line_outputs(spark, tables)["quarantine"]
+
+
+def log_record_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct message-log records whose value is missing, not UTF-8 or not a reading."""
+    return log_readings_outputs(spark, tables)["quarantine"]

@@ -121,3 +121,15 @@ def interval_join_late(spark: SparkSession, tables: str) -> DataFrame:
     """The joined output of the late-aware interval join."""
     return interval_join_late_outputs(spark, tables)["joined"]
 
+
+
+def interval_join_left_late(spark: SparkSession, tables: str) -> DataFrame:
+    """Level readings that arrived too late to join."""
+    return interval_join_late_outputs(spark, tables)["left_late"].select("reading_id", "sensor_id", "ts", "vc", "ingest_ts")
+
+
+def interval_join_right_late(spark: SparkSession, tables: str) -> DataFrame:
+    """Flow readings that arrived too late to join."""
+    return interval_join_late_outputs(spark, tables)["right_late"].select(
+        "flow_id", "sensor_id", "flow_ts", "flow", "ingest_ts"
+    )

@@ -214,3 +214,13 @@ def allowed_lateness_revisions(spark: SparkSession, tables: str) -> DataFrame:
     firsts = on_time.select(*keys, F.lit(0).alias("emission_no"), F.col("_cnt0").alias("cnt"), F.col("_sum0").alias("vc_sum"))
     out = firsts.unionByName(revisions)
     return out.select("sensor_id", *window_bounds("window_start_s", SIZE), "emission_no", "cnt", "vc_sum")
+
+
+def late_side_output(spark: SparkSession, tables: str) -> DataFrame:
+    """The late side output: readings dropped from their window under the 3 s + 5 s rule."""
+    return late_data_outputs(spark, tables)["late"]
+
+
+def late_window_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The late table of the allowed-lateness window sums: rows no window counted."""
+    return late_aware_window_outputs(spark, tables)["late"]

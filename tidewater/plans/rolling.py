@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.rolling import arg_extreme, rolling, running_histogram, running_top_k
 from tidewater.operators.scan import Agg
-from tidewater.sources.tables import readings
+from tidewater.sources.tables import flow_readings, readings
 
 ARRIVAL = ["ingest_ts", "reading_id"]
 
@@ -92,3 +92,11 @@ def running_histogram_levels(spark: SparkSession, tables: str) -> DataFrame:
     """The sensor's histogram of levels so far, as a map from level to count."""
     r = running_histogram(_sensor_rows(spark, tables), "sensor_id", ARRIVAL, "vc")
     return r.select("reading_id", "sensor_id", F.col("_hist").alias("histogram"))
+
+
+def flow_rolling_sum(spark: SparkSession, tables: str) -> DataFrame:
+    """Running total flow per meter in arrival order ``(ingest_ts, flow_id)``."""
+    f = flow_readings(spark, tables).where(F.col("sensor_id").isNotNull() & F.col("flow").isNotNull())
+    f = f.select("flow_id", "sensor_id", "ingest_ts", F.col("flow").cast("bigint").alias("_f"))
+    r = rolling(f, "sensor_id", ["ingest_ts", "flow_id"], [Agg("sum", "_f", "flow_sum")])
+    return r.select("flow_id", "sensor_id", "flow_sum")

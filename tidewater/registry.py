@@ -85,4 +85,12 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "count_window_tumbling": windows.count_window_tumbling,
         "count_window_sliding": windows.count_window_sliding,
         "window_all_totals": windows.window_all_totals,
+    "inbox_quarantine": ingest.inbox_quarantine,
+    "log_record_quarantine": ingest.log_record_quarantine,
+    "late_side_output": lateness.late_side_output,
+    "late_window_rows": lateness.late_window_rows,
+    "interval_join_left_late": joins.interval_join_left_late,
+    "interval_join_right_late": joins.interval_join_right_late,
+    "flow_rolling_sum": rolling.flow_rolling_sum,
+    "valid_threshold_updates": alerts.valid_threshold_updates,
 }
