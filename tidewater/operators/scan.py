@@ -52,11 +52,22 @@ class Agg:
             raise ValueError(f"unknown running aggregate {self.kind!r}")
 
 
+MAX_BUCKETS = 100_000
+
+
 def bucket_count(df: DataFrame, buckets: int | None = None) -> int:
+    """Buckets for a scan: at least the shuffle partition count, and enough that each holds
+    about one advisory partition size of the scanned columns (Catalyst's size estimate)."""
     if buckets:
         return buckets
     spark = df.sparkSession
-    return max(2, conf_int(spark, "spark.sql.shuffle.partitions", 200))
+    floor = max(2, conf_int(spark, "spark.sql.shuffle.partitions", 200))
+    target = conf_int(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 64 * 1024 * 1024)
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return int(min(MAX_BUCKETS, max(floor, -(-size // max(target, 1)))))
 
 
 def range_buckets(

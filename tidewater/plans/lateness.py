@@ -137,11 +137,14 @@ def lateness_per_batch(spark: SparkSession, tables: str, interval_s: int = 2) ->
             "_prev_wm": watermark_ms("_before", DELAY),
         }
     ).withColumn("watermark_ms", watermark_ms("max_ts", DELAY))
+    # Rows are first reduced to (interval, ts) counts, so a burst of arrivals in one
+    # interval is a handful of rows by the time it meets the interval table.
+    per_ts = r.groupBy("interval_s", "ts").agg(F.count(F.lit(1)).alias("_n"))
     late = (
-        r.join(prev.select("interval_s", "_prev_wm"), "interval_s")
+        per_ts.join(prev.select("interval_s", "_prev_wm"), "interval_s")
         .where(F.col("ts") * 1000 <= F.col("_prev_wm"))
         .groupBy("interval_s")
-        .agg(F.count(F.lit(1)).alias("late_rows"))
+        .agg(F.sum("_n").alias("late_rows"))
     )
     out = prev.join(late, "interval_s", "left")
     return out.select(
