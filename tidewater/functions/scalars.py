@@ -1,0 +1,49 @@
+"""Scalar column expressions used across the jobs: text, casts, arithmetic and time."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Instant format with milliseconds, as written in reports.
+MILLIS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
+
+
+def _c(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def reading_text(sensor_id: Column | str, ts: Column | str, vc: Column | str) -> Column:
+    """A reading as ``sensor_id,ts,vc`` text; null fields are written empty."""
+    return F.concat_ws(",", *[F.coalesce(_c(x).cast("string"), F.lit("")) for x in (sensor_id, ts, vc)])
+
+
+def utf8(text: Column | str) -> Column:
+    """The UTF-8 bytes of a text column."""
+    return F.encode(_c(text), "UTF-8")
+
+
+def seconds_to_millis(ts: Column | str) -> Column:
+    """Whole seconds to milliseconds, in ``bigint``."""
+    return _c(ts).cast("bigint") * 1000
+
+
+def format_millis(instant: Column | str) -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss.SSS`` in the session time zone."""
+    return F.date_format(_c(instant), MILLIS_FORMAT)
+
+
+def zoned_hour(instant: Column | str, zone: str) -> Column:
+    """The ``yyyy-MM-dd--HH`` hour of an instant in ``zone``."""
+    return F.date_format(F.from_utc_timestamp(_c(instant), zone), "yyyy-MM-dd--HH")
+
+
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """Floating-point division; null when the denominator is zero or null."""
+    d = _c(denominator).cast("double")
+    return F.when(d != 0, _c(numerator).cast("double") / d)
+
+
+def or_default(value: Column | str, default) -> Column:
+    """``value`` unless it is null."""
+    return F.coalesce(_c(value), F.lit(default))

@@ -127,3 +127,31 @@ def write_with(df: DataFrame, factory: Callable[[], RowWriter]) -> DataFrame:
         ).astype({"task": "int32", "opened": "int32", "closed": "int32"})
 
     return df.mapInPandas(run, WRITE_SUMMARY)
+
+
+def foreach_writer(factory: Callable[[], RowWriter]):
+    """A Structured Streaming ``foreach`` writer built from a :class:`RowWriter` factory.
+
+    Spark calls ``open`` once per partition and epoch, ``process`` per row and ``close``
+    at the end; rows are handed to the writer in small pandas batches.
+    """
+
+    class _Writer:
+        def open(self, partition_id: int, epoch_id: int) -> bool:
+            self.writer = factory()
+            self.writer.open(partition_id)
+            self.rows = []
+            return True
+
+        def process(self, row) -> None:
+            self.rows.append(row.asDict())
+            if len(self.rows) >= 1000:
+                self.writer.write(pd.DataFrame(self.rows))
+                self.rows = []
+
+        def close(self, error) -> None:
+            if self.rows and error is None:
+                self.writer.write(pd.DataFrame(self.rows))
+            self.writer.close()
+
+    return _Writer()

@@ -51,6 +51,19 @@ def write_bucketed_lines(
     return None
 
 
-def write_labelled(df: DataFrame, path: str, label: str = "label", fmt: str = "parquet") -> None:
-    """Write a labelled table split into one folder per label."""
+def write_labelled(df: DataFrame, path: str, label: str = "label", fmt: str = "parquet", checkpoint: str | None = None):
+    """Write a labelled table split into one folder per label.
+
+    A stream is written by one file-sink query, so every label of a micro-batch commits
+    together and restarts are exactly-once.
+    """
+    if df.isStreaming:
+        return (
+            df.writeStream.format(fmt)
+            .partitionBy(label)
+            .option("path", path)
+            .option("checkpointLocation", checkpoint)
+            .start()
+        )
     df.write.mode("overwrite").partitionBy(label).format(fmt).save(path)
+    return None
