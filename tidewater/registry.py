@@ -6,7 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import alerts, basics, exports, ingest, joins, lateness, rolling, timers, toplevels, windows, words
+from tidewater.plans import (
+    alerts,
+    basics,
+    exports,
+    health,
+    ingest,
+    joins,
+    lateness,
+    rolling,
+    timers,
+    toplevels,
+    windows,
+    words,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "windowed_top_levels": toplevels.windowed_top_levels,
@@ -93,4 +106,6 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "interval_join_right_late": joins.interval_join_right_late,
     "flow_rolling_sum": rolling.flow_rolling_sum,
     "valid_threshold_updates": alerts.valid_threshold_updates,
+    "sensor_silences": health.sensor_silences,
+    "hourly_level_flow": health.hourly_level_flow,
 }
