@@ -155,3 +155,29 @@ def test_history_join_stream_equals_batch(spark, tmp_path):
     run_once(jobs.start_history_join(rs, ts_, str(out), str(ckpt), available_now=True))
     got = {(r.reading_id, r.tag_id) for r in spark.read.parquet(str(out)).collect()}
     assert got == {(1, 1), (1, 2), (4, 1), (4, 2), (2, 3)}
+
+
+def test_marked_stream_equals_batch_lateness(spark, tmp_path):
+    from tidewater.plans.lateness import late_aware_window_sums, late_data_output
+    from tidewater.streaming import marked
+    from tests.tables import write_tables
+
+    # Event times arriving out of order, across several micro-batches.
+    trace = [1, 5, 10, 11, 8, 9, 13, 4, 14, 6, 18, 19, 2, 25, 21, 40, 22, 38, 41, 30, 29, 55, 12, 50]
+    rows = readings_rows([(["s1", "s2"][i % 2], t, i % 7) for i, t in enumerate(trace)])
+    src = tmp_path / "src"
+    _write_readings(spark, src, rows, 6)
+    schema = spark.createDataFrame([], SCHEMAS["readings"]).schema
+
+    sums, late, st, ck = (str(tmp_path / n) for n in ("sums", "late", "state", "ckpt"))
+    run_once(marked.start_late_aware_sums(table_stream(spark, str(src), schema), sums, late, st, ck, available_now=True))
+    out, late2, st2, ck2 = (str(tmp_path / n) for n in ("out", "late2", "state2", "ckpt2"))
+    run_once(marked.start_late_data_output(table_stream(spark, str(src), schema), out, late2, st2, ck2, available_now=True))
+
+    folder = write_tables(spark, tmp_path / "t", readings=rows)
+    assert spark_rows(marked.final_sums(spark, sums)) == spark_rows(late_aware_window_sums(spark, folder))
+    got = spark.read.parquet(out).drop("batch_id")
+    assert spark_rows(got) == spark_rows(late_data_output(spark, folder))
+    dropped = spark.read.parquet(late2).drop("batch_id")
+    assert spark_rows(dropped) == spark_rows(got.where("status = 'dropped'"))
+    assert spark.read.parquet(late).count() == dropped.count() > 0
