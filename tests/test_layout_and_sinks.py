@@ -140,3 +140,33 @@ def test_keyed_records_round_trip(spark, tmp_path):
         text = bytes(r.value).decode("utf-8")
         assert bytes(r.key).decode("utf-8") == text.split(",", 1)[0]
     assert QUERIES["value_log_export"](spark, folder).where("key IS NULL").count() == 4
+
+
+def test_jdbc_stream_batches_are_idempotent(spark, tmp_path):
+    import uuid
+
+    from tests.tables import SCHEMAS
+    from tidewater.sinks.jdbc import idempotent_batch_writer, read_jdbc, readings_rows
+
+    url = f"jdbc:derby:memory:stream_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    write = idempotent_batch_writer(url, "READINGS", props)
+    rows = _readings(3)
+    batch = readings_rows(spark.createDataFrame(rows, SCHEMAS["readings"]))
+    write(batch, 0)
+    write(batch, 0)  # a replay of batch 0 after a failure
+    write(batch.limit(5), 1)
+    got = read_jdbc(spark, url, "READINGS", props)
+    assert got.where("batch_id = 0").count() == len(rows)
+    assert got.count() == len(rows) + 5
+
+
+def test_command_line_lists_and_runs(spark, tmp_path, capsys):
+    from tidewater.__main__ import main
+
+    assert main(["list"]) == 0
+    assert "windowed_top_levels" in capsys.readouterr().out
+    folder = write_tables(spark, tmp_path / "t", readings=_readings(2))
+    out = tmp_path / "out"
+    assert main(["run", "project_sensor_ids", "--tables", folder, "--out", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() == len(_readings(2))

@@ -144,3 +144,22 @@ def start_history_join(
         batch.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
 
     return _start(joined, checkpoint, write, _trigger(available_now, "10 seconds"))
+
+
+def start_jdbc_export(
+    readings: DataFrame,
+    url: str,
+    table: str,
+    checkpoint: str,
+    properties: dict[str, str] | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Insert arriving readings into a JDBC table every 3 seconds, 100 rows per insert batch.
+
+    Each micro-batch is written by :func:`tidewater.sinks.jdbc.idempotent_batch_writer`,
+    so a replayed batch replaces its own rows.
+    """
+    from tidewater.sinks.jdbc import idempotent_batch_writer, readings_rows
+
+    write = idempotent_batch_writer(url, table, properties, batch_size=100)
+    return _start(readings_rows(readings), checkpoint, write, _trigger(available_now, "3 seconds"))
