@@ -29,14 +29,18 @@ def interval_join(
     rts: str,
     lower: int,
     upper: int,
-    bucket_s: int = 60,
+    bucket_s: int | None = None,
 ) -> DataFrame:
     """Pairs with equal key and ``lts + lower <= rts <= lts + upper`` (seconds, inclusive).
 
     Each right row sits in one ``bucket_s`` bucket of its time; each left row is copied to
     the few buckets its range touches. The join is then an equi-join on (key, bucket), so
-    every pair is found exactly once and a hot key is split by time.
+    every pair is found exactly once and a hot key is split by time. The bucket defaults to
+    the width of the range, so a left row meets at most about twice the right rows it pairs
+    with, however dense a key's rows are, and is copied to at most three buckets.
     """
+    if bucket_s is None:
+        bucket_s = max(1, upper - lower)
     r2 = right.withColumn("_jb", F.floor(F.col(rts) / bucket_s).cast("bigint"))
     lo = F.floor((F.col(lts) + lower) / bucket_s).cast("bigint")
     hi = F.floor((F.col(lts) + upper) / bucket_s).cast("bigint")
