@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tests.compare import spark_rows
 from tests.tables import SCHEMAS, at, readings_rows
 from tidewater.plans.words import count_words

@@ -7,18 +7,22 @@ small candidate sets instead of a per-key cartesian product.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import Agg, running
 from tidewater.operators.windows import tumbling_start
 
 
-def window_join(left: DataFrame, right: DataFrame, key: str, lts: str, rts: str, size: int) -> DataFrame:
-    """Pairs with equal key whose times fall in the same ``size``-second tumbling window."""
+def window_join(left: DataFrame, right: DataFrame, lkey: str, rkey: str, lts: str, rts: str, size: int) -> DataFrame:
+    """Pairs with equal keys whose times fall in the same ``size``-second tumbling window.
+
+    The window start is part of the equi-join key, so a hot key is split by window and
+    each pair is found once. Adds ``window_start_s``.
+    """
     l2 = left.withColumn("window_start_s", tumbling_start(lts, size))
     r2 = right.withColumn("_rw", tumbling_start(rts, size))
-    return l2.join(r2, (l2[key] == r2[key]) & (l2["window_start_s"] == r2["_rw"]), "inner")
+    return l2.join(r2, (l2[lkey] == r2[rkey]) & (l2["window_start_s"] == r2["_rw"]), "inner").drop("_rw")
 
 
 def interval_join(
@@ -84,7 +88,3 @@ def as_of_latest(
     scanned = running(log, ["_at", "_kind", "_id"], [Agg("max", "_rule", "_latest")], inclusive=True)
     out = scanned.where(F.col("_kind") == 1).withColumn(name, F.col("_latest.v"))
     return out.drop("_at", "_kind", "_id", "_rule", "_latest")
-
-
-def day_bucket(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("bigint")

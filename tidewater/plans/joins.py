@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import interval_join as interval_pairs
+from tidewater.operators.joins import window_join as window_pairs
 from tidewater.operators.scan import Agg, running
 from tidewater.sources.tables import flow_readings, readings, sensor_tags
 
-PAIR = ["reading_id", "flow_id", "sensor_id", "ts", "flow_ts", "vc", "flow"]
-
-
 def _levels(spark: SparkSession, tables: str) -> DataFrame:
     return readings(spark, tables).where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
 
@@ -36,11 +34,8 @@ def full_history_join(spark: SparkSession, tables: str) -> DataFrame:
 def window_join(spark: SparkSession, tables: str, size: int = 5) -> DataFrame:
     """Level and flow readings of one sensor in the same 5 s tumbling event-time window."""
     left = _levels(spark, tables).select("reading_id", "sensor_id", "ts", "vc")
-    right = _flows(spark, tables).withColumnRenamed("f_sensor_id", "sensor_id")
-    right = right.select("flow_id", F.col("sensor_id").alias("_rs"), "flow_ts", "flow")
-    l2 = left.withColumn("window_start_s", F.col("ts") - F.pmod("ts", F.lit(size)))
-    r2 = right.withColumn("_rw", F.col("flow_ts") - F.pmod("flow_ts", F.lit(size)))
-    joined = l2.join(r2, (l2["sensor_id"] == r2["_rs"]) & (l2["window_start_s"] == r2["_rw"]), "inner")
+    right = _flows(spark, tables).select("flow_id", F.col("f_sensor_id").alias("_rs"), "flow_ts", "flow")
+    joined = window_pairs(left, right, "sensor_id", "_rs", "ts", "flow_ts", size)
     return joined.select(
         "reading_id",
         "flow_id",
