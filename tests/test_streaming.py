@@ -179,3 +179,44 @@ def test_marked_stream_equals_batch_lateness(spark, tmp_path):
     dropped = spark.read.parquet(late2).drop("batch_id")
     assert spark_rows(dropped) == spark_rows(got.where("status = 'dropped'"))
     assert spark.read.parquet(late).count() == dropped.count() > 0
+
+
+def _run_to_parquet(df, out, ckpt):
+    q = df.writeStream.format("parquet").option("path", str(out)).option("checkpointLocation", str(ckpt))
+    run_once(q.trigger(availableNow=True).start())
+
+
+def test_tws_rolling_sum_and_count_windows_equal_batch(spark, tmp_path):
+    from tidewater.plans.rolling import rolling_sum
+    from tidewater.plans.windows import count_window_tumbling
+    from tests.tables import write_tables
+
+    triples = [(["a", "b", "a", "c"][i % 4], 100 + i, (i * 5) % 17 - 4) for i in range(47)]
+    rows = readings_rows(triples)
+    src = tmp_path / "src"
+    schema = spark.createDataFrame([], SCHEMAS["readings"]).schema
+    _write_readings(spark, src, rows[:20], 2)
+    for step in range(2):
+        _run_to_parquet(state.rolling_sum_stream(table_stream(spark, str(src), schema)), tmp_path / "sum", tmp_path / "c1")
+        _run_to_parquet(state.count_window_stream(table_stream(spark, str(src), schema)), tmp_path / "cw", tmp_path / "c2")
+        if step == 0:
+            _write_readings(spark, src, rows[20:], 3)
+    folder = write_tables(spark, tmp_path / "t", readings=rows)
+    assert spark_rows(spark.read.parquet(str(tmp_path / "sum"))) == spark_rows(rolling_sum(spark, folder))
+    assert spark_rows(spark.read.parquet(str(tmp_path / "cw"))) == spark_rows(count_window_tumbling(spark, folder))
+
+
+def test_interval_join_stream_equals_batch(spark, tmp_path):
+    from tidewater.plans.joins import interval_join
+    from tests.tables import write_tables
+
+    levels = readings_rows([(["a", "b"][i % 2], 100 + 2 * i, i) for i in range(30)])
+    flows = [(500 + i, ["a", "b"][i % 3 % 2], 101 + 2 * i, i * 10, at(i), "f") for i in range(30)]
+    lsrc, fsrc = tmp_path / "l", tmp_path / "f"
+    _write_readings(spark, lsrc, levels, 3)
+    spark.createDataFrame(flows, SCHEMAS["flow_readings"]).coalesce(1).write.parquet(str(fsrc))
+    ls = table_stream(spark, str(lsrc), spark.createDataFrame([], SCHEMAS["readings"]).schema)
+    fs = table_stream(spark, str(fsrc), spark.createDataFrame([], SCHEMAS["flow_readings"]).schema)
+    _run_to_parquet(jobs.interval_join_stream(ls, fs), tmp_path / "out", tmp_path / "ck")
+    folder = write_tables(spark, tmp_path / "t", readings=levels, flow_readings=flows)
+    assert spark_rows(spark.read.parquet(str(tmp_path / "out"))) == spark_rows(interval_join(spark, folder))

@@ -163,3 +163,29 @@ def start_jdbc_export(
 
     write = idempotent_batch_writer(url, table, properties, batch_size=100)
     return _start(readings_rows(readings), checkpoint, write, _trigger(available_now, "3 seconds"))
+
+
+def interval_join_stream(
+    levels: DataFrame, flows: DataFrame, lower: int = -4, upper: int = 2, delay: str = "3 seconds"
+) -> DataFrame:
+    """Stream-stream interval join with a watermark on each side.
+
+    Both sides carry an event-time column and a watermark ``delay`` behind; the time
+    range lets Spark evict state once the watermarks pass it.
+    """
+    lv = levels.where("sensor_id IS NOT NULL AND ts IS NOT NULL").select(
+        "reading_id", "sensor_id", "ts", "vc", F.timestamp_seconds("ts").alias("l_time")
+    ).withWatermark("l_time", delay)
+    fl = flows.where("sensor_id IS NOT NULL AND ts IS NOT NULL").select(
+        "flow_id",
+        F.col("sensor_id").alias("f_sensor_id"),
+        F.col("ts").alias("flow_ts"),
+        "flow",
+        F.timestamp_seconds("ts").alias("f_time"),
+    ).withWatermark("f_time", delay)
+    cond = (
+        (lv["sensor_id"] == fl["f_sensor_id"])
+        & (fl["f_time"] >= lv["l_time"] + F.expr(f"INTERVAL {lower} SECONDS"))
+        & (fl["f_time"] <= lv["l_time"] + F.expr(f"INTERVAL {upper} SECONDS"))
+    )
+    return lv.join(fl, cond, "inner").select("reading_id", "flow_id", "sensor_id", "ts", "flow_ts", "vc", "flow")

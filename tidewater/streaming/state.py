@@ -64,6 +64,78 @@ class JumpDetector(StatefulProcessor):
         yield out
 
 
+class RollingSum(StatefulProcessor):
+    """Per sensor, the running level sum and the event time of the sensor's first reading."""
+
+    order = ("ingest_ts", "reading_id")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("acc", "vc_sum long, first_ts long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows, self.order)
+        total, first = (int(x) for x in self.acc.get()) if self.acc.exists() else (0, int(pdf["ts"].iloc[0]))
+        sums = total + np.cumsum(pdf["vc"].astype("int64").to_numpy())
+        self.acc.update((int(sums[-1]), first))
+        yield pd.DataFrame({"reading_id": pdf["reading_id"].to_numpy(), "sensor_id": key[0], "ts": first, "vc_sum": sums})
+
+
+class CountWindow(StatefulProcessor):
+    """Per sensor, every full group of ``size`` readings; the unfilled tail waits in list state."""
+
+    order = ("ingest_ts", "reading_id")
+    size = 5
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.pending = handle.getListState("pending", "reading_id long, vc int")
+        self.windows = handle.getValueState("windows", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows, self.order)
+        held = list(self.pending.get()) if self.pending.exists() else []
+        ids = [int(r[0]) for r in held] + pdf["reading_id"].astype("int64").tolist()
+        vcs = [int(r[1]) for r in held] + pdf["vc"].astype("int64").tolist()
+        done = self.windows.get()[0] if self.windows.exists() else 0
+        full = len(ids) // self.size
+        out = {"sensor_id": [], "window_no": [], "last_reading_id": [], "vcs": [], "vc_sum": []}
+        for w in range(full):
+            chunk = slice(w * self.size, (w + 1) * self.size)
+            out["sensor_id"].append(key[0])
+            out["window_no"].append(int(done) + w)
+            out["last_reading_id"].append(ids[chunk][-1])
+            out["vcs"].append(vcs[chunk])
+            out["vc_sum"].append(int(sum(vcs[chunk])))
+        rest = full * self.size
+        self.pending.clear()
+        if rest < len(ids):
+            self.pending.put(list(zip(ids[rest:], vcs[rest:])))
+        self.windows.update((int(done) + full,))
+        if full:
+            yield pd.DataFrame(out)
+
+
+def rolling_sum_stream(readings: DataFrame) -> DataFrame:
+    """Streaming running level sum per sensor with ``(sum, first ts)`` value state."""
+    rows = readings.where("sensor_id IS NOT NULL AND vc IS NOT NULL").select("reading_id", "sensor_id", "ts", "vc", "ingest_ts")
+    return rows.groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=RollingSum(),
+        outputStructType="reading_id long, sensor_id string, ts long, vc_sum long",
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
+def count_window_stream(readings: DataFrame) -> DataFrame:
+    """Streaming tumbling count windows of five readings per sensor with list state."""
+    rows = readings.where("sensor_id IS NOT NULL AND vc IS NOT NULL").select("reading_id", "sensor_id", "vc", "ingest_ts")
+    return rows.groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=CountWindow(),
+        outputStructType="sensor_id string, window_no long, last_reading_id long, vcs array<int>, vc_sum long",
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
 def running_count_stream(readings: DataFrame, key: str = "feed") -> DataFrame:
     """Streaming per-key running row count with value state."""
     rows = readings.select("reading_id", key, "ingest_ts")
