@@ -93,3 +93,26 @@ def test_labelled_table_round_trip(spark, tmp_path):
     write_labelled(df, str(tmp_path / "out"))
     assert sorted(p.name for p in (tmp_path / "out").iterdir() if p.is_dir()) == ["label=alert", "label=main"]
     assert spark_rows(spark.read.parquet(str(tmp_path / "out")).select("label", "reading_id")) == spark_rows(df)
+
+
+def test_landed_lines_are_numbered_across_file_splits(spark, tmp_path):
+    from tidewater.sources.inbox import read_landed_lines
+
+    # Made-up inbox content with carriage returns, blank and repeated lines.
+    lines = [f"ws-{i % 7},{1000 + i},{i % 13}" + ("\r" if i % 17 == 0 else "") for i in range(600)]
+    lines[5] = ""
+    lines[6] = lines[7]
+    folder = tmp_path / "inbox" / "gw-a"
+    folder.mkdir(parents=True)
+    (folder / "big.csv").write_text("\n".join(lines) + "\n")
+    (folder / "small.csv").write_text("a,1,2\nb,2,3")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        df = read_landed_lines(spark, str(tmp_path / "inbox"))
+        got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {("big.csv", i + 1): x for i, x in enumerate(lines)}
+    want.update({("small.csv", 1): "a,1,2", ("small.csv", 2): "b,2,3"})
+    assert got == want

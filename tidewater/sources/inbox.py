@@ -56,15 +56,28 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every text file landed under ``folder``, with file name and line number.
 
-    Files are read whole, so a line number is its true 1-based position in the file.
+    Files are split into lines by Spark's text reader, in parallel even within one large
+    file; only ``\n`` ends a line, so carriage returns stay part of the line. Line numbers
+    are a running count per file along (block start, position within the block), computed
+    by the ordered scan, so a huge file is numbered by many tasks.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    text = files.select(
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.decode(F.col("content"), "UTF-8").alias("_text"),
+    from tidewater.operators.scan import Agg, running
+
+    raw = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
+        .text(folder)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_pos"),
+            F.col("value").alias("line"),
+            F.lit(1).alias("_one"),
+        )
     )
-    return lines_of_files(text)
+    numbered = running(raw, ["_block", "_pos"], [Agg("count", "_one", "_n")], keys=["file_name"])
+    return numbered.select("file_name", F.col("_n").cast("int").alias("line_no"), "arrived_at", "line")
 
 
 def lines_of_files(files: DataFrame, text_col: str = "_text") -> DataFrame:
