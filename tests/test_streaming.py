@@ -220,3 +220,22 @@ def test_interval_join_stream_equals_batch(spark, tmp_path):
     _run_to_parquet(jobs.interval_join_stream(ls, fs), tmp_path / "out", tmp_path / "ck")
     folder = write_tables(spark, tmp_path / "t", readings=levels, flow_readings=flows)
     assert spark_rows(spark.read.parquet(str(tmp_path / "out"))) == spark_rows(interval_join(spark, folder))
+
+
+def test_threshold_alert_stream_equals_batch(spark, tmp_path):
+    from tidewater.plans.alerts import dynamic_threshold_alerts
+    from tests.tables import write_tables
+
+    rows = readings_rows([("a", i, (i * 7) % 40) for i in range(40)], spacing=10)
+    # Made-up operator messages, including padded, invalid and tied updates.
+    ups = [(1, at(55), " 20"), (2, at(120), "abc"), (3, at(200), "30"), (4, at(200), "+5"), (5, at(300), None)]
+    src, upd = tmp_path / "src", tmp_path / "upd"
+    _write_readings(spark, src, rows, 4)
+    spark.createDataFrame(ups, SCHEMAS["threshold_updates"]).coalesce(1).write.parquet(str(upd))
+    stream = table_stream(spark, str(src), spark.createDataFrame([], SCHEMAS["readings"]).schema)
+    out, ck = tmp_path / "out", tmp_path / "ck"
+    run_once(jobs.start_threshold_alerts(stream, str(upd), str(out), str(ck), available_now=True))
+    folder = write_tables(spark, tmp_path / "t", readings=rows, threshold_updates=ups)
+    want = dynamic_threshold_alerts(spark, folder)
+    assert spark_rows(spark.read.parquet(str(out)).drop("batch_id")) == spark_rows(want)
+    assert {r.threshold for r in want.collect()} == {10, 20, 5}

@@ -189,3 +189,31 @@ def interval_join_stream(
         & (fl["f_time"] <= lv["l_time"] + F.expr(f"INTERVAL {upper} SECONDS"))
     )
     return lv.join(fl, cond, "inner").select("reading_id", "flow_id", "sensor_id", "ts", "flow_ts", "vc", "flow")
+
+
+def start_threshold_alerts(
+    readings: DataFrame,
+    updates_path: str,
+    out_path: str,
+    checkpoint: str,
+    default: int = 10,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Alert on arriving readings against the operator threshold in force at their arrival.
+
+    Every micro-batch re-reads the update table, so a new threshold applies from the next
+    batch on; the as-of lookup is the same scan the batch job uses.
+    """
+    from tidewater.operators.joins import as_of_latest
+    from tidewater.plans.alerts import ALERT_COLUMNS, valid_thresholds
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rules = valid_thresholds(spark.read.parquet(updates_path)).select("update_id", "sent_at", "threshold")
+        rows = batch.where(F.col("vc").isNotNull()).select(*ALERT_COLUMNS, "ingest_ts")
+        joined = as_of_latest(rows, "ingest_ts", "reading_id", rules, "sent_at", "update_id", "threshold", "_t")
+        alerts = joined.withColumn("threshold", F.coalesce(F.col("_t"), F.lit(default)).cast("int"))
+        alerts = alerts.where(F.col("vc") > F.col("threshold")).select(*ALERT_COLUMNS, "threshold")
+        alerts.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
+
+    return _start(readings, checkpoint, write, _trigger(available_now, "10 seconds"))
