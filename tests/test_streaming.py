@@ -239,3 +239,21 @@ def test_threshold_alert_stream_equals_batch(spark, tmp_path):
     want = dynamic_threshold_alerts(spark, folder)
     assert spark_rows(spark.read.parquet(str(out)).drop("batch_id")) == spark_rows(want)
     assert {r.threshold for r in want.collect()} == {10, 20, 5}
+
+
+def test_event_time_timers_fire_once_past_the_watermark(spark, tmp_path):
+    from tidewater.plans.timers import event_time_deadlines
+    from tests.tables import write_tables
+
+    # In-order event times with repeats, so no row is behind the watermark.
+    triples = [(["a", "b"][i % 2], 100 + i // 3, 1) for i in range(60)]
+    rows = readings_rows(triples)
+    src = tmp_path / "src"
+    _write_readings(spark, src, rows, 5)
+    stream = table_stream(spark, str(src), spark.createDataFrame([], SCHEMAS["readings"]).schema)
+    _run_to_parquet(state.deadline_timers_stream(stream), tmp_path / "out", tmp_path / "ck")
+    got = spark.read.parquet(str(tmp_path / "out"))
+    folder = write_tables(spark, tmp_path / "t", readings=rows)
+    want = event_time_deadlines(spark, folder)
+    assert spark_rows(got) == spark_rows(want)
+    assert got.count() > 0

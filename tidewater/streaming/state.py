@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidewater.operators.udfs import ship_by_value
@@ -114,6 +115,53 @@ class CountWindow(StatefulProcessor):
             yield pd.DataFrame(out)
 
 
+class DeadlineTimers(StatefulProcessor):
+    """Per sensor, one event-time timer per distinct deadline ``ts + after`` seconds.
+
+    Registrations of a pending deadline are counted in map state; the timer is set 1 ms
+    after the deadline, so it fires once the watermark (largest event time minus the
+    delay) is past the deadline, and the count is emitted and cleared.
+    """
+
+    after_s = 5
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.counts = handle.getMapState("counts", "deadline_ms long", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        deadlines = (pdf["ts"].astype("int64") + self.after_s) * 1000
+        for deadline, n in deadlines.value_counts().items():
+            d = (int(deadline),)
+            held = int(self.counts.getValue(d)[0]) if self.counts.containsKey(d) else 0
+            if held == 0:
+                self.handle.registerTimer(int(deadline) + 1)
+            self.counts.updateValue(d, (held + int(n),))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        deadline = int(expiredTimerInfo.getExpiryTimeInMs()) - 1
+        d = (deadline,)
+        n = int(self.counts.getValue(d)[0]) if self.counts.containsKey(d) else 0
+        self.counts.removeKey(d)
+        yield pd.DataFrame({"sensor_id": [key[0]], "deadline_ms": [deadline], "registrations": [n]})
+
+
+def deadline_timers_stream(readings: DataFrame, delay: str = "3 seconds") -> DataFrame:
+    """Streaming event-time deadlines per sensor, fired by a watermark ``delay`` behind."""
+    rows = readings.where("sensor_id IS NOT NULL AND ts IS NOT NULL").select(
+        "sensor_id", "ts", F.timestamp_seconds("ts").alias("event_time")
+    )
+    fired = rows.withWatermark("event_time", delay).groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=DeadlineTimers(),
+        outputStructType="sensor_id string, deadline_ms long, registrations long",
+        outputMode="Append",
+        timeMode="EventTime",
+    )
+    return fired.select("sensor_id", F.timestamp_millis("deadline_ms").alias("deadline"), "registrations")
+
+
 def rolling_sum_stream(readings: DataFrame) -> DataFrame:
     """Streaming running level sum per sensor with ``(sum, first ts)`` value state."""
     rows = readings.where("sensor_id IS NOT NULL AND vc IS NOT NULL").select("reading_id", "sensor_id", "ts", "vc", "ingest_ts")
