@@ -132,3 +132,13 @@ def test_word_cutting_edge_cases(spark, tmp_path):
     assert by_line[6] == ["tab\tsep", "word"]
     assert by_line[7] == ["cr\r"]
     assert by_line[8] == ["Ulom", "ulom"]
+
+
+def test_native_sessions_agree_with_the_scan_sessions(spark, tables_dir):
+    from tests.compare import spark_rows
+    from tidewater.operators.windows import gap_sessions
+    from tidewater.sources.tables import readings
+
+    folder = str(tables_dir / "sf0.001")
+    r = readings(spark, folder).where("sensor_id IS NOT NULL AND vc IS NOT NULL")
+    assert spark_rows(gap_sessions(r, ["sensor_id"], "ingest_ts", 5)) == spark_rows(QUERIES["session_window"](spark, folder))

@@ -257,3 +257,31 @@ def test_event_time_timers_fire_once_past_the_watermark(spark, tmp_path):
     want = event_time_deadlines(spark, folder)
     assert spark_rows(got) == spark_rows(want)
     assert got.count() > 0
+
+
+def test_arrival_windows_and_sessions_on_a_stream(spark, tmp_path):
+    from tidewater.operators.windows import gap_sessions, time_window_sums
+
+    # Arrivals with gaps of 1 to 9 seconds, then one far-future arrival to close every window.
+    gaps = [1, 2, 6, 1, 5, 9, 2, 2, 7, 1, 3, 8]
+    t, rows = 0.0, []
+    for i, g in enumerate(gaps * 3):
+        t += g
+        rows.append((i + 1, ["a", "b"][i % 2], 100 + i, i % 5, at(t), "f"))
+    rows.append((999, "z", 1, 1, at(t + 3600), "f"))
+    src = tmp_path / "src"
+    _write_readings(spark, src, rows, 4)
+    schema = spark.createDataFrame([], SCHEMAS["readings"]).schema
+
+    def stream():
+        return table_stream(spark, str(src), schema).withWatermark("ingest_ts", "0 seconds")
+
+    _run_to_parquet(time_window_sums(stream(), ["sensor_id"], "ingest_ts", "10 seconds", "2 seconds"), tmp_path / "w", tmp_path / "c1")
+    _run_to_parquet(gap_sessions(stream(), ["sensor_id"], "ingest_ts", 5), tmp_path / "s", tmp_path / "c2")
+    batch = spark.createDataFrame(rows, schema).where("sensor_id <> 'z'")
+    want_w = time_window_sums(batch, ["sensor_id"], "ingest_ts", "10 seconds", "2 seconds")
+    want_s = gap_sessions(batch, ["sensor_id"], "ingest_ts", 5)
+    got_w = spark.read.parquet(str(tmp_path / "w")).where("sensor_id <> 'z'")
+    got_s = spark.read.parquet(str(tmp_path / "s")).where("sensor_id <> 'z'")
+    assert spark_rows(got_w) == spark_rows(want_w)
+    assert spark_rows(got_s) == spark_rows(want_s)
