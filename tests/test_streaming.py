@@ -285,3 +285,35 @@ def test_arrival_windows_and_sessions_on_a_stream(spark, tmp_path):
     got_s = spark.read.parquet(str(tmp_path / "s")).where("sensor_id <> 'z'")
     assert spark_rows(got_w) == spark_rows(want_w)
     assert spark_rows(got_s) == spark_rows(want_s)
+
+
+def test_jump_alert_stream_equals_batch(spark, tmp_path):
+    from tidewater.plans.alerts import jump_alerts
+    from tests.tables import write_tables
+
+    levels = [5, 30, 31, 10, 60, 55, 70, 2, 3, 40, 39, 90, 1]
+    rows = readings_rows([(["a", "b", None][i % 3], i, v) for i, v in enumerate(levels * 3)])
+    src = tmp_path / "src"
+    _write_readings(spark, src, rows, 4)
+    stream = table_stream(spark, str(src), spark.createDataFrame([], SCHEMAS["readings"]).schema)
+    _run_to_parquet(state.jump_alerts_stream(stream), tmp_path / "out", tmp_path / "ck")
+    folder = write_tables(spark, tmp_path / "t", readings=rows)
+    assert spark_rows(spark.read.parquet(str(tmp_path / "out"))) == spark_rows(jump_alerts(spark, folder))
+
+
+def test_jdbc_stream_export_writes_every_reading_once(spark, tmp_path):
+    import uuid
+
+    from tidewater.sinks.jdbc import read_jdbc
+
+    rows = readings_rows([("a", i, i % 4) for i in range(30)] + [(None, None, None)])
+    src = tmp_path / "src"
+    _write_readings(spark, src, rows, 3)
+    url = f"jdbc:derby:memory:export_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    stream = table_stream(spark, str(src), spark.createDataFrame([], SCHEMAS["readings"]).schema)
+    run_once(jobs.start_jdbc_export(stream, url, "READINGS", str(tmp_path / "ck"), props, available_now=True))
+    got = read_jdbc(spark, url, "READINGS", props).select("id", "ts", "vc")
+    from collections import Counter
+
+    assert Counter(tuple(r) for r in got.collect()) == Counter((r[1], r[2], r[3]) for r in rows)
