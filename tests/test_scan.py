@@ -52,3 +52,20 @@ def test_global_scan_matches_sequential_pass(spark, buckets):
     got = {r.id: r.m for r in running(df, ["t", "id"], [Agg("max", "v", "m")], inclusive=False, buckets=buckets).collect()}
     want = {rid: vals[3] for rid, vals in brute(rows, inclusive=False).items()}
     assert got == want
+
+
+@pytest.mark.parametrize("buckets", [1, 4, 9])
+def test_running_histogram_and_top3_match_sequential_pass(spark, buckets):
+    from tidewater.operators.rolling import running_histogram, running_top_k
+
+    rows = [(k or "none", t, i, v if v is not None else 0) for k, t, i, v in sample_rows(buckets + 100, 300)]
+    df = spark.createDataFrame([(k, t, i, int(v) % 9) for k, t, i, v in rows], "k string, t int, reading_id long, vc int")
+    order = ["t", "reading_id"]
+    hist = {r.reading_id: r._hist for r in running_histogram(df, "k", order, "vc", buckets=buckets).collect()}
+    top = {r.reading_id: r._top for r in running_top_k(df, "k", order, "vc", 3, buckets=buckets).collect()}
+    seen = {}
+    for k, t, i, v in sorted(((k, t, i, int(v) % 9) for k, t, i, v in rows), key=lambda r: (r[0], r[1], r[2])):
+        seen.setdefault(k, []).append(v)
+        so_far = seen[k]
+        assert hist[i] == {x: so_far.count(x) for x in set(so_far)}
+        assert top[i] == sorted(so_far, reverse=True)[:3]

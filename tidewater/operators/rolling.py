@@ -62,14 +62,20 @@ def _top_k_fold(k: int, key: str, vc_col: str, order: Sequence[str]):
 
 
 def running_top_k(
-    df: DataFrame, key: str, order: Sequence[str], value: str, k: int = 3, row_id: str = "reading_id"
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    k: int = 3,
+    row_id: str = "reading_id",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Per row, the ``k`` largest ``value`` of the key so far, descending, duplicates kept.
 
     State per chunk is bounded by ``k`` values. The carry of a bucket is the top ``k`` of
     the key's earlier buckets, merged from per-bucket top ``k`` lists.
     """
-    ranged = range_buckets(df.select(key, *order, value, row_id), order, [key])
+    ranged = range_buckets(df.select(key, *order, value, row_id), order, [key], buckets)
     per = Window.partitionBy(key, BUCKET).orderBy(F.col(value).desc())
     chunk_top = (
         ranged.withColumn("_r", F.row_number().over(per))
@@ -100,11 +106,9 @@ def running_top_k(
 def _histogram_fold(key: str, vc_col: str, order: Sequence[str]):
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(list(order), kind="stable")
-        counts: dict[int, int] = {}
-        seeds = pdf["_carry"].iloc[0]
-        for m in seeds if seeds is not None else []:
-            for v, c in (m.items() if isinstance(m, dict) else m):
-                counts[int(v)] = counts.get(int(v), 0) + int(c)
+        seed = pdf["_carry"].iloc[0]
+        items = seed.items() if isinstance(seed, dict) else (seed if seed is not None else [])
+        counts: dict[int, int] = {int(v): int(c) for v, c in items}
         out = []
         for v in pdf[vc_col].to_numpy():
             v = int(v)
@@ -115,17 +119,32 @@ def _histogram_fold(key: str, vc_col: str, order: Sequence[str]):
     return fold
 
 
-def running_histogram(df: DataFrame, key: str, order: Sequence[str], value: str, row_id: str = "reading_id"):
-    """Per row, the key's full ``value -> count`` map so far."""
-    ranged = range_buckets(df.select(key, *order, value, row_id), order, [key])
-    chunk = (
-        ranged.groupBy(key, BUCKET, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(key, BUCKET)
-        .agg(F.map_from_entries(F.collect_list(F.struct(value, "_n"))).alias("_chunk_hist"))
+def running_histogram(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    row_id: str = "reading_id",
+    buckets: int | None = None,
+) -> DataFrame:
+    """Per row, the key's full ``value -> count`` map so far.
+
+    The carry of a bucket is the key's histogram over all earlier buckets. It is built per
+    (key, value) as a running sum of per-bucket counts over a grid of the key's buckets, so
+    its cost is the buckets a key spans times its distinct values, the size of the maps
+    the first row of each bucket returns anyway.
+    """
+    ranged = range_buckets(df.select(key, *order, value, row_id), order, [key], buckets)
+    counts = ranged.groupBy(key, BUCKET, value).agg(F.count(F.lit(1)).alias("_n"))
+    buckets = ranged.select(key, BUCKET).distinct()
+    grid = buckets.join(counts.select(key, value).distinct(), key).select(
+        key, value, BUCKET, F.lit(0).cast("bigint").alias("_n"), F.lit(0).alias("_at")
     )
-    before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk.select(key, BUCKET, F.collect_list("_chunk_hist").over(before).alias("_carry"))
+    events = grid.unionByName(counts.withColumn("_at", F.lit(1)))
+    # At equal buckets the grid row sorts first, so it sums the counts of earlier buckets only.
+    w = Window.partitionBy(key, value).orderBy(BUCKET, "_at").rowsBetween(Window.unboundedPreceding, 0)
+    before = events.withColumn("_cum", F.sum("_n").over(w)).where((F.col("_at") == 0) & (F.col("_cum") > 0))
+    carry = before.groupBy(key, BUCKET).agg(F.map_from_entries(F.collect_list(F.struct(value, "_cum"))).alias("_carry"))
     seeded = ranged.join(carry, [key, BUCKET], "left").withColumn("_row", F.col(row_id))
     schema = T.StructType(
         [
