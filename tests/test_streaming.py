@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.compare import spark_rows
 from tests.tables import SCHEMAS, at, readings_rows
 from tidewater.plans.words import count_words
@@ -317,3 +319,20 @@ def test_jdbc_stream_export_writes_every_reading_once(spark, tmp_path):
     from collections import Counter
 
     assert Counter(tuple(r) for r in got.collect()) == Counter((r[1], r[2], r[3]) for r in rows)
+
+
+def test_running_word_count_stream_equals_batch(spark, tmp_path):
+    from tidewater.plans.words import LINE_ORDER, word_occurrences
+    from tidewater.operators.scan import Agg, running
+
+    notes = tmp_path / "notes"
+    land(notes, {k: v for k, v in NOTES.items() if k.startswith("d1")})
+    out, ck = tmp_path / "out", tmp_path / "ck"
+    _run_to_parquet(state.running_word_count_stream(landed_lines(spark, str(notes), 1)), out, ck)
+    land(notes, {k: v for k, v in NOTES.items() if k.startswith("d2")})
+    _run_to_parquet(state.running_word_count_stream(landed_lines(spark, str(notes), 1)), out, ck)
+    occ = word_occurrences(read_landed_lines(spark, str(notes))).withColumn("_one", F.lit(1))
+    want = running(occ, [*LINE_ORDER, "pos"], [Agg("count", "_one", "cnt")], keys=["word"]).select(
+        "file_name", "line_no", F.col("pos").cast("int"), "word", "cnt"
+    )
+    assert spark_rows(spark.read.parquet(str(out))) == spark_rows(want)

@@ -162,6 +162,43 @@ def deadline_timers_stream(readings: DataFrame, delay: str = "3 seconds") -> Dat
     return fired.select("sensor_id", F.timestamp_millis("deadline_ms").alias("deadline"), "registrations")
 
 
+class OccurrenceCount(StatefulProcessor):
+    """Per word, the number of occurrences so far, emitted at every occurrence."""
+
+    order = ("arrived_at", "file_name", "line_no", "pos")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows, self.order)
+        start = int(self.count.get()[0]) if self.count.exists() else 0
+        n = start + np.arange(1, len(pdf) + 1, dtype="int64")
+        self.count.update((int(n[-1]),))
+        yield pd.DataFrame(
+            {
+                "file_name": pdf["file_name"].to_numpy(),
+                "line_no": pdf["line_no"].astype("int32").to_numpy(),
+                "pos": pdf["pos"].astype("int32").to_numpy(),
+                "word": key[0],
+                "cnt": n,
+            }
+        )
+
+
+def running_word_count_stream(lines: DataFrame) -> DataFrame:
+    """Streaming word count that emits the count so far at every occurrence of a word."""
+    from tidewater.plans.words import word_occurrences
+
+    occ = word_occurrences(lines)
+    return occ.groupBy("word").transformWithStateInPandas(
+        statefulProcessor=OccurrenceCount(),
+        outputStructType="file_name string, line_no int, pos int, word string, cnt long",
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
 def rolling_sum_stream(readings: DataFrame) -> DataFrame:
     """Streaming running level sum per sensor with ``(sum, first ts)`` value state."""
     rows = readings.where("sensor_id IS NOT NULL AND vc IS NOT NULL").select("reading_id", "sensor_id", "ts", "vc", "ingest_ts")
