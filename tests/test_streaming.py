@@ -336,3 +336,18 @@ def test_running_word_count_stream_equals_batch(spark, tmp_path):
         "file_name", "line_no", F.col("pos").cast("int"), "word", "cnt"
     )
     assert spark_rows(spark.read.parquet(str(out))) == spark_rows(want)
+
+
+def test_histogram_stream_equals_batch(spark, tmp_path):
+    from tidewater.plans.rolling import running_histogram_levels
+    from tests.tables import write_tables
+
+    rows = readings_rows([(["a", "b"][i % 2], i, (i * 3) % 5) for i in range(40)])
+    src = tmp_path / "src"
+    _write_readings(spark, src, rows[:15], 2)
+    schema = spark.createDataFrame([], SCHEMAS["readings"]).schema
+    _run_to_parquet(state.running_histogram_stream(table_stream(spark, str(src), schema)), tmp_path / "o", tmp_path / "c")
+    _write_readings(spark, src, rows[15:], 2)
+    _run_to_parquet(state.running_histogram_stream(table_stream(spark, str(src), schema)), tmp_path / "o", tmp_path / "c")
+    folder = write_tables(spark, tmp_path / "t", readings=rows)
+    assert spark_rows(spark.read.parquet(str(tmp_path / "o"))) == spark_rows(running_histogram_levels(spark, folder))

@@ -199,6 +199,37 @@ def running_word_count_stream(lines: DataFrame) -> DataFrame:
     )
 
 
+class LevelHistogram(StatefulProcessor):
+    """Per sensor, a level-to-count map in map state; every reading emits the full map so far."""
+
+    order = ("ingest_ts", "reading_id")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.hist = handle.getMapState("hist", "vc int", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows, self.order)
+        counts = {int(k[0]): int(v[0]) for k, v in self.hist.iterator()} if self.hist.exists() else {}
+        maps = []
+        for v in pdf["vc"].astype("int64").to_numpy():
+            counts[int(v)] = counts.get(int(v), 0) + 1
+            maps.append(dict(counts))
+        for v in set(pdf["vc"].astype("int64").tolist()):
+            self.hist.updateValue((int(v),), (counts[int(v)],))
+        yield pd.DataFrame({"reading_id": pdf["reading_id"].to_numpy(), "sensor_id": key[0], "histogram": maps})
+
+
+def running_histogram_stream(readings: DataFrame) -> DataFrame:
+    """Streaming per-sensor level histogram kept in map state."""
+    rows = readings.where("sensor_id IS NOT NULL AND vc IS NOT NULL").select("reading_id", "sensor_id", "vc", "ingest_ts")
+    return rows.groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=LevelHistogram(),
+        outputStructType="reading_id long, sensor_id string, histogram map<int,bigint>",
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
 def rolling_sum_stream(readings: DataFrame) -> DataFrame:
     """Streaming running level sum per sensor with ``(sum, first ts)`` value state."""
     rows = readings.where("sensor_id IS NOT NULL AND vc IS NOT NULL").select("reading_id", "sensor_id", "ts", "vc", "ingest_ts")
