@@ -170,3 +170,16 @@ def test_command_line_lists_and_runs(spark, tmp_path, capsys):
     out = tmp_path / "out"
     assert main(["run", "project_sensor_ids", "--tables", folder, "--out", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() == len(_readings(2))
+
+
+def test_hour_folders_ignore_the_session_time_zone(spark, tmp_path):
+    rows = [(1, "a", 5, 1, at(0), "f"), (2, "b", 6, 2, at(3600 * 15.5), "f")]
+    folder = write_tables(spark, tmp_path / "t", readings=rows)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = {r.bucket for r in QUERIES["hourly_file_export"](spark, folder).collect()}
+            assert got == {"2026-03-02--08", "2026-03-02--23"}, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

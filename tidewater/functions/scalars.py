@@ -34,8 +34,10 @@ def format_millis(instant: Column | str) -> Column:
 
 
 def zoned_hour(instant: Column | str, zone: str) -> Column:
-    """The ``yyyy-MM-dd--HH`` hour of an instant in ``zone``."""
-    return F.date_format(F.from_utc_timestamp(_c(instant), zone), "yyyy-MM-dd--HH")
+    """The ``yyyy-MM-dd--HH`` hour of an instant in ``zone``, whatever the session time zone."""
+    from tidewater.sinks.files import hour_bucket
+
+    return hour_bucket(_c(instant), zone)
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

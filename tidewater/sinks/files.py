@@ -6,12 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ZONE = "Asia/Shanghai"
-BUCKET_FORMAT = "yyyy-MM-dd--HH"
 
 
 def hour_bucket(ts: Column, zone: str = ZONE) -> Column:
-    """Folder name ``yyyy-MM-dd--HH`` of an instant in the given time zone."""
-    return F.date_format(F.from_utc_timestamp(ts, zone), BUCKET_FORMAT)
+    """Folder name ``yyyy-MM-dd--HH`` of an instant in the given time zone.
+
+    The zone's wall-clock time is taken as microseconds (``from_utc_timestamp`` shifts
+    the instant by the zone's offset at that instant) and cut into day and hour with
+    integer arithmetic, so the name never depends on the session time zone, also across
+    daylight-saving changes.
+    """
+    local_us = F.unix_micros(F.from_utc_timestamp(ts, zone))
+    day = F.date_from_unix_date(F.floor(local_us / F.lit(86_400_000_000)).cast("int"))
+    hour = F.floor(F.pmod(local_us, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
+    return F.concat(day.cast("string"), F.lit("--"), F.lpad(hour.cast("string"), 2, "0"))
 
 
 def reading_line(*cols: str) -> Column:
