@@ -20,7 +20,10 @@ def s1(df, *cols):
 def test_rolling_aggregates(spark, tmp_path):
     r = readings_rows(SIMPLE)
     folder = write_tables(spark, tmp_path / "t", readings=r)
-    q = lambda n: QUERIES[n](spark, folder)
+
+    def q(name):
+        return QUERIES[name](spark, folder)
+
     assert s1(q("rolling_sum"), "ts", "vc_sum") == [(1, 1), (1, 12), (1, 20)]
     assert s1(q("rolling_min"), "ts", "vc_min") == [(1, 1), (1, 1), (1, 1)]
     assert s1(q("rolling_max"), "ts", "vc_max") == [(1, 1), (1, 11), (1, 11)]

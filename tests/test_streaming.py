@@ -134,7 +134,10 @@ def test_relay_drops_replays_across_restart(spark, tmp_path):
     recs = [(b"k", f"v{i}".encode(), "raw", i % 2, i, ts + dt.timedelta(seconds=i), 0) for i in range(10)]
     schema = spark.createDataFrame([], SCHEMAS["log_records"]).schema
     spark.createDataFrame(recs[:6], schema).coalesce(1).write.mode("append").parquet(str(src))
-    stream = lambda: table_stream(spark, str(src), schema)
+
+    def stream():
+        return table_stream(spark, str(src), schema)
+
     run_once(jobs.start_relay(stream(), "raw", "relayed", str(out), str(ckpt), available_now=True))
     # A replay of records 3..5 plus new records 6..9.
     spark.createDataFrame(recs[3:], schema).coalesce(1).write.mode("append").parquet(str(src))
