@@ -7,11 +7,19 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidewater") -> SparkSession:
-    """A local session with the settings the library assumes: UTC, AQE, no UI."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "tidewater", memory: str = "16g"
+) -> SparkSession:
+    """A local session with the settings the library assumes: UTC, AQE, no UI.
+
+    In local mode the driver JVM also runs the tasks, so ``memory`` sizes both. Checkpoint
+    files of frames that are no longer referenced are removed by Spark's cleaner.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
