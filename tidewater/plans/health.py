@@ -57,3 +57,23 @@ def hourly_level_flow(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce("flow_cnt", F.lit(0)).alias("flow_cnt"),
         "flow_sum",
     )
+
+
+def feed_silences(spark: SparkSession, tables: str, min_gap_s: int = 3600) -> DataFrame:
+    """Every silence of a gateway feed longer than ``min_gap_s`` seconds between two
+    consecutive arrivals: when it began and ended and how long it lasted.
+
+    Feeds are few and large, so each feed's previous arrival comes from the ordered scan,
+    which splits a feed over many tasks.
+    """
+    r = readings(spark, tables).select("reading_id", "feed", "ingest_ts")
+    prev = running(r, ARRIVAL, [Agg("last", "ingest_ts", "_prev")], keys=["feed"], inclusive=False)
+    gap = (F.unix_micros("ingest_ts") - F.unix_micros("_prev")) / F.lit(1_000_000.0)
+    out = prev.withColumn("silence_s", gap).where(F.col("silence_s") > min_gap_s)
+    return out.select(
+        "feed",
+        F.col("_prev").alias("silence_start"),
+        F.col("ingest_ts").alias("silence_end"),
+        "silence_s",
+        F.col("reading_id").alias("next_reading_id"),
+    )

@@ -108,4 +108,5 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "valid_threshold_updates": alerts.valid_threshold_updates,
     "sensor_silences": health.sensor_silences,
     "hourly_level_flow": health.hourly_level_flow,
+    "feed_silences": health.feed_silences,
 }
