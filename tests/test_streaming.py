@@ -354,3 +354,20 @@ def test_histogram_stream_equals_batch(spark, tmp_path):
     _run_to_parquet(state.running_histogram_stream(table_stream(spark, str(src), schema)), tmp_path / "o", tmp_path / "c")
     folder = write_tables(spark, tmp_path / "t", readings=rows)
     assert spark_rows(spark.read.parquet(str(tmp_path / "o"))) == spark_rows(running_histogram_levels(spark, folder))
+
+
+def test_top_level_lists_stream_equals_batch(spark, tmp_path):
+    from tidewater.plans.toplevels import top_levels_window_all
+    from tests.tables import write_tables
+
+    triples = [(f"ws-{i % 4}", 200 + i, [7, 8, 8, 9, 7, 7][i % 6]) for i in range(50)]
+    triples += [("ws-0", 50_000, 1), ("ws-0", 90_000, 1)]
+    rows = readings_rows(triples)
+    src = tmp_path / "src"
+    _write_readings(spark, src, rows, 5)
+    stream = table_stream(spark, str(src), spark.createDataFrame([], SCHEMAS["readings"]).schema)
+    run_once(jobs.start_top_level_lists(stream, str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True))
+    got = spark.read.parquet(str(tmp_path / "out")).drop("batch_id").where("window_end <= timestamp_seconds(1000)")
+    folder = write_tables(spark, tmp_path / "t", readings=rows)
+    want = top_levels_window_all(spark, folder).where("window_end <= timestamp_seconds(1000)")
+    assert spark_rows(got) == spark_rows(want) and got.count() > 0

@@ -217,3 +217,20 @@ def start_threshold_alerts(
         alerts.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
 
     return _start(readings, checkpoint, write, _trigger(available_now, "10 seconds"))
+
+
+def start_top_level_lists(
+    readings: DataFrame, out_path: str, checkpoint: str, n: int = 2, available_now: bool = False
+) -> StreamingQuery:
+    """Per closed window, the list of the ``n`` most frequent levels and their counts."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ranked = rank_windows(batch, n)
+        lists = ranked.groupBy("window_start", "window_end").agg(
+            F.sort_array(F.collect_list(F.struct("rnk", "vc", "cnt"))).alias("_t")
+        )
+        lists.select(
+            "window_start", "window_end", F.col("_t.vc").alias("top_vc"), F.col("_t.cnt").alias("top_cnt")
+        ).write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
+
+    return _start(level_counts_stream(readings), checkpoint, write, _trigger(available_now, "5 seconds"))
