@@ -24,7 +24,7 @@ def test_from_rows_numbers_rows_in_list_order(spark):
 
 
 def test_numbered_rows(spark):
-    assert [r.value for r in numbered(spark, 10).orderBy("index").collect()] == [f"Number{i}" for i in range(10)]
+    assert [r["value"] for r in numbered(spark, 10).orderBy("index").collect()] == [f"Number{i}" for i in range(10)]
 
 
 def test_strict_integer_rules(spark):
@@ -116,3 +116,25 @@ def test_landed_lines_are_numbered_across_file_splits(spark, tmp_path):
     want = {("big.csv", i + 1): x for i, x in enumerate(lines)}
     want.update({("small.csv", 1): "a,1,2", ("small.csv", 2): "b,2,3"})
     assert got == want
+
+
+def test_rate_stream_numbers_rows_from_zero(spark, tmp_path):
+    from tidewater.sources.generated import rate_stream
+
+    out, ck = tmp_path / "out", tmp_path / "ck"
+    q = (
+        rate_stream(spark, 20)
+        .writeStream.format("parquet")
+        .option("path", str(out))
+        .option("checkpointLocation", str(ck))
+        .trigger(processingTime="1 second")
+        .start()
+    )
+    try:
+        q.awaitTermination(6)
+    finally:
+        q.stop()
+    got = spark.read.parquet(str(out)).collect()
+    assert got, "the generator produced no rows"
+    assert all(r["value"] == f"Number{r['index']}" for r in got)
+    assert min(r["index"] for r in got) == 0
