@@ -50,41 +50,29 @@ NOTICES = [
 SHINGLE = 5
 #: Shingles in half a window. A notice is looked up by its runs of this many shingles.
 HALF = 16
-#: One hash per band. A run found whole in a window has a similarity of a half to it or more,
-#: so that a look-up misses it with a chance of 2 ** -16 at most.
-BANDS = 16
+#: Bands of a window: its least hashes in order. A run found whole in a window is half of it, so
+#: the run's own least hash is among these but for a chance of 1 in 100,000.
+BANDS = 12
+#: Least hashes that a run is looked up by, should a word of it have changed.
+RUN_BANDS = 3
 #: Notices compared at once; more are taken in turns within the same pass.
 AT_ONCE = 50
 
 
 def notice_words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case runs of ASCII letters, digits and all non-ASCII characters."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-/:-`{-\x7f]+"), "")
 
 
-def _least_hashes(shingles: Column) -> Column:
-    """The least hash of a set of shingles under each band's permutation."""
-    seeds = [(0x9E3779B97F4A7C15 * (k + 1)) % 2**64 - 2**63 for k in range(BANDS)]
-    return F.array(*(F.array_min(F.transform(shingles, lambda s: s.bitwiseXOR(F.lit(seed)))) for seed in seeds))
-
-
-def _band_keys(least: Column) -> Column:
-    return F.transform(least, lambda v, band: F.xxhash64(band, v))
+def _least(shingles: Column, count: int) -> Column:
+    """The MinHash sketch of a set of shingles: its ``count`` least hashes."""
+    return F.slice(F.sort_array(shingles), 1, count)
 
 
 def window_keys(shingles: Column) -> Column:
-    """Band keys of all windows of two neighbouring halves; the last half is also one alone."""
-
-    def windows(halves: Column) -> Column:
-        def keys(own: Column, at: Column) -> Column:
-            after = F.coalesce(F.get(halves, at + 1), own)
-            return _band_keys(F.zip_with(own, after, lambda a, b: F.least(a, b)))
-
-        return F.flatten(F.transform(halves, keys))
-
-    starts = F.sequence(F.lit(1), F.size(shingles), F.lit(HALF))
-    halves = F.transform(starts, lambda at: let(F.slice(shingles, at, HALF), _least_hashes))
-    return F.when(F.size(shingles) > 0, let(halves, windows)).otherwise(F.array().cast("array<bigint>"))
+    """The bands of all windows of two halves, each starting at the middle of the one before."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(shingles), F.lit(1)), F.lit(HALF))
+    return F.flatten(F.transform(starts, lambda at: _least(F.slice(shingles, at, 2 * HALF), BANDS)))
 
 
 def _prepared(docs: DataFrame, notices: list[tuple[str, str]]) -> list[tuple[str, list[int], list[int], list[int]]]:
@@ -92,7 +80,7 @@ def _prepared(docs: DataFrame, notices: list[tuple[str, str]]) -> list[tuple[str
     own = docs.sparkSession.createDataFrame(notices, "id string, text string")
     own = own.select("id", shingle_hashes(notice_words(F.col("text")), SHINGLE).alias("s"))
     starts = F.sequence(F.lit(1), F.size("s"), F.lit(HALF))
-    runs = F.transform(starts, lambda at: _band_keys(_least_hashes(F.slice("s", at, HALF))))
+    runs = F.transform(starts, lambda at: _least(F.slice("s", at, HALF), RUN_BANDS))
     short = F.size("s") < HALF
     none = F.array().cast("array<bigint>")
     rows = own.where(F.size("s") > 0).select(

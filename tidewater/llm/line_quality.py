@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.columns import SPACES, let, shingle_hashes, words
+from tidewater.llm.columns import let, shingle_hashes, words
 
 WORD = r"[^ \t-\r]+"
 SYMBOLS = "[^#*$%&|<>]+"
@@ -15,28 +19,48 @@ NOISE_MARKS = r"[#*$%&<>{}=~^\\]|[!?]{2,}"
 #: Marks between the entries of menus and link lists.
 MENU_MARKS = r"[|»›•·→]"
 SENTENCE_MARKS = r"[.,;:!?…。、，؟।]"
-#: Phrases of notices around a text, looked for in lines of up to 30 words.
+#: Bits for a word's place in its text, next to the upper bits of a hash: any text fits.
+PLACE_BITS = 29
+
+#: Phrases of notices around a text, looked for in lines of up to 200 characters.
 NOTICES = (
-    r"(?i)\b(all rights reserved|accept (all )?cookies|we use cookies|cookie policy|privacy policy|"
-    r"terms of (use|service)|subscribe to our|sign up for|log in to|enable javascript|powered by|"
-    r"click here|share this|follow us|skip to content|back to top)\b"
+    "all rights reserved",
+    "accept cookies",
+    "we use cookies",
+    "cookie policy",
+    "privacy policy",
+    "terms of use",
+    "terms of service",
+    "subscribe to our",
+    "sign up for",
+    "enable javascript",
+    "powered by",
+    "click here",
+    "follow us",
+    "skip to content",
+    "back to top",
 )
 
 
-def line_fails(line: Column) -> Column:
-    """Whether a line breaks the punctuation, menu or notice rule. Lines without words pass.
+def _marks(line: Column, pattern: str) -> Column:
+    """Characters of ``line`` in matches of ``pattern``."""
+    return F.length(line) - F.length(F.regexp_replace(line, pattern, ""))
 
-    Punctuation: a noise mark for every four words or more, or 40 words without any sentence
-    mark. Menu: three menu marks or more, and one for every four words. Notice: a known phrase.
-    """
 
-    def rules(n: Column) -> Column:
-        noise = F.regexp_count(line, F.lit(NOISE_MARKS)) * 4 >= n
-        unmarked = (n >= 40) & ~line.rlike(SENTENCE_MARKS)
-        marks = F.regexp_count(line, F.lit(MENU_MARKS))
-        return (n > 0) & (noise | unmarked | ((marks >= 3) & (marks * 4 >= n)) | ((n <= 30) & line.rlike(NOTICES)))
+def line_fails(line: Column) -> Column:
+    """Whether a line breaks the punctuation, menu or notice rule. Blank lines pass.
 
-    return let(F.regexp_count(line, F.lit(WORD)), rules)
+    Punctuation: noise marks are a twentieth of the line or more, or 300 characters hold no
+    sentence mark. Menu: three menu marks or more, and a twentieth of the line. Notice: a known
+    phrase in a short line.
+    """
+    size = F.length(line)
+    noise = let(_marks(line, NOISE_MARKS), lambda n: n * 20 >= size)
+    menu = let(_marks(line, MENU_MARKS), lambda n: (n >= 3) & (n * 20 >= size))
+    marked = let(_marks(line, f"{NOISE_MARKS}|{MENU_MARKS}"), lambda n: (n * 20 >= size) & (n > 0) & (noise | menu))
+    unmarked = (size >= 300) & ~line.rlike(SENTENCE_MARKS)
+    notice = let(F.lower(line), lambda low: reduce(or_, (low.contains(phrase) for phrase in NOTICES)))
+    return marked | unmarked | ((size <= 200) & notice)
 
 
 def repeated_words(tokens: Column, window: int = 5) -> Column:
@@ -46,20 +70,22 @@ def repeated_words(tokens: Column, window: int = 5) -> Column:
         spans = F.transform(places, lambda p, i: F.least(F.coalesce(F.get(places, i + 1) - p, F.lit(window)), F.lit(window)))
         return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, n: total + n)
 
-    def repeats(ranked: Column) -> Column:
-        same = F.filter(
-            ranked,
-            lambda x, i: F.coalesce(F.get(ranked, i + 1)["h"] == x["h"], F.lit(False))
-            | F.coalesce(F.when(i > 0, F.get(ranked, i - 1)["h"]) == x["h"], F.lit(False)),
-        )
-        return let(F.sort_array(F.transform(same, lambda x: x["i"])), covered)
+    def equal_next(ranked: Column, same: Callable[[Column, Column], Column]) -> Column:
+        """The members of a sorted array that equal a neighbour; beyond its ends there is none."""
+        return F.filter(ranked, lambda x, i: same(x, F.get(ranked, i + 1)) | same(x, F.get(ranked, i - 1)))
+
+    def alike(hashes: Column) -> Column:
+        """Runs that share the upper hash bits with another: the lower bits hold their place."""
+        packed = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(-1 << PLACE_BITS)).bitwiseOR(i))
+        close = let(F.sort_array(packed), lambda p: equal_next(p, lambda x, y: F.shiftrightunsigned(x.bitwiseXOR(y), PLACE_BITS) == 0))
+        return F.transform(close, lambda p: p.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int"))
 
-    def count(hashes: Column) -> Column:
-        ranked = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        unique = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(unique, F.lit(0).cast("bigint")).otherwise(let(ranked, repeats))
+    def places(hashes: Column) -> Column:
+        runs = F.transform(alike(hashes), lambda i: F.struct(F.get(hashes, i).alias("h"), i.alias("i")))
+        same = let(F.sort_array(runs), lambda r: equal_next(r, lambda x, y: x["h"] == y["h"]))
+        return F.sort_array(F.transform(same, lambda x: x["i"]))
 
-    return let(shingle_hashes(tokens, window), count)
+    return let(let(shingle_hashes(tokens, window), places), covered)
 
 
 def quality(text: Column, max_loss: float = 0.5) -> Column:
@@ -115,6 +141,8 @@ def assess(docs: DataFrame, text: str = "text", into: str = "quality", max_loss:
 
 def clean(docs: DataFrame, text: str = "text", max_loss: float = 0.5) -> DataFrame:
     """The documents that are kept, without their failing lines; other columns stay as they are."""
-    judged = docs.select(F.struct("*").alias("_row"), quality(F.col(text), max_loss).alias("_quality"))
+    # Exploding a list of one or no verdict filters without judging the text twice.
+    passed = F.filter(F.array(quality(F.col(text), max_loss)), lambda q: q["kept"])
+    judged = docs.select(F.struct("*").alias("_row"), F.explode(passed).alias("_quality"))
     column = {c: F.col("_row").getField(c) for c in docs.columns} | {text: F.col("_quality.clean_text")}
-    return judged.where("_quality.kept").select(*(column[c].alias(c) for c in docs.columns))
+    return judged.select(*(column[c].alias(c) for c in docs.columns))

@@ -153,7 +153,8 @@ def encode_pieces(
             found.append(None if t is None else own.encode(t, skip, salt))
         return pa.array(found, pa.list_(pa.int32()))
 
-    return encode(text.cast("binary"))
+    # Encoding is costly: Spark repeats a deterministic function for each use of its result.
+    return encode.asNondeterministic()(text.cast("binary"))
 
 
 def decode_pieces(spark: SparkSession, ids: Column, model_file: str) -> Column:
