@@ -98,7 +98,8 @@ def near_duplicates(
     their group, which is null only if no member has a key. Other columns are ignored.
     """
     rows = _grouped(docs, key, text, shingle, max_bits)
-    lowest = rows.groupBy("root").agg(F.min("id").alias("component_id"))
+    # Stored first, so that Spark can split the rows of a very large group among tasks.
+    lowest = checkpoint(rows.groupBy("root").agg(F.min("id").alias("component_id")))
     hexed = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
     return rows.join(lowest, "root").select(F.col("id").alias(key), hexed, "component_id")
 
