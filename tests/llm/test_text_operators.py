@@ -168,9 +168,9 @@ def test_sections_share_one_encoding(spark, rule):
 def test_a_token_over_a_boundary_has_one_owner():
     ranks = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read()
     encoding, _ = token_counts._encoding(ranks)
-    sections = ["a", "", "b"]  # joined as a, two line feeds, b: the line feeds are one token
-    assert len(encoding.encode_ordinary("a\n\nb")) == 3
-    assert [token_counts.attribute(sections, ranks, rule) for rule in token_counts.RULES] == [[2, 0, 1], [1, 1, 1], [2, 0, 1]]
+    sections = ["a", "", "", "b"]  # three line feeds between a and b: a pair is one token
+    assert len(encoding.encode_ordinary("a\n\n\nb")) == 4
+    assert [token_counts.attribute(sections, ranks, rule) for rule in token_counts.RULES] == [[2, 0, 1, 1], [1, 1, 1, 1], [2, 0, 1, 1]]
 
 
 def test_main_text_follows_the_host_s_pages(spark):
