@@ -93,29 +93,36 @@ def test_late_trace(spark, tmp_path):
 
 
 def test_window_and_interval_join(spark, tmp_path):
-    left = [("a", 1), ("a", 3), ("a", 7), ("b", 1), ("b", 6), ("c", 11), ("d", 4)]
-    right = [("a", 1, 1), ("a", 9, 4), ("b", 1, 5), ("c", 5, 12), ("c", 11, 13), ("d", 5, 0)]
+    left = [("p", 100), ("p", 104), ("q", 203), ("q", 209), ("r", 300)]
+    right = [("p", 101, 5), ("p", 99, 6), ("q", 205, 7), ("q", 206, 8), ("s", 300, 9)]
     r = readings_rows([(k, t, 0) for k, t in left])
     f = [(100 + i, k, t, v, at(i), "f") for i, (k, t, v) in enumerate(right)]
     folder = write_tables(spark, tmp_path / "t", readings=r, flow_readings=f)
     win = {(x.sensor_id, x.ts, x.flow_ts) for x in QUERIES["window_join"](spark, folder).collect()}
-    # The 5 s windows and the [-4 s, +2 s] interval agree except on (d, 4, 5), which
-    # straddles a window boundary.
-    assert win == {("a", 1, 1), ("a", 3, 1), ("a", 7, 9), ("b", 1, 1), ("c", 11, 11)}
+    assert win == {("p", 100, 101), ("p", 104, 101), ("q", 209, 205), ("q", 209, 206)}
     interval = {(x.sensor_id, x.ts, x.flow_ts) for x in QUERIES["interval_join"](spark, folder).collect()}
-    assert interval == {("a", 1, 1), ("a", 3, 1), ("a", 7, 9), ("b", 1, 1), ("c", 11, 11), ("d", 4, 5)}
+    # From 4 seconds before a level reading to 2 seconds after it, across window bounds.
+    assert interval == {("p", 100, 101), ("p", 100, 99), ("p", 104, 101), ("q", 203, 205), ("q", 209, 205), ("q", 209, 206)}
+
+
+def test_source_progress_ends_at_a_checkpoint_that_an_arrival_meets(spark, tmp_path):
+    # Feed a arrives at 10 s and exactly at the 300 s checkpoint, feed b only at that moment.
+    rows = [(1, "s", 5, 1, at(10), "a"), (2, "s", 290, 1, at(300), "a"), (3, "s", 299, 1, at(300), "b")]
+    folder = write_tables(spark, tmp_path / "t", readings=rows)
+    found = QUERIES["source_progress"](spark, folder).collect()
+    assert [(x.feed, x.checkpoint.timestamp(), x.feed_max_ts) for x in found] == [("a", at(300).timestamp(), 5)]
 
 
 def test_word_count(spark, tmp_path):
-    text = ["hello hi i am jack", "hi i am marry", "how are you", "you are fine", "i will go", "go"]
+    text = ["gate open at dawn", "gate shut", "water over the gate", "the bank holds"]
     rows = [("notes/a.txt", i + 1, at(0), line) for i, line in enumerate(text)]
     folder = write_tables(spark, tmp_path / "t", text_lines=rows)
     counts = {x.word: x.cnt for x in QUERIES["batch_word_count"](spark, folder).collect()}
-    assert counts["i"] == 3 and counts["go"] == 2 and counts["jack"] == 1
-    assert len(counts) == 12 and sum(counts.values()) == 19
+    assert counts["gate"] == 3 and counts["the"] == 2 and counts["dawn"] == 1
+    assert len(counts) == 10 and sum(counts.values()) == 13
     running = QUERIES["running_word_count"](spark, folder)
-    assert running.count() == 19
-    assert [x.cnt for x in running.where("word = 'i'").orderBy("line_no", "pos").collect()] == [1, 2, 3]
+    assert running.count() == 13
+    assert [x.cnt for x in running.where("word = 'gate'").orderBy("line_no", "pos").collect()] == [1, 2, 3]
 
 
 def test_word_cutting_edge_cases(spark, tmp_path):

@@ -142,23 +142,23 @@ def test_keyed_records_round_trip(spark, tmp_path):
     assert QUERIES["value_log_export"](spark, folder).where("key IS NULL").count() == 4
 
 
-def test_jdbc_stream_batches_are_idempotent(spark, tmp_path):
+def test_jdbc_batches_go_in_once_and_jobs_share_a_table(spark, tmp_path):
     import uuid
 
     from tests.tables import SCHEMAS
-    from tidewater.sinks.jdbc import idempotent_batch_writer, read_jdbc, readings_rows
+    from tidewater.sinks.jdbc import insert_once, read_jdbc, readings_rows
 
     url = f"jdbc:derby:memory:stream_{uuid.uuid4().hex};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    write = idempotent_batch_writer(url, "READINGS", props)
     rows = _readings(3)
     batch = readings_rows(spark.createDataFrame(rows, SCHEMAS["readings"]))
-    write(batch, 0)
-    write(batch, 0)  # a replay of batch 0 after a failure
-    write(batch.limit(5), 1)
+    insert_once(batch, url, "READINGS", "north", 0, props)
+    insert_once(batch, url, "READINGS", "north", 0, props)  # a replay of batch 0 after a failure
+    insert_once(batch.limit(5), url, "READINGS", "north", 1, props)
+    insert_once(batch.limit(2), url, "READINGS", "south", 0, props)
     got = read_jdbc(spark, url, "READINGS", props)
-    assert got.where("batch_id = 0").count() == len(rows)
-    assert got.count() == len(rows) + 5
+    assert got.columns == ["id", "ts", "vc"]
+    assert got.count() == len(rows) + 5 + 2
 
 
 def test_command_line_lists_and_runs(spark, tmp_path, capsys):

@@ -147,6 +147,33 @@ def test_relay_drops_replays_across_restart(spark, tmp_path):
     assert sorted(r.source_offset for r in got.collect()) == list(range(10))
 
 
+def test_relay_keeps_a_log_partition_that_is_hours_behind(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    now = dt.datetime(2026, 3, 2, 12)
+    recs = [(None, b"v", "raw", p, i, now - dt.timedelta(hours=5 * p, seconds=-i), 0) for i in range(6) for p in (0, 1)]
+    schema = spark.createDataFrame([], SCHEMAS["log_records"]).schema
+    for part in (recs[0::2], recs[1:7:2], recs[5:], recs[:4]):  # one partition first, then replays
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(src)
+        stream = table_stream(spark, src, schema)
+        run_once(jobs.start_relay(stream, "raw", "relayed", out, ckpt, available_now=True))
+    got = [(r.source_partition, r.source_offset) for r in spark.read.parquet(out).collect()]
+    assert sorted(got) == [(p, i) for p in (0, 1) for i in range(6)]
+
+
+def test_interval_join_stream_pairs_very_late_rows(spark, tmp_path):
+    lsrc, fsrc = str(tmp_path / "l"), str(tmp_path / "f")
+    ls = lambda: table_stream(spark, lsrc, spark.createDataFrame([], SCHEMAS["readings"]).schema)
+    fs = lambda: table_stream(spark, fsrc, spark.createDataFrame([], SCHEMAS["flow_readings"]).schema)
+    for ts in (90_000, 500):  # the second pair is a day older than the first
+        rows = readings_rows([("a", ts, 1)])
+        spark.createDataFrame(rows, SCHEMAS["readings"]).coalesce(1).write.mode("append").parquet(lsrc)
+        flows = [(ts, "a", ts + 1, 7, at(1), "f")]
+        spark.createDataFrame(flows, SCHEMAS["flow_readings"]).coalesce(1).write.mode("append").parquet(fsrc)
+        _run_to_parquet(jobs.interval_join_stream(ls(), fs()), tmp_path / "out", tmp_path / "ck")
+    got = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted((r.ts, r.flow_ts) for r in got) == [(500, 501), (90_000, 90_001)]
+
+
 def test_history_join_stream_equals_batch(spark, tmp_path):
     rsrc, tsrc, out, ckpt = (tmp_path / n for n in ("r", "t", "out", "ckpt"))
     rows = readings_rows([("a", 1, 1), ("b", 2, 2), (None, 3, 3), ("a", 4, None), ("c", 5, 5)])
@@ -317,7 +344,7 @@ def test_jdbc_stream_export_writes_every_reading_once(spark, tmp_path):
     url = f"jdbc:derby:memory:export_{uuid.uuid4().hex};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     stream = table_stream(spark, str(src), spark.createDataFrame([], SCHEMAS["readings"]).schema)
-    run_once(jobs.start_jdbc_export(stream, url, "READINGS", str(tmp_path / "ck"), props, available_now=True))
+    run_once(jobs.start_jdbc_export(stream, url, "READINGS", str(tmp_path / "ck"), "levels", props, available_now=True))
     got = read_jdbc(spark, url, "READINGS", props).select("id", "ts", "vc")
     from collections import Counter
 

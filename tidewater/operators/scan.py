@@ -52,7 +52,8 @@ class Agg:
             raise ValueError(f"unknown running aggregate {self.kind!r}")
 
 
-MAX_BUCKETS = 100_000
+#: Spark states a size beyond any real table where it has no estimate, as after a checkpoint.
+UNKNOWN_SIZE = 1 << 53
 
 
 def bucket_count(df: DataFrame, buckets: int | None = None) -> int:
@@ -63,11 +64,8 @@ def bucket_count(df: DataFrame, buckets: int | None = None) -> int:
     spark = df.sparkSession
     floor = max(2, conf_int(spark, "spark.sql.shuffle.partitions", 200))
     target = conf_int(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 64 * 1024 * 1024)
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return floor
-    return int(min(MAX_BUCKETS, max(floor, -(-size // max(target, 1)))))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return floor if size >= UNKNOWN_SIZE else max(floor, -(-size // max(target, 1)))
 
 
 def range_buckets(

@@ -169,11 +169,10 @@ def source_progress(spark: SparkSession, tables: str, every_s: int = 300, idle_s
     per = r.groupBy("feed", "checkpoint_s").agg(F.max("ts").alias("_mx"), F.max("ingest_ts").alias("_last"))
     # The last checkpoint, the first at or after the latest arrival, as a scalar subquery.
     last_e = r.select((F.ceil(F.max(us) / F.lit(every_s * 1_000_000)) * every_s).cast("bigint")).scalar()
-    firsts = per.groupBy("feed").agg(F.min("checkpoint_s").alias("_first"))
+    # A feed that begins with that very arrival has no checkpoint yet.
+    firsts = per.groupBy("feed").agg(F.min("checkpoint_s").alias("_first")).where(F.col("_first") <= last_e)
     step = F.lit(every_s).cast("bigint")
-    grid = firsts.select(
-        "feed", F.explode(F.sequence("_first", F.greatest(F.col("_first"), last_e), step)).alias("checkpoint_s")
-    )
+    grid = firsts.select("feed", F.explode(F.sequence("_first", last_e, step)).alias("checkpoint_s"))
     filled = grid.join(per, ["feed", "checkpoint_s"], "left")
     w = Window.partitionBy("feed").orderBy("checkpoint_s").rowsBetween(Window.unboundedPreceding, 0)
     cum = filled.select(

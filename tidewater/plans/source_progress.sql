@@ -5,7 +5,7 @@ WITH r AS (
 ), le AS (SELECT CAST(ceil(max(epoch_us(ingest_ts)) / 300000000.0) AS BIGINT) * 300 AS last_e FROM r
 ), firsts AS (SELECT feed, min(e) AS first_e FROM per GROUP BY feed
 ), grid AS (
-  SELECT feed, unnest(range(first_e, greatest(first_e, last_e) + 1, 300)) AS e FROM firsts, le
+  SELECT feed, unnest(range(first_e, last_e + 1, 300)) AS e FROM firsts, le
 ), cum AS (
   SELECT g.feed, g.e,
          max(p.mx) OVER (PARTITION BY g.feed ORDER BY g.e ROWS UNBOUNDED PRECEDING) AS feed_max_ts,

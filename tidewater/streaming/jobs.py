@@ -11,20 +11,30 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.windows import window_rank
 from tidewater.plans.words import count_words
 from tidewater.sources.inbox import good_lines, parse_sensor_lines, quarantined_lines
-from tidewater.sources.logs import RECORD_ID
 
 
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={int(batch_id)}"
 
 
+def stored_batches(spark: SparkSession, path: str, before: int) -> DataFrame | None:
+    """What batches before ``before`` wrote under ``path``; None if nothing is there yet."""
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") < before)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def _start(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], trigger: dict, mode: str = "append"):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**trigger).start()
@@ -103,19 +113,17 @@ def start_relay(
     target_topic: str,
     out_path: str,
     checkpoint: str,
-    dedupe_horizon: str = "1 hour",
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Relay each distinct record of ``source_topic`` once.
+    """Relay each distinct record of ``source_topic`` once, however late or often it is read.
 
-    Replayed copies of a record are dropped by state keyed on its id; the state of a
-    record is kept for ``dedupe_horizon`` of record time behind the newest record.
+    A batch leaves out the records that earlier batches relayed. These are looked up in the
+    relayed table itself by partition and offset, reading only the offsets that the batch
+    spans, so there is no time limit and nothing is held in memory.
     """
     if source_topic == target_topic:
         raise ValueError("the relay must write to a topic other than its source")
-    src = records.where(F.col("topic") == source_topic).withWatermark("timestamp", dedupe_horizon)
-    distinct = src.dropDuplicates([*RECORD_ID, "timestamp"])
-    projected = distinct.select(
+    projected = records.where(F.col("topic") == source_topic).select(
         F.lit(target_topic).alias("topic"),
         F.col("topic").alias("source_topic"),
         F.col("partition").alias("source_partition"),
@@ -123,9 +131,16 @@ def start_relay(
         "key",
         "value",
     )
+    ids = ["source_topic", "source_partition", "source_offset"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
+        rows = batch.dropDuplicates(ids)
+        low, high = batch.agg(F.min("source_offset"), F.max("source_offset")).first()
+        before = stored_batches(batch.sparkSession, out_path, batch_id) if low is not None else None
+        if before is not None:
+            seen = before.where(F.col("source_offset").between(low, high)).select(*ids)
+            rows = rows.join(seen, ids, "left_anti").select(*batch.columns)
+        rows.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
 
     return _start(projected, checkpoint, write, _trigger(available_now, "10 seconds"))
 
@@ -151,38 +166,46 @@ def start_jdbc_export(
     url: str,
     table: str,
     checkpoint: str,
+    job: str,
     properties: dict[str, str] | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Insert arriving readings into a JDBC table every 3 seconds, 100 rows per insert batch.
 
-    Each micro-batch is written by :func:`tidewater.sinks.jdbc.idempotent_batch_writer`,
-    so a replayed batch replaces its own rows.
+    ``job`` names the stream among all that write to the table; use a new name with a new
+    checkpoint. Each micro-batch goes in once, see :func:`tidewater.sinks.jdbc.insert_once`.
     """
-    from tidewater.sinks.jdbc import idempotent_batch_writer, readings_rows
+    from tidewater.sinks.jdbc import insert_once, readings_rows
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        insert_once(batch, url, table, job, batch_id, properties, batch_size=100)
 
-    write = idempotent_batch_writer(url, table, properties, batch_size=100)
     return _start(readings_rows(readings), checkpoint, write, _trigger(available_now, "3 seconds"))
 
 
 def interval_join_stream(
-    levels: DataFrame, flows: DataFrame, lower: int = -4, upper: int = 2, delay: str = "3 seconds"
+    levels: DataFrame, flows: DataFrame, lower: int = -4, upper: int = 2, delay: str | None = None
 ) -> DataFrame:
-    """Stream-stream interval join with a watermark on each side.
+    """Stream-stream interval join in which no row is late, so that every pair is found.
 
-    Both sides carry an event-time column and a watermark ``delay`` behind; the time
-    range lets Spark evict state once the watermarks pass it.
+    Both sides stay in the state store. With a ``delay``, rows further behind the newest event
+    time are left out, and Spark clears state that the watermark has passed.
     """
+
+    def timed(rows: DataFrame, column: str) -> DataFrame:
+        return rows.withWatermark(column, delay) if delay else rows
+
     lv = levels.where("sensor_id IS NOT NULL AND ts IS NOT NULL").select(
         "reading_id", "sensor_id", "ts", "vc", F.timestamp_seconds("ts").alias("l_time")
-    ).withWatermark("l_time", delay)
+    )
     fl = flows.where("sensor_id IS NOT NULL AND ts IS NOT NULL").select(
         "flow_id",
         F.col("sensor_id").alias("f_sensor_id"),
         F.col("ts").alias("flow_ts"),
         "flow",
         F.timestamp_seconds("ts").alias("f_time"),
-    ).withWatermark("f_time", delay)
+    )
+    lv, fl = timed(lv, "l_time"), timed(fl, "f_time")
     cond = (
         (lv["sensor_id"] == fl["f_sensor_id"])
         & (fl["f_time"] >= lv["l_time"] + F.expr(f"INTERVAL {lower} SECONDS"))
