@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import Agg, running
-from tidewater.sources.tables import flow_readings, readings
+from tidewater.plans.alerts import valid_thresholds
+from tidewater.sources.tables import flow_readings, readings, sensor_tags, threshold_updates
 
 ARRIVAL = ["ingest_ts", "reading_id"]
 
@@ -77,3 +78,37 @@ def feed_silences(spark: SparkSession, tables: str, min_gap_s: int = 3600) -> Da
         "silence_s",
         F.col("reading_id").alias("next_reading_id"),
     )
+
+
+def site_status_board(spark: SparkSession, tables: str, default_threshold: int = 10) -> DataFrame:
+    """One row per sensor: site name, latest level and flow, threshold in force and alarm state.
+
+    Latest means newest by event time, so a late row never replaces a newer one. Each table is
+    reduced to one row per sensor by partial aggregation before the three are joined.
+    """
+
+    def newest(rows: DataFrame, valid: Column, *columns: str) -> DataFrame:
+        """Per sensor, the greatest struct of ``columns`` among valid rows; null if there is none."""
+        found = F.max(F.when(valid, F.struct(*columns))).alias(columns[-1])
+        return rows.where("sensor_id is not null").groupBy("sensor_id").agg(found)
+
+    level_ok = F.col("ts").isNotNull() & F.col("vc").isNotNull() & (F.col("vc") != -1)
+    flow_ok = F.col("ts").isNotNull() & F.col("flow").isNotNull() & (F.col("flow") != -1)
+    levels = newest(readings(spark, tables), level_ok, "ts", "ingest_ts", "reading_id", "vc")
+    flows = newest(flow_readings(spark, tables), flow_ok, "ts", "ingest_ts", "flow_id", "flow")
+    sites = newest(sensor_tags(spark, tables), F.col("tag").isNotNull(), "tagged_at", "tag_id", "tag")
+    rules = valid_thresholds(threshold_updates(spark, tables))
+    in_force = rules.select(F.max(F.struct("sent_at", "update_id", "threshold"))["threshold"]).scalar()
+
+    board = levels.join(flows, "sensor_id", "full_outer").join(sites, "sensor_id", "full_outer")
+    board = board.withColumn("threshold", F.coalesce(in_force, F.lit(default_threshold)).cast("int"))
+    return board.select(
+        "sensor_id",
+        F.col("tag.tag").alias("site"),
+        F.col("vc.vc").alias("level"),
+        F.col("vc.ts").alias("level_ts"),
+        F.col("flow.flow").alias("flow"),
+        F.col("flow.ts").alias("flow_ts"),
+        "threshold",
+        (F.col("vc.vc") > F.col("threshold")).alias("alarm"),
+    )

@@ -109,4 +109,5 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sensor_silences": health.sensor_silences,
     "hourly_level_flow": health.hourly_level_flow,
     "feed_silences": health.feed_silences,
+    "site_status_board": health.site_status_board,
 }
