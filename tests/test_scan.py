@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.operators.scan import Agg, running
 
@@ -54,6 +55,20 @@ def test_global_scan_matches_sequential_pass(spark, buckets):
     assert got == want
 
 
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_scan_over_time_starts_no_job_and_matches_sequential_pass(spark, keys):
+    # Twenty minutes a step: the rows fall into many hours, several at one instant.
+    rows = [(k if keys else None, t, i, v) for k, t, i, v in sample_rows(7)]
+    df = spark.createDataFrame(rows, "k string, t int, id long, v long")
+    df = df.withColumn("t", F.timestamp_seconds(F.col("t") * 1200))
+    aggs = [Agg("sum", "v", "s"), Agg("count", "v", "n"), Agg("min", "v", "lo"), Agg("max", "v", "hi"),
+            Agg("first", "v", "f"), Agg("last", "v", "l")]
+    spark.sparkContext.setJobGroup(f"building {keys}", "building the scan")
+    found = running(df, ["t", "id"], aggs, keys=keys, inclusive=False)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(f"building {keys}")
+    assert {r.id: (r.s, r.n, r.lo, r.hi, r.f, r.l) for r in found.collect()} == brute(rows, False)
+
+
 @pytest.mark.parametrize("buckets", [1, 4, 9])
 def test_running_histogram_and_top3_match_sequential_pass(spark, buckets):
     from tidewater.operators.rolling import running_histogram, running_top_k

@@ -7,9 +7,11 @@ key, or the whole table when there is no key, into one task.
 
 The scan here works in two levels:
 
-1. Rows are range-partitioned on ``(keys, order)`` into buckets of similar size, so a hot
-   key spans many buckets. The bucket number is materialised with a reliable checkpoint
-   so that every later use sees the same assignment, also after a lost executor.
+1. Rows are cut into buckets along the order, so a hot key spans many buckets. Where the
+   order starts with a timestamp, the bucket is a span of time computed from the row alone,
+   and the scan stays lazy. Other orders are range-partitioned into buckets of similar size;
+   their bucket number is materialised with a reliable checkpoint so that every later use
+   sees the same assignment, also after a lost executor.
 2. Inside each ``(key, bucket)`` a window function computes the local running value.
    Per ``(key, bucket)`` totals form a small table whose own running value over earlier
    buckets (the carry) is joined back and combined with the local value.
@@ -31,6 +33,10 @@ BUCKET = "_scan_bucket"
 _ROWS = "_scan_rows"
 _KEY = "_scan_key"
 
+#: Seconds of a time bucket. A bucket of one key holds less than one of all keys together.
+KEYED_SPAN = 3600
+GLOBAL_SPAN = 60
+
 KINDS = ("sum", "count", "min", "max", "first", "last")
 
 
@@ -81,6 +87,11 @@ def range_buckets(
     return checkpoint(ranged)
 
 
+def time_bucket(time: str, span: int) -> Column:
+    """The number of the ``span``-second stretch of time that holds the timestamp ``time``."""
+    return F.floor(F.unix_seconds(F.col(time)) / span).cast("bigint")
+
+
 def _local(agg: Agg, frame) -> Column:
     c = F.col(agg.column)
     fn = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max, "first": F.first, "last": F.last}
@@ -130,6 +141,7 @@ def running(
     keys: Sequence[str] = (),
     inclusive: bool = True,
     buckets: int | None = None,
+    many_at_once: bool = False,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
@@ -137,10 +149,17 @@ def running(
     otherwise it is the rows strictly before it. ``order`` must be unique within a key.
     Without ``keys`` the scan runs across the whole frame, still in parallel. A null key
     is one key of its own.
+
+    Buckets are spans of time where ``order`` starts with a timestamp. With ``many_at_once``,
+    for tables where very many rows share one instant, or a given number of ``buckets``, they
+    are ranges of similar size.
     """
     keys = list(keys)
     order = list(order)
-    ranged = range_buckets(df, order, keys, buckets)
+    if buckets or many_at_once or dict(df.dtypes)[order[0]] != "timestamp":
+        ranged = range_buckets(df, order, keys, buckets)
+    else:
+        ranged = df.withColumn(BUCKET, time_bucket(order[0], KEYED_SPAN if keys else GLOBAL_SPAN))
     # The keys travel as one struct, which is never null and compares nulls as equal, so
     # the local window, the carry and their join all use one plain equi-join key and the
     # large side is shuffled once.
@@ -166,9 +185,6 @@ def running(
         F.sum(_ROWS).over(before).alias("_c_rows"),
         *[_carry(a, f"_t_{a.name}", before).alias(f"_c_{a.name}") for a in aggs],
     )
-    if not keys:
-        # One row per bucket: the bucket count bounds the broadcast.
-        carry = F.broadcast(carry)
     out = local.join(carry, part, "left")
     for a in aggs:
         out = out.withColumn(

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import Agg, running
+from tidewater.operators.scan import KEYED_SPAN, Agg, running, time_bucket
 
 
 def tumbling_start(ts: Column | str, size: int) -> Column:
@@ -114,22 +114,33 @@ def cover_sessions(
 ) -> DataFrame:
     """Merge per-key intervals ``[start, end)`` that overlap or touch into sessions.
 
-    A row opens a new session when its start lies after the largest end of all earlier
-    rows of the key (in start order). That running maximum uses the ordered scan, so a
-    key with many rows is still split across tasks.
+    A row opens a new session when its start lies after the largest end of all earlier rows
+    of the key (in start order), a running maximum from the ordered scan. Sessions are summed
+    up within each hour of a key first. Only the first and last piece of an hour can belong to
+    a longer session, so at most two rows an hour are put in order over a key's whole history.
     """
     order = [start, *order_extra]
     scanned = running(df, order, [Agg("max", end, "_reach")], keys=keys, inclusive=False)
-    flagged = scanned.withColumn(
-        "_opens", F.when(F.col("_reach").isNull() | (F.col(start) > F.col("_reach")), 1).otherwise(0)
-    )
-    numbered = running(flagged, order, [Agg("sum", "_opens", "_session")], keys=keys, inclusive=True)
-    return numbered.groupBy(*keys, "_session").agg(
+    opens = F.when(F.col("_reach").isNull() | (F.col(start) > F.col("_reach")), 1).otherwise(0)
+    hour = [*keys, "_hour"]
+    so_far = Window.partitionBy(*hour).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    pieces = scanned.select("*", time_bucket(start, KEYED_SPAN).alias("_hour"), opens.alias("_opens"))
+    pieces = pieces.withColumn("_piece", F.sum("_opens").over(so_far)).groupBy(*hour, "_piece").agg(
         F.min(start).alias("session_start"),
         F.max(end).alias("session_end"),
         F.count(F.lit(1)).alias("cnt"),
         F.sum(F.col(value).cast("bigint")).alias("vc_sum"),
-    ).drop("_session")
+    )
+    inner = (F.col("_piece") > 0) & (F.col("_piece") < F.max("_piece").over(Window.partitionBy(*hour)))
+    pieces = pieces.withColumn("_alone", F.when(inner, F.struct("_hour", "_piece")))
+    along = Window.partitionBy(*keys, "_alone").orderBy("_hour", "_piece").rowsBetween(Window.unboundedPreceding, 0)
+    pieces = pieces.withColumn("_session", F.sum(F.when(F.col("_piece") > 0, 1).otherwise(0)).over(along))
+    return pieces.groupBy(*keys, "_alone", "_session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("cnt").alias("cnt"),
+        F.sum("vc_sum").alias("vc_sum"),
+    ).drop("_alone", "_session")
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:

@@ -38,7 +38,7 @@ def running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     range buckets and carries counts between them.
     """
     occ = word_occurrences(text_lines(spark, tables)).withColumn("_one", F.lit(1))
-    counted = running(occ, [*LINE_ORDER, "pos"], [Agg("count", "_one", "cnt")], keys=["word"])
+    counted = running(occ, [*LINE_ORDER, "pos"], [Agg("count", "_one", "cnt")], keys=["word"], many_at_once=True)
     return counted.select("file_name", "line_no", F.col("pos").cast("int"), "word", "cnt")
 
 
