@@ -12,6 +12,7 @@ PYTHON_JOBS = {
     "running_histogram",
     "rich_map_increment",
     "custom_sink_export",
+    "note_search_index",
 }
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonMapInArrow")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import strict_integer
@@ -75,3 +75,34 @@ def jump_alerts_ttl(spark: SparkSession, tables: str, jump: int = 10, ttl_s: int
 def valid_threshold_updates(spark: SparkSession, tables: str) -> DataFrame:
     """The operator updates that set a threshold, with the parsed value."""
     return valid_thresholds(threshold_updates(spark, tables)).select("update_id", "sent_at", "threshold")
+
+
+def alert_episodes(spark: SparkSession, tables: str, default: int = 10) -> DataFrame:
+    """Runs of neighbouring readings above the threshold in force, per sensor by event time.
+
+    Each reading learns from the ordered scan how many readings that were not high come before
+    it. High readings with one such number are an episode, and the next reading that is not
+    high clears it, so an episode of any length is a plain aggregate.
+    """
+    r = readings(spark, tables).where("sensor_id is not null and ts is not null and vc is not null and vc != -1")
+    rules = valid_thresholds(threshold_updates(spark, tables)).select("update_id", "sent_at", "threshold")
+    ruled = as_of_latest(r.select(*ALERT_COLUMNS, "ingest_ts"), "ingest_ts", "reading_id", rules, "sent_at", "update_id", "threshold", "_t")
+    high = F.col("vc") > F.coalesce("_t", F.lit(default))
+    ruled = ruled.select(*ALERT_COLUMNS, "ingest_ts", high.alias("high"), F.when(~high, 1).alias("_calm"))
+    order = ["ts", "ingest_ts", "reading_id"]
+    placed = running(ruled, order, [Agg("count", "_calm", "_calms")], keys=["sensor_id"])
+    episode = F.when(F.col("high"), F.col("_calms")).otherwise(F.col("_calms") - 1).alias("_episode")
+
+    def of_high(value: Column) -> Column:
+        return F.when(F.col("high"), value)
+
+    found = placed.groupBy("sensor_id", episode).agg(
+        F.min(of_high(F.struct(*order)))["reading_id"].alias("first_reading_id"),
+        F.min(of_high(F.col("ts"))).alias("start_ts"),
+        F.max(of_high(F.col("ts"))).alias("end_ts"),
+        F.count_if("high").alias("cnt"),
+        F.max(of_high(F.col("vc"))).alias("peak_vc"),
+        F.min_by("ts", of_high(F.struct(-F.col("vc").cast("bigint"), F.col("ts")))).alias("peak_ts"),
+        F.min(F.when(~F.col("high"), F.col("ts"))).alias("cleared_ts"),
+    )
+    return found.where("cnt > 0").drop("_episode")

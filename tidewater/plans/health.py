@@ -112,3 +112,68 @@ def site_status_board(spark: SparkSession, tables: str, default_threshold: int =
         "threshold",
         (F.col("vc.vc") > F.col("threshold")).alias("alarm"),
     )
+
+
+def _delay_us() -> Column:
+    """Arrival minus event time in microseconds, exact for any event time."""
+    return F.unix_micros("ingest_ts").cast("decimal(20,0)") - F.col("ts").cast("decimal(20,0)") * 1_000_000
+
+
+def sensor_health_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sensor and UTC day of arrival: rows, redeliveries, faults, active hours and delays.
+
+    The first arrival of a reading is a minimum over its copies, so a reading sent very often
+    never gathers in one task; all other copies are redeliveries.
+    """
+    r = readings(spark, tables).where("sensor_id is not null")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingest_ts") / 86400).cast("int")).alias("day")
+    hour = F.floor(F.pmod(F.unix_seconds("ingest_ts"), F.lit(86400)) / 3600).cast("int")
+    daily = r.groupBy("sensor_id", day).agg(
+        F.count("*").alias("received"),
+        F.count_if(F.col("vc").isNull()).alias("missing"),
+        F.count_if(F.col("vc") == -1).alias("faults"),
+        F.count_if(F.col("ts") == 0).alias("clock_resets"),
+        F.size(F.collect_set(hour)).cast("bigint").alias("active_hours"),
+    )
+    first = r.groupBy("sensor_id", "ts", "vc", "feed").agg(F.min("ingest_ts").alias("ingest_ts"))
+    delay = F.when(F.col("ts") != 0, _delay_us()).alias("delay")
+    first = first.select("sensor_id", day, delay).groupBy("sensor_id", "day").agg(
+        F.count("*").alias("firsts"),
+        (F.sum("delay").cast("double") / F.count("delay") / 1000).alias("mean_delay_ms"),
+        (F.max("delay").cast("double") / 1000).alias("max_delay_ms"),
+    )
+    again = (F.col("received") - F.coalesce("firsts", F.lit(0))).alias("redelivered")
+    return daily.join(first, ["sensor_id", "day"], "left").select(
+        "sensor_id", "day", "received", again, "missing", "faults", "clock_resets", "active_hours", "mean_delay_ms", "max_delay_ms"
+    )
+
+
+def feed_backlog_report(spark: SparkSession, tables: str, silence_s: int = 3600) -> DataFrame:
+    """Bursts in which a gateway feed delivers what it held back while it was silent.
+
+    A silence is a gap of more than ``silence_s`` seconds between prompt rows, those at most
+    that late. Its backlog arrives from then until ``silence_s`` after its end, with event times
+    above all prompt ones before it. Silences meet rows by feed and hour of arrival, so a busy
+    feed is spread over many tasks.
+    """
+    r = readings(spark, tables).where("ts is not null").select("reading_id", "feed", "ts", "ingest_ts", _delay_us().alias("delay"))
+    prompt = r.where(F.col("delay").between(0, silence_s * 1_000_000))
+    before = [Agg("last", "ingest_ts", "silence_start"), Agg("max", "ts", "_newest")]
+    prompt = running(prompt, ARRIVAL, before, keys=["feed"], inclusive=False)
+    start, end = F.unix_micros("silence_start"), F.unix_micros("ingest_ts")
+    silences = prompt.where(end - start > silence_s * 1_000_000)
+    hours = F.sequence(F.floor(start / 3_600_000_000), F.floor((end + silence_s * 1_000_000) / 3_600_000_000))
+    silences = silences.select("feed", "silence_start", F.col("ingest_ts").alias("silence_end"), "_newest", F.explode(hours).alias("_hour"))
+
+    rows = r.select("feed", "ts", "ingest_ts", "delay", F.floor(F.unix_micros("ingest_ts") / 3_600_000_000).alias("_hour"))
+    arrived, until = F.unix_micros("ingest_ts"), F.unix_micros("silence_end")
+    held = (F.col("ingest_ts") > F.col("silence_start")) & (arrived <= until + silence_s * 1_000_000)
+    held &= (F.col("ts") > F.col("_newest")) & (F.col("ts") < until / F.lit(1_000_000))
+    bursts = rows.join(silences, ["feed", "_hour"]).where(held).groupBy("feed", "silence_start", "silence_end").agg(
+        F.min("ingest_ts").alias("burst_start"),
+        F.max("ingest_ts").alias("burst_end"),
+        F.count("*").alias("cnt"),
+        (F.sum("delay").cast("double") / F.count("delay") / 1_000_000).alias("mean_delay_s"),
+        (F.max("delay").cast("double") / 1_000_000).alias("max_delay_s"),
+    )
+    return bursts.where("cnt >= 2")

@@ -10,10 +10,13 @@ from tidewater.plans import (
     alerts,
     basics,
     exports,
+    forecast,
     health,
+    history,
     ingest,
     joins,
     lateness,
+    notes,
     rolling,
     timers,
     toplevels,
@@ -110,4 +113,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hourly_level_flow": health.hourly_level_flow,
     "feed_silences": health.feed_silences,
     "site_status_board": health.site_status_board,
+    "alert_episodes": alerts.alert_episodes,
+    "sensor_health_daily": health.sensor_health_daily,
+    "feed_backlog_report": health.feed_backlog_report,
+    "reading_history": history.reading_history,
+    "note_search_index": notes.note_search_index,
+    "level_forecast": forecast.level_forecast,
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +64,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def conf_int(spark: SparkSession, key: str, default: int) -> int:
     value = spark.conf.get(key, None)
     return int(value) if value else default
+
+
+def stored_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table and read it back.
+
+    Without a ``path``, the table goes to a new folder in the session's checkpoint folder.
+    """
+    path = path or f"{ensure_checkpoint_dir(df.sparkSession)}/{name}-{uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
