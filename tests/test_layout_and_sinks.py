@@ -51,9 +51,16 @@ def test_layout_laws(spark, tmp_path):
         got = out.collect()
         assert sorted(r.reading_id for r in got) == [r[0] for r in rows], name
         assert all(0 <= r.shard < n for r in got), name
-        # Each row's shard is the partition that holds it.
-        placed = out.select("shard", F.spark_partition_id().alias("p")).distinct().collect()
-        assert all(r.shard == r.p for r in placed), name
+        if name in ("partition_round_robin", "partition_rescale"):
+            # Each row's shard is the partition that holds it.
+            placed = out.select("shard", F.spark_partition_id().alias("p")).distinct().collect()
+            assert all(r.shard == r.p for r in placed), name
+            continue
+        # Each shard has a folder with exactly its rows.
+        part.write_shards(out, str(tmp_path / name))
+        for shard in {r.shard for r in got}:
+            stored = spark.read.parquet(str(tmp_path / name / f"shard={shard}")).collect()
+            assert sorted(r.reading_id for r in stored) == sorted(r.reading_id for r in got if r.shard == shard), name
     by_key = QUERIES["partition_by_key"](spark, folder).collect()
     shards = {}
     for r in by_key:
@@ -66,6 +73,13 @@ def test_layout_laws(spark, tmp_path):
     assert all(mod[r[0]] == (0 if r[3] is None else r[3] % 8) for r in rows)
 
 
+def test_a_hot_shard_keeps_many_tasks(spark):
+    df = spark.range(1000).repartition(6).selectExpr("id", "'hot' AS sensor_id", "1 AS vc")
+    for out in (part.single(df), part.by_key(df, 8, "sensor_id"), part.by_string_hash(df, 8, "sensor_id"), part.by_modulo(df, 8, "vc")):
+        assert out.select("shard").distinct().count() == 1
+        assert out.select(F.spark_partition_id()).distinct().count() == 6
+
+
 def test_random_spread_is_even_and_stable(spark):
     df = spark.range(16000).withColumnRenamed("id", "reading_id")
     a = part.random_spread(df, 8, "reading_id", seed=7)

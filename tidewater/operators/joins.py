@@ -73,7 +73,7 @@ def as_of_latest(
     Events and updates are merged into one time-ordered log (updates first at equal
     times; among updates at one time the larger ``update_id`` is the later one) and a
     running maximum of the update's ``(time, id, value)`` is scanned along it. Each scan
-    bucket receives the update in force at its start through a broadcast carry, so the
+    bucket receives the update in force at its start through the scan's carry, so the
     current value reaches every task without a range join.
     """
     ev = events.withColumns(

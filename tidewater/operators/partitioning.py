@@ -1,9 +1,9 @@
-"""User-level data layout: which shard each row lands on, and the physical layout itself.
+"""User-level data layout: the shard of each row, and tables with one folder per shard.
 
-Every function returns the rows unchanged plus a ``shard`` column in ``0..n-1`` and lays
-the frame out so that partition ``shard`` holds those rows. Shards are computed from the
-row, or taken from the partition a deterministic exchange placed it in, so a retried task
-reproduces the same layout.
+Every function returns the rows unchanged plus a ``shard`` column in ``0..n-1``. Where the shard
+follows from the row, it is a label and moves no rows: a shard with a hot key, or with all rows,
+is still worked on by many tasks, and `write_shards` gives it a folder of many files. The even
+layouts take the shard from the partition a deterministic exchange placed the row in.
 """
 
 from __future__ import annotations
@@ -15,19 +15,23 @@ from tidewater.functions.hashing import string_hash32
 
 
 def by_key(df: DataFrame, n: int, key: str) -> DataFrame:
-    """All rows of one key share a shard: a hash exchange on the key into ``n`` partitions."""
-    return df.repartition(n, F.col(key)).withColumn("shard", F.spark_partition_id())
+    """All rows of one key share a shard, picked by a hash of the key; null is one key."""
+    return labelled(df, F.pmod(F.xxhash64(F.col(key)), F.lit(n)))
 
 
-def by_shard_column(df: DataFrame, n: int, shard: Column) -> DataFrame:
-    """Place rows by a computed shard number in ``0..n-1``: partition ``k`` holds shard ``k``."""
-    with_shard = df.withColumn("shard", shard.cast("int"))
-    return with_shard.repartitionById(n, F.col("shard"))
+def labelled(df: DataFrame, shard: Column) -> DataFrame:
+    """Add the ``shard`` that an expression computes from the row."""
+    return df.withColumn("shard", shard.cast("int"))
+
+
+def write_shards(df: DataFrame, path: str) -> None:
+    """Write a table with one folder per shard; each task adds its own file to a folder."""
+    df.write.partitionBy("shard").parquet(path)
 
 
 def random_spread(df: DataFrame, n: int, id_col: str, seed: int = 42) -> DataFrame:
     """Seeded pseudo-random shard from a hash of the row id: stable under reruns and retries."""
-    return by_shard_column(df, n, F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(n)))
+    return labelled(df, F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(n)))
 
 
 def round_robin(df: DataFrame, n: int) -> DataFrame:
@@ -44,22 +48,20 @@ def rescale(df: DataFrame, n: int) -> DataFrame:
 
 def replicate(df: DataFrame, n: int) -> DataFrame:
     """Every row once in each of ``n`` shards; for small tables only."""
-    return by_shard_column(df.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))), n, F.col("_copy")).drop(
-        "_copy"
-    )
+    return df.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
 
 
 def single(df: DataFrame) -> DataFrame:
-    """All rows in one shard, for results that are already small."""
-    return df.coalesce(1).withColumn("shard", F.lit(0))
+    """All rows in shard 0."""
+    return labelled(df, F.lit(0))
 
 
 def by_string_hash(df: DataFrame, n: int, key: str) -> DataFrame:
     """Shard by the 32-bit string hash of ``key`` modulo ``n``, never negative; null goes to 0."""
     shard = F.coalesce(F.pmod(string_hash32(key), F.lit(n)), F.lit(0))
-    return by_shard_column(df, n, shard)
+    return labelled(df, shard)
 
 
 def by_modulo(df: DataFrame, n: int, value: str) -> DataFrame:
     """Shard by an integer column modulo ``n``, never negative; null goes to 0."""
-    return by_shard_column(df, n, F.coalesce(F.pmod(F.col(value), F.lit(n)), F.lit(0)))
+    return labelled(df, F.coalesce(F.pmod(F.col(value), F.lit(n)), F.lit(0)))
