@@ -40,7 +40,7 @@ def test_plan_shape(spark, tables_dir, name):
         assert not any(node in plan for node in PYTHON_NODES), plan
     for order in windows_without_partition(plan):
         # Only the small per-bucket carry table is scanned without a partition key.
-        assert re.match(r"_scan_bucket#\d+ ASC", order), order
+        assert re.match(r"_scan_bucket#\d+L? ASC", order), order
 
 
 def test_scan_filters_and_columns_reach_parquet(spark, tables_dir):
