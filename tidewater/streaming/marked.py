@@ -32,7 +32,9 @@ def stored_mark(spark: SparkSession, state_path: str, batch_id: int):
     """The high-water mark left by batches before ``batch_id``, or None before the first."""
     try:
         marks = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return marks.agg(F.max("mark")).first()[0]
 
