@@ -69,15 +69,17 @@ def test_scan_over_time_starts_no_job_and_matches_sequential_pass(spark, keys):
     assert {r.id: (r.s, r.n, r.lo, r.hi, r.f, r.l) for r in found.collect()} == brute(rows, False)
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 9])
-def test_running_histogram_and_top3_match_sequential_pass(spark, buckets):
+@pytest.mark.parametrize("step", [1, 900, 10_000])
+def test_running_histogram_and_top3_match_sequential_pass(spark, step):
+    """With ``step`` seconds between instants, a key's rows fall into one hour or into many."""
     from tidewater.operators.rolling import running_histogram, running_top_k
 
-    rows = [(k or "none", t, i, v if v is not None else 0) for k, t, i, v in sample_rows(buckets + 100, 300)]
+    rows = [(k or "none", t, i, v if v is not None else 0) for k, t, i, v in sample_rows(step, 300)]
     df = spark.createDataFrame([(k, t, i, int(v) % 9) for k, t, i, v in rows], "k string, t int, reading_id long, vc int")
+    df = df.withColumn("t", F.timestamp_seconds(F.col("t") * step))
     order = ["t", "reading_id"]
-    hist = {r.reading_id: r._hist for r in running_histogram(df, "k", order, "vc", buckets=buckets).collect()}
-    top = {r.reading_id: r._top for r in running_top_k(df, "k", order, "vc", 3, buckets=buckets).collect()}
+    hist = {r.reading_id: r._hist for r in running_histogram(df, "k", order, "vc").collect()}
+    top = {r.reading_id: r._top for r in running_top_k(df, "k", order, "vc", 3).collect()}
     seen = {}
     for k, t, i, v in sorted(((k, t, i, int(v) % 9) for k, t, i, v in rows), key=lambda r: (r[0], r[1], r[2])):
         seen.setdefault(k, []).append(v)

@@ -1,26 +1,31 @@
 """Rolling aggregates: one updated result per input row, per key, in arrival order.
 
 Associative aggregates (sum, min, max, first, arg-min, arg-max) run on the ordered scan
-of :mod:`tidewater.operators.scan`. Running top-k and running histograms need a small
-ordered fold per chunk; the chunks are the scan's range buckets, so a hot key is folded
-by many tasks, each seeded with the carry of the key's earlier buckets.
+of :mod:`tidewater.operators.scan`. Running top-k and running histograms cut a key's rows into
+spans of arrival time, so a hot key is worked on by many tasks, each starting from what the key's
+earlier spans left.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidewater.operators.scan import BUCKET, Agg, range_buckets, running
+from tidewater.operators.scan import BUCKET, KEYED_SPAN, Agg, running, time_bucket
 from tidewater.operators.udfs import ship_by_value
 
 ship_by_value(__name__)
 
+#: Seconds of a key's history that one task turns into histograms.
+HISTOGRAM_SPAN = 86_400
+#: Counts held at once while histograms are written out.
+HISTOGRAM_CELLS = 1 << 20
+
 
 def rolling(df: DataFrame, key: str, order: Sequence[str], aggs: Sequence[Agg]) -> DataFrame:
     """Inclusive running aggregates per ``key`` in ``order``."""
@@ -42,118 +47,85 @@ def arg_extreme(df: DataFrame, key: str, order: Sequence[str], value: str, field
     return rolling(keyed, key, order, [Agg("max" if highest else "min", "_cand", "_by")]).drop("_cand")
 
 
-def _top_k_fold(k: int, key: str, vc_col: str, order: Sequence[str]):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order), kind="stable")
-        seed = pdf["_carry"].iloc[0]
-        heap = [int(v) for v in (seed if seed is not None else [])]
-        heapq.heapify(heap)
-        out = []
-        for v in pdf[vc_col].to_numpy():
-            v = int(v)
-            if len(heap) < k:
-                heapq.heappush(heap, v)
-            elif v > heap[0]:
-                heapq.heapreplace(heap, v)
-            out.append(sorted(heap, reverse=True))
-        return pd.DataFrame({key: pdf[key].to_numpy(), "_row": pdf["_row"].to_numpy(), "_top": out})
-
-    return fold
-
-
-def running_top_k(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    value: str,
-    k: int = 3,
-    row_id: str = "reading_id",
-    buckets: int | None = None,
-) -> DataFrame:
-    """Per row, the ``k`` largest ``value`` of the key so far, descending, duplicates kept.
+def _largest_so_far(df: DataFrame, part: Sequence[str], order: Sequence[str], value: str, names: Sequence[str]):
+    """Add the largest values of each part up to each row: the largest to the first of ``names``, and so on.
+
+    Each place holds the largest value that has entered it. A value that enters pushes the smaller
+    of itself and the one held there on to the next place.
+    """
+    along = Window.partitionBy(*part).orderBy(*order)
+    entering = df.withColumn("_enters", F.col(value))
+    for name in names:
+        entering = entering.withColumn(name, F.max("_enters").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+        held = F.lag(name).over(along)
+        pushed = F.when(held.isNotNull() & F.col("_enters").isNotNull(), F.least("_enters", held))
+        entering = entering.withColumn("_enters", pushed)
+    return entering.drop("_enters")
+
+
+def running_top_k(df: DataFrame, key: str, order: Sequence[str], value: str, k: int = 3) -> DataFrame:
+    """Add ``_top``: the ``k`` largest ``value`` of the key so far, descending, duplicates kept.
 
-    State per chunk is bounded by ``k`` values. The carry of a bucket is the top ``k`` of
-    the key's earlier buckets, merged from per-bucket top ``k`` lists.
+    ``order`` starts with a timestamp. The state of a key is ``k`` values, both within an hour of
+    arrival and from one hour to the next.
     """
-    ranged = range_buckets(df.select(key, *order, value, row_id), order, [key], buckets)
-    per = Window.partitionBy(key, BUCKET).orderBy(F.col(value).desc())
-    chunk_top = (
-        ranged.withColumn("_r", F.row_number().over(per))
-        .where(F.col("_r") <= k)
-        .groupBy(key, BUCKET)
-        .agg(F.collect_list(value).alias("_chunk_top"))
-    )
-    before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk_top.select(
-        key,
-        BUCKET,
-        F.slice(F.sort_array(F.flatten(F.collect_list("_chunk_top").over(before)), asc=False), 1, k).alias("_carry"),
-    )
-    seeded = ranged.join(carry, [key, BUCKET], "left").withColumn("_row", F.col(row_id))
-    schema = T.StructType(
-        [
-            T.StructField(key, T.StringType()),
-            T.StructField("_row", T.LongType()),
-            T.StructField("_top", T.ArrayType(T.IntegerType())),
-        ]
-    )
-    folded = seeded.select(key, BUCKET, *order, value, "_row", "_carry").groupBy(key, BUCKET).applyInPandas(
-        _top_k_fold(k, key, value, order), schema
-    )
-    return folded.withColumnRenamed("_row", row_id)
-
-
-def _histogram_fold(key: str, vc_col: str, order: Sequence[str]):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order), kind="stable")
-        seed = pdf["_carry"].iloc[0]
-        items = seed.items() if isinstance(seed, dict) else (seed if seed is not None else [])
-        counts: dict[int, int] = {int(v): int(c) for v, c in items}
-        out = []
-        for v in pdf[vc_col].to_numpy():
-            v = int(v)
-            counts[v] = counts.get(v, 0) + 1
-            out.append(dict(counts))
-        return pd.DataFrame({key: pdf[key].to_numpy(), "_row": pdf["_row"].to_numpy(), "_hist": out})
-
-    return fold
+    part = [key, BUCKET]
+    here, past = [f"_here_{i}" for i in range(k)], [f"_past_{i}" for i in range(k)]
+    rows = _largest_so_far(df.withColumn(BUCKET, time_bucket(order[0], KEYED_SPAN)), part, order, value, here)
+    hours = rows.groupBy(*part).agg(F.array(*(F.max(c) for c in here)).alias("_hour_top"))
+    hours = hours.select(*part, F.posexplode("_hour_top").alias("_place", "_value"))
+    hours = _largest_so_far(hours, [key], [BUCKET, "_place"], "_value", past).groupBy(*part).agg(*(F.max(c).alias(c) for c in past))
+    earlier = Window.partitionBy(key).orderBy(BUCKET)
+    carry = hours.select(*part, *(F.lag(c).over(earlier).alias(c) for c in past))
+    both = F.sort_array(F.array_compact(F.array(*here, *past)), asc=False)
+    return rows.join(carry, part).withColumn("_top", F.slice(both, 1, k)).drop(BUCKET, *here, *past)
+
+
+def _histograms(key: str, value: str, row_id: str):
+    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            seen, known = levels, counts
+            levels = np.union1d(seen, batch[value])
+            counts = np.zeros(len(levels), np.int64)
+            counts[np.searchsorted(levels, seen)] = known
+            before = batch.filter(pc.is_valid(batch["_before"]))
+            counts[np.searchsorted(levels, before[value])] += before["_before"].to_numpy()
+            rows = batch.filter(pc.is_null(batch["_before"]))
+            places = np.searchsorted(levels, rows[value])
+            step = max(1, HISTOGRAM_CELLS // len(levels))
+            for at in range(0, len(rows), step):
+                grid = (places[at : at + step, None] == np.arange(len(levels))).cumsum(0, dtype=np.int64) + counts
+                counts, held = grid[-1], grid > 0
+                offsets = np.concatenate([[0], held.sum(1).cumsum()]).astype(np.int32)
+                level = np.broadcast_to(levels, grid.shape)[held].astype(np.int32)
+                maps = pa.MapArray.from_arrays(offsets, pa.array(level), pa.array(grid[held]))
+                own = rows.slice(at, step)
+                yield pa.RecordBatch.from_arrays([own[key], own[row_id], maps], [key, row_id, "_hist"])
+
+    return histograms
 
 
 def running_histogram(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    value: str,
-    row_id: str = "reading_id",
-    buckets: int | None = None,
+    df: DataFrame, key: str, order: Sequence[str], value: str, row_id: str = "reading_id"
 ) -> DataFrame:
-    """Per row, the key's full ``value -> count`` map so far.
+    """Per row, its ``key``, ``row_id`` and ``_hist``, the key's full ``value -> count`` map so far.
 
-    The carry of a bucket is the key's histogram over all earlier buckets. It is built per
-    (key, value) as a running sum of per-bucket counts over a grid of the key's buckets, so
-    its cost is the buckets a key spans times its distinct values, the size of the maps
-    the first row of each bucket returns anyway.
+    ``order`` starts with a timestamp. A task takes a day of a key in order, starting from the key's
+    counts before that day; it holds one batch of rows and a slice of maps at a time. The counts
+    before each day are a running sum over a grid of the key's days by its distinct values, the
+    size of the maps that the first row of each day returns anyway.
     """
-    ranged = range_buckets(df.select(key, *order, value, row_id), order, [key], buckets)
-    counts = ranged.groupBy(key, BUCKET, value).agg(F.count(F.lit(1)).alias("_n"))
-    buckets = ranged.select(key, BUCKET).distinct()
-    grid = buckets.join(counts.select(key, value).distinct(), key).select(
-        key, value, BUCKET, F.lit(0).cast("bigint").alias("_n"), F.lit(0).alias("_at")
-    )
-    events = grid.unionByName(counts.withColumn("_at", F.lit(1)))
-    # At equal buckets the grid row sorts first, so it sums the counts of earlier buckets only.
-    w = Window.partitionBy(key, value).orderBy(BUCKET, "_at").rowsBetween(Window.unboundedPreceding, 0)
-    before = events.withColumn("_cum", F.sum("_n").over(w)).where((F.col("_at") == 0) & (F.col("_cum") > 0))
-    carry = before.groupBy(key, BUCKET).agg(F.map_from_entries(F.collect_list(F.struct(value, "_cum"))).alias("_carry"))
-    seeded = ranged.join(carry, [key, BUCKET], "left").withColumn("_row", F.col(row_id))
-    schema = T.StructType(
-        [
-            T.StructField(key, T.StringType()),
-            T.StructField("_row", T.LongType()),
-            T.StructField("_hist", T.MapType(T.IntegerType(), T.LongType())),
-        ]
-    )
-    folded = seeded.select(key, BUCKET, *order, value, "_row", "_carry").groupBy(key, BUCKET).applyInPandas(
-        _histogram_fold(key, value, order), schema
-    )
-    return folded.withColumnRenamed("_row", row_id)
+    columns = list(dict.fromkeys([key, *order, value, row_id]))
+    rows = df.select(*columns).withColumn(BUCKET, time_bucket(order[0], HISTOGRAM_SPAN))
+    counts = rows.groupBy(key, BUCKET, value).agg(F.count(F.lit(1)).alias("_n"))
+    days = counts.select(key, BUCKET).distinct()
+    grid = days.join(counts.select(key, value).distinct(), key).join(counts, [key, BUCKET, value], "left")
+    earlier = Window.partitionBy(key, value).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = grid.select(key, BUCKET, value, F.sum("_n").over(earlier).alias("_before")).where("_before > 0")
+    both = rows.unionByName(before, allowMissingColumns=True).repartition(key, BUCKET)
+    # Grouping keeps an order that begins with its keys, so each group arrives in this one.
+    both = both.sortWithinPartitions(key, BUCKET, F.col("_before").asc_nulls_last(), *order)
+    types = dict(df.dtypes)
+    schema = f"`{key}` {types[key]}, `{row_id}` {types[row_id]}, _hist map<int, bigint>"
+    return both.groupBy(key, BUCKET).applyInArrow(_histograms(key, value, row_id), schema)
