@@ -68,8 +68,9 @@ def test_word_count_restarts_to_exact_totals(spark, tmp_path):
     land(notes, {k: v for k, v in NOTES.items() if k.startswith("d2")})
     run_once(jobs.start_word_count(landed_lines(spark, str(notes), 1), str(table), str(ckpt), available_now=True))
     want = count_words(read_landed_lines(spark, str(notes)))
-    assert spark_rows(spark.read.parquet(str(table))) == spark_rows(want)
-    counts = {r.word: r.cnt for r in spark.read.parquet(str(table)).collect()}
+    totals = jobs.word_totals(spark, str(table))
+    assert spark_rows(totals) == spark_rows(want)
+    counts = {r.word: r.cnt for r in totals.collect()}
     assert counts["beta"] == 4 and counts["gamma"] == 3 and counts["Gamma"] == 1
 
 
@@ -398,3 +399,87 @@ def test_top_level_lists_stream_equals_batch(spark, tmp_path):
     folder = write_tables(spark, tmp_path / "t", readings=rows)
     want = top_levels_window_all(spark, folder).where("window_end <= timestamp_seconds(1000)")
     assert spark_rows(got) == spark_rows(want) and got.count() > 0
+
+
+def test_log_ingest_counts_replays_once_and_ignores_other_topics(spark, tmp_path):
+    # Made-up records: good, short, non-UTF-8 and null values; one partition is five hours behind.
+    values = [b"s1,10,5", b"s2,11", b"\xff\xfe,1,2", None, b"s1, 12 ,+7"]
+    rows = [(None, v, "water.levels.raw", p, o, at(o - 18_000 * p), 0) for p in (0, 1) for o, v in enumerate(values)]
+    other = [(None, b"s1,10,5", "elsewhere", 0, 99, at(1), 0)]
+    src, good, bad, ck = (tmp_path / n for n in ("src", "good", "bad", "ck"))
+    schema = spark.createDataFrame([], SCHEMAS["log_records"]).schema
+    for part in (rows[:7], [*rows[3:], *other, rows[0]]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(str(src))
+        run_once(jobs.start_log_ingest(table_stream(spark, str(src), schema), str(good), str(bad), str(ck), available_now=True))
+    found = spark.read.parquet(str(good)).collect()
+    assert sorted((r.partition, r.offset, r.sensor_id, r.ts, r.vc) for r in found) == [
+        (0, 0, "s1", 10, 5), (0, 4, "s1", 12, 7), (1, 0, "s1", 10, 5), (1, 4, "s1", 12, 7)
+    ]
+    quarantined = sorted((r.partition, r.offset) for r in spark.read.parquet(str(bad)).collect())
+    assert quarantined == [(p, o) for p in (0, 1) for o in (1, 2, 3)]
+
+
+def test_late_interval_join_stream_equals_batch_on_all_three_outputs(spark, tmp_path):
+    from tidewater.plans.joins import interval_join_late_outputs
+    from tests.tables import write_tables
+    from tidewater.streaming.marked import start_interval_join_late
+
+    # Event times that now and then fall back by up to nine seconds.
+    levels = readings_rows([("ab"[i % 2], 100 + i - 9 * (i % 7 == 3), i) for i in range(40)])
+    flows = [(500 + i, "ab"[i // 2 % 2], 100 + i - 8 * (i % 5 == 4), i * 10, at(i), "f") for i in range(40)]
+    schemas = {t: spark.createDataFrame([], SCHEMAS[t]).schema for t in ("readings", "flow_readings")}
+    paths = [str(tmp_path / n) for n in ("joined", "left", "right", "state", "ck")]
+    for part in (slice(0, 15), slice(15, 40)):
+        streams = []
+        for name, rows in (("readings", levels), ("flow_readings", flows)):
+            spark.createDataFrame(rows[part], schemas[name]).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+            streams.append(table_stream(spark, str(tmp_path / name), schemas[name]))
+        run_once(start_interval_join_late(*streams, *paths, available_now=True))
+    want = interval_join_late_outputs(spark, write_tables(spark, tmp_path / "t", readings=levels, flow_readings=flows))
+    for path, rows in zip(paths, want.values()):
+        got = spark.read.parquet(path).select(*rows.columns)
+        assert got.count() > 0 and spark_rows(got) == spark_rows(rows)
+
+
+def test_highest_levels_and_expiring_jumps_on_a_stream_equal_batch(spark, tmp_path):
+    from tidewater.plans.alerts import jump_alerts_ttl
+    from tidewater.plans.rolling import running_top3
+    from tests.tables import write_tables
+
+    # Arrivals 2.5 seconds apart: a sensor's level expires after exactly two steps.
+    rows = readings_rows([("aab"[i % 3], i, (i * 29) % 53) for i in range(40)], spacing=2.5)
+    schema = spark.createDataFrame([], SCHEMAS["readings"]).schema
+    src = tmp_path / "src"
+    for part in (rows[:17], rows[17:]):
+        _write_readings(spark, src, part, 1)
+        _run_to_parquet(state.highest_levels_stream(table_stream(spark, str(src), schema)), tmp_path / "top", tmp_path / "c1")
+        _run_to_parquet(state.jump_alerts_stream(table_stream(spark, str(src), schema), 5), tmp_path / "jump", tmp_path / "c2")
+    folder = write_tables(spark, tmp_path / "t", readings=rows)
+    assert spark_rows(spark.read.parquet(str(tmp_path / "top"))) == spark_rows(running_top3(spark, folder))
+    assert spark_rows(spark.read.parquet(str(tmp_path / "jump"))) == spark_rows(jump_alerts_ttl(spark, folder))
+
+
+def test_sessions_close_while_the_stream_is_silent(spark, tmp_path):
+    import time
+
+    from tidewater.plans.windows import session_window
+    from tests.tables import write_tables
+
+    rows = [(i, "ab"[i % 2], i, i, at(t), "f") for i, t in enumerate([0, 1, 5, 6.5, 10, 11.5, 30, 31, 35.5, 36])]
+    src, out = tmp_path / "src", tmp_path / "out"
+    _write_readings(spark, src, rows, 1)
+    stream = table_stream(spark, str(src), spark.createDataFrame([], SCHEMAS["readings"]).schema)
+    want = spark_rows(session_window(spark, write_tables(spark, tmp_path / "t", readings=rows)))
+    writer = state.quiet_sessions_stream(stream).writeStream.format("parquet").option("path", str(out))
+    query = writer.option("checkpointLocation", str(tmp_path / "ck")).trigger(processingTime="1 second").start()
+    try:
+        end = time.monotonic() + 90
+        got = None
+        while got != want and time.monotonic() < end:
+            time.sleep(2)
+            assert query.isActive, query.exception()
+            if list(out.glob("_spark_metadata/*")):
+                got = spark_rows(spark.read.parquet(str(out)))
+    finally:
+        query.stop()
+    assert got == want

@@ -22,15 +22,27 @@ def sensor_line_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return sensor_line_outputs(spark, tables)["readings"]
 
 
+#: The topic that gateways publish level lines to.
+LEVEL_TOPIC = "water.levels.raw"
+
+
+def text_records(records: DataFrame, topic: str = LEVEL_TOPIC, delay: str = "10 seconds") -> DataFrame:
+    """Records of ``topic`` with a valid UTF-8 value, as text lines with their event time.
+
+    On a stream, the watermark trails the largest event time by ``delay``.
+    """
+    lines = decoded_values(records.where(F.col("topic") == topic)).where(F.col("line").isNotNull())
+    return lines.select(*RECORD_ID, "line", F.col("timestamp").alias("event_time")).withWatermark("event_time", delay)
+
+
 def log_record_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct records with a valid UTF-8 value, as text lines with their event time."""
-    recs = decoded_values(distinct_records(log_records(spark, tables)))
-    return recs.where(F.col("line").isNotNull()).select(*RECORD_ID, "line", F.col("timestamp").alias("event_time"))
+    return text_records(distinct_records(log_records(spark, tables)))
 
 
-def log_readings_outputs(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
-    """Typed readings from the good records, and the bad records with their coordinates."""
-    parsed = parsed_records(distinct_records(log_records(spark, tables)))
+def record_outputs(records: DataFrame, topic: str = LEVEL_TOPIC) -> dict[str, DataFrame]:
+    """Typed readings from the good records of ``topic``, and the bad ones with their coordinates."""
+    parsed = parsed_records(records.where(F.col("topic") == topic))
     good = parsed.where("good").select(
         *RECORD_ID, "sensor_id", "ts", "vc", F.col("timestamp").alias("record_ts")
     )
@@ -38,6 +50,11 @@ def log_readings_outputs(spark: SparkSession, tables: str) -> dict[str, DataFram
     return {"readings": good, "quarantine": bad}
 
 
+def log_readings_outputs(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    """`record_outputs` of the stored message log, each record counted once."""
+    return record_outputs(distinct_records(log_records(spark, tables)))
+
+
 def log_readings_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The message-log topic as a typed, de-duplicated readings table."""
     return log_readings_outputs(spark, tables)["readings"]

@@ -56,59 +56,56 @@ def interval_join(spark: SparkSession, tables: str, lower: int = -4, upper: int
     return pairs.select("reading_id", "flow_id", left["sensor_id"], "ts", "flow_ts", "vc", "flow")
 
 
+def merged_log(levels: DataFrame, flows: DataFrame) -> DataFrame:
+    """Level and flow readings with a sensor and a ts as one log; ``_side`` is 0 for levels, 1 for flows."""
+    no_value = F.lit(None).cast("int")
+    left = levels.select(
+        F.lit(0).alias("_side"), F.col("reading_id").alias("_id"), "sensor_id", "ts", "ingest_ts", "vc", no_value.alias("flow")
+    )
+    right = flows.select(
+        F.lit(1).alias("_side"), F.col("flow_id").alias("_id"), "sensor_id", "ts", "ingest_ts", no_value.alias("vc"), "flow"
+    )
+    return left.unionByName(right).where("sensor_id IS NOT NULL AND ts IS NOT NULL")
+
+
+def mark_late(log: DataFrame, delay: int = 3, level_mark: int | None = None, flow_mark: int | None = None) -> DataFrame:
+    """Add ``_late`` to a merged log taken in arrival order (ingest_ts, readings first, then id).
+
+    A row is late when both sides have earlier arrivals and its ts is below the smaller of the
+    two watermarks, each ``delay`` seconds behind its side's largest earlier ts. The marks are the
+    largest ts of each side before this log, if there was any.
+    """
+    sides = {"_lts": F.when(F.col("_side") == 0, F.col("ts")), "_rts": F.when(F.col("_side") == 1, F.col("ts"))}
+    largest = [Agg("max", "_lts", "_L"), Agg("max", "_rts", "_R")]
+    marked = running(log.withColumns(sides), ["ingest_ts", "_side", "_id"], largest, inclusive=False)
+    level = F.greatest("_L", F.lit(level_mark).cast("bigint"))
+    flow = F.greatest("_R", F.lit(flow_mark).cast("bigint"))
+    late = level.isNotNull() & flow.isNotNull() & (F.col("ts") <= F.least(level, flow) - F.lit(delay + 1))
+    return marked.withColumn("_late", late).drop("_lts", "_rts", "_L", "_R")
+
+
+def log_levels(log: DataFrame) -> DataFrame:
+    """The level readings of a merged log."""
+    return log.where("_side = 0").drop("_side", "flow").withColumnRenamed("_id", "reading_id")
+
+
+def log_flows(log: DataFrame) -> DataFrame:
+    """The flow readings of a merged log."""
+    return log.where("_side = 1").drop("_side", "vc").withColumnsRenamed({"_id": "flow_id", "ts": "flow_ts"})
+
+
 def interval_join_late_outputs(
     spark: SparkSession, tables: str, bound: int = 2, delay: int = 3
 ) -> dict[str, DataFrame]:
-    """Interval join of on-time rows, plus per-side outputs of rows that arrived too late.
-
-    Both inputs are merged in arrival order (ingest_ts, readings first, then id). A row is
-    late when both sides have earlier arrivals and its ts is below the smaller of the two
-    watermarks, each ``delay`` seconds behind its side's largest earlier ts.
-    """
-    levels = _levels(spark, tables).select(
-        F.lit(0).alias("_side"),
-        F.col("reading_id").alias("_id"),
-        "sensor_id",
-        "ts",
-        "ingest_ts",
-        "vc",
-        F.lit(None).cast("int").alias("flow"),
-    )
-    flows = _flows(spark, tables).select(
-        F.lit(1).alias("_side"),
-        F.col("flow_id").alias("_id"),
-        F.col("f_sensor_id").alias("sensor_id"),
-        F.col("flow_ts").alias("ts"),
-        F.col("f_ingest_ts").alias("ingest_ts"),
-        F.lit(None).cast("int").alias("vc"),
-        "flow",
-    )
-    log = levels.unionByName(flows).withColumns(
-        {"_lts": F.when(F.col("_side") == 0, F.col("ts")), "_rts": F.when(F.col("_side") == 1, F.col("ts"))}
-    )
-    marked = running(
-        log,
-        ["ingest_ts", "_side", "_id"],
-        [Agg("max", "_lts", "_L"), Agg("max", "_rts", "_R")],
-        inclusive=False,
-    )
-    both = F.col("_L").isNotNull() & F.col("_R").isNotNull()
-    late = both & (F.col("ts") <= F.least("_L", "_R") - F.lit(delay + 1))
-    marked = marked.withColumn("_late", late)
-    left = marked.where(F.col("_side") == 0).select(
-        F.col("_id").alias("reading_id"), "sensor_id", "ts", "vc", "ingest_ts", "_late"
-    )
-    right = marked.where(F.col("_side") == 1).select(
-        F.col("_id").alias("flow_id"), "sensor_id", F.col("ts").alias("flow_ts"), "flow", "ingest_ts", "_late"
-    )
-    on_left = left.where(~F.col("_late")).select("reading_id", "sensor_id", "ts", "vc")
-    on_right = right.where(~F.col("_late")).select("flow_id", "sensor_id", "flow_ts", "flow")
-    pairs = interval_pairs(on_left, on_right, "sensor_id", "ts", "flow_ts", -bound, bound)
-    joined = pairs.select("reading_id", "flow_id", on_left["sensor_id"], "ts", "flow_ts", "vc", "flow")
+    """Interval join of on-time rows, plus per-side outputs of rows that arrived too late."""
+    marked = mark_late(merged_log(readings(spark, tables), flow_readings(spark, tables)), delay)
+    left = log_levels(marked.where("NOT _late")).select("reading_id", "sensor_id", "ts", "vc")
+    right = log_flows(marked.where("NOT _late")).select("flow_id", "sensor_id", "flow_ts", "flow")
+    pairs = interval_pairs(left, right, "sensor_id", "ts", "flow_ts", -bound, bound)
     return {
-        "joined": joined,
-        "left_late": left.where(F.col("_late")).drop("_late"),
-        "right_late": right.where(F.col("_late")).drop("_late"),
+        "joined": pairs.select("reading_id", "flow_id", left["sensor_id"], "ts", "flow_ts", "vc", "flow"),
+        "left_late": log_levels(marked.where("_late")).drop("_late"),
+        "right_late": log_flows(marked.where("_late")).drop("_late"),
     }
 
 
@@ -117,7 +114,6 @@ def interval_join_late(spark: SparkSession, tables: str) -> DataFrame:
     return interval_join_late_outputs(spark, tables)["joined"]
 
 
-
 def interval_join_left_late(spark: SparkSession, tables: str) -> DataFrame:
     """Level readings that arrived too late to join."""
     return interval_join_late_outputs(spark, tables)["left_late"].select("reading_id", "sensor_id", "ts", "vc", "ingest_ts")

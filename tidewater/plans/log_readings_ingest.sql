@@ -1,5 +1,5 @@
 -- Distinct records whose value parses as sensor_id,ts,vc.
-WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM log_records
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM log_records WHERE topic = 'water.levels.raw'
 ), t AS (SELECT *, try(decode(value)) AS line FROM d WHERE value IS NOT NULL
 ), p AS (SELECT *, string_split(line, ',') AS f FROM t WHERE line IS NOT NULL
 ), q AS (

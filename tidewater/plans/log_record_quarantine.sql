@@ -1,5 +1,5 @@
 -- Distinct records whose value is missing, not UTF-8 or not a reading.
-WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM log_records
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM log_records WHERE topic = 'water.levels.raw'
 ), t AS (SELECT *, CASE WHEN value IS NULL THEN NULL ELSE try(decode(value)) END AS line FROM d
 ), q AS (
   SELECT *, string_split(line, ',') AS f FROM t

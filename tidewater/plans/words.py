@@ -44,5 +44,5 @@ def running_word_count(spark: SparkSession, tables: str) -> DataFrame:
 
 def resumable_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Final word totals; the checkpointed streaming job in
-    :mod:`tidewater.streaming.words` must end with exactly these counts."""
+    :func:`tidewater.streaming.jobs.start_word_count` must end with exactly these counts."""
     return batch_word_count(spark, tables)

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.windows import window_rank
+from tidewater.plans.ingest import LEVEL_TOPIC, record_outputs
 from tidewater.plans.words import count_words
 from tidewater.sources.inbox import good_lines, parse_sensor_lines, quarantined_lines
+from tidewater.sources.logs import RECORD_ID
 
 
 def batch_folder(path: str, batch_id: int) -> str:
@@ -35,6 +37,21 @@ def stored_batches(spark: SparkSession, path: str, before: int) -> DataFrame | N
         return None
 
 
+def not_stored(batch: DataFrame, batch_id: int, path: str, ids: list[str], offset: str) -> DataFrame:
+    """The rows of ``batch``, once for each of ``ids``, that no earlier batch wrote under ``path``.
+
+    Only stored rows with an ``offset`` that the batch spans are read, so there is no time limit
+    and nothing is held in memory.
+    """
+    rows = batch.dropDuplicates(ids)
+    low, high = batch.agg(F.min(offset), F.max(offset)).first()
+    before = stored_batches(batch.sparkSession, path, batch_id) if low is not None else None
+    if before is None:
+        return rows
+    seen = before.where(F.col(offset).between(low, high)).select(*ids)
+    return rows.join(seen, ids, "left_anti").select(*batch.columns)
+
+
 def _start(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], trigger: dict, mode: str = "append"):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**trigger).start()
@@ -61,18 +78,44 @@ def start_inbox_ingest(
     return _start(parsed, checkpoint, write, _trigger(available_now, "10 seconds"))
 
 
+def start_log_ingest(
+    records: DataFrame, readings_path: str, quarantine_path: str, checkpoint: str, topic: str = LEVEL_TOPIC, available_now: bool = False
+) -> StreamingQuery:
+    """Turn the records of ``topic`` into typed readings and quarantined records, each record once.
+
+    Replayed records are left out however late they come, see `not_stored`.
+    """
+    paths = {"readings": readings_path, "quarantine": quarantine_path}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, rows in record_outputs(batch, topic).items():
+                fresh = not_stored(rows, batch_id, paths[name], RECORD_ID, "offset")
+                fresh.write.mode("overwrite").parquet(batch_folder(paths[name], batch_id))
+        finally:
+            batch.unpersist()
+
+    return _start(records, checkpoint, write, _trigger(available_now, "10 seconds"))
+
+
 def start_word_count(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = False):
-    """Checkpointed running word count; every batch rewrites the full count table.
+    """Checkpointed running word count; every batch adds the new counts of the words it holds.
 
     Counts live in the state store and progress in the checkpoint, so a stopped job
     resumes from its last committed batch: files taken before a stop are not read again.
+    `word_totals` reads the current counts.
     """
-    counts = count_words(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        batch.write.mode("overwrite").parquet(batch_folder(table_path, batch_id))
+
+    return _start(count_words(lines), checkpoint, write, _trigger(available_now, "10 seconds"), mode="update")
+
 
-    return _start(counts, checkpoint, write, _trigger(available_now, "10 seconds"), mode="complete")
+def word_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current count of every word; counts only grow, so the largest is the latest."""
+    return spark.read.parquet(table_path).groupBy("word").agg(F.max("cnt").alias("cnt"))
 
 
 def level_counts_stream(readings: DataFrame, delay: str = "3 seconds") -> DataFrame:
@@ -117,9 +160,7 @@ def start_relay(
 ) -> StreamingQuery:
     """Relay each distinct record of ``source_topic`` once, however late or often it is read.
 
-    A batch leaves out the records that earlier batches relayed. These are looked up in the
-    relayed table itself by partition and offset, reading only the offsets that the batch
-    spans, so there is no time limit and nothing is held in memory.
+    A batch leaves out the records that earlier batches relayed, see `not_stored`.
     """
     if source_topic == target_topic:
         raise ValueError("the relay must write to a topic other than its source")
@@ -134,12 +175,7 @@ def start_relay(
     ids = ["source_topic", "source_partition", "source_offset"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(ids)
-        low, high = batch.agg(F.min("source_offset"), F.max("source_offset")).first()
-        before = stored_batches(batch.sparkSession, out_path, batch_id) if low is not None else None
-        if before is not None:
-            seen = before.where(F.col("source_offset").between(low, high)).select(*ids)
-            rows = rows.join(seen, ids, "left_anti").select(*batch.columns)
+        rows = not_stored(batch, batch_id, out_path, ids, "source_offset")
         rows.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
 
     return _start(projected, checkpoint, write, _trigger(available_now, "10 seconds"))

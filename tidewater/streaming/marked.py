@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.operators.joins import interval_join as interval_pairs
 from tidewater.operators.lateness import DROPPED, lateness_status
 from tidewater.operators.scan import max_before
 from tidewater.operators.windows import assign_tumbling, window_sums
-from tidewater.streaming.jobs import batch_folder
+from tidewater.plans.joins import log_flows, log_levels, mark_late, merged_log
+from tidewater.streaming.jobs import batch_folder, stored_batches
 
 
 def stored_mark(spark: SparkSession, state_path: str, batch_id: int):
@@ -140,3 +142,56 @@ def start_late_data_output(
             out.unpersist()
 
     return start_marked(rows, ["ingest_ts", "reading_id"], process, state_path, checkpoint, available_now=available_now)
+
+
+def start_interval_join_late(
+    levels: DataFrame,
+    flows: DataFrame,
+    out_path: str,
+    late_levels_path: str,
+    late_flows_path: str,
+    state_path: str,
+    checkpoint: str,
+    bound: int = 2,
+    delay: int = 3,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Pair level and flow readings within ``bound`` seconds; rows too late go to their side's output.
+
+    On-time rows are stored under ``state_path``. A batch reads back those near its own rows in event
+    time, so that a pair is written by the batch that brings its second row.
+    """
+    rows_path, marks_path = f"{state_path}/rows", f"{state_path}/marks"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def write(rows: DataFrame, path: str) -> None:
+            rows.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+
+        marks = stored_batches(spark, marks_path, batch_id)
+        level_mark, flow_mark = marks.agg(F.max("level_mark"), F.max("flow_mark")).first() if marks else (None, None)
+        marked = mark_late(batch, delay, level_mark, flow_mark).persist()
+        try:
+            write(log_levels(marked.where("_late")).drop("_late"), late_levels_path)
+            write(log_flows(marked.where("_late")).drop("_late"), late_flows_path)
+            fresh = marked.where("NOT _late").drop("_late", "ingest_ts")
+            write(fresh, rows_path)
+            near = fresh.withColumn("_new", F.lit(True))
+            first, last = fresh.agg(F.min("ts"), F.max("ts")).first()
+            earlier = stored_batches(spark, rows_path, batch_id) if first is not None else None
+            if earlier is not None:
+                earlier = earlier.where(F.col("ts").between(first - bound, last + bound)).drop("batch_id")
+                near = near.unionByName(earlier.withColumn("_new", F.lit(False)))
+            left = log_levels(near).withColumnRenamed("_new", "_new_level")
+            right = log_flows(near).withColumnRenamed("_new", "_new_flow")
+            pairs = interval_pairs(left, right, "sensor_id", "ts", "flow_ts", -bound, bound).where("_new_level OR _new_flow")
+            write(pairs.select("reading_id", "flow_id", left["sensor_id"], "ts", "flow_ts", "vc", "flow"), out_path)
+            largest = [F.max(F.when(F.col("_side") == side, F.col("ts"))).alias(name) for side, name in enumerate(["level_mark", "flow_mark"])]
+            write(marked.agg(*largest), marks_path)
+        finally:
+            marked.unpersist()
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    writer = merged_log(levels, flows).writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(run).trigger(**trigger).start()

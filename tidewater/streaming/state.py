@@ -45,20 +45,28 @@ class RunningCount(StatefulProcessor):
 
 
 class JumpDetector(StatefulProcessor):
-    """Per sensor, alert when the level moves by more than ``jump`` from the last one kept."""
+    """Per sensor, alert when the level moves by more than ``jump`` from the last one kept.
 
-    order = ("ingest_ts", "reading_id")
+    With ``keep_seconds``, a level is forgotten (and counts as 0) that long after it arrived.
+    """
+
+    order = ("arrived_us", "reading_id")
     jump = 10
 
+    def __init__(self, keep_seconds: float | None = None) -> None:
+        self.keep_us = keep_seconds and int(keep_seconds * 1_000_000)
+
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "vc int")
+        self.last = handle.getValueState("last", "vc int, arrived_us long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows, self.order)
-        prev = int(self.last.get()[0]) if self.last.exists() else 0
-        vc = pdf["vc"].astype("int64").to_numpy()
-        prevs = np.concatenate([[prev], vc[:-1]])
-        self.last.update((int(vc[-1]),))
+        vc, at = (pdf[c].astype("int64").to_numpy() for c in ("vc", "arrived_us"))
+        prev, since = self.last.get() if self.last.exists() else (0, at[0])
+        prevs = np.concatenate([[int(prev)], vc[:-1]])
+        if self.keep_us:
+            prevs[np.diff(at, prepend=int(since)) >= self.keep_us] = 0
+        self.last.update((int(vc[-1]), int(at[-1])))
         hit = np.abs(vc - prevs) > self.jump
         out = pdf.loc[hit, ["reading_id", "sensor_id", "ts", "vc"]].copy()
         out["prev_vc"] = prevs[hit].astype("int32")
@@ -263,13 +271,102 @@ def running_count_stream(readings: DataFrame, key: str = "feed") -> DataFrame:
     )
 
 
-def jump_alerts_stream(readings: DataFrame) -> DataFrame:
-    """Streaming jump alerts with the previous level in value state."""
-    rows = readings.where("sensor_id IS NOT NULL AND vc IS NOT NULL").select(
-        "reading_id", "sensor_id", "ts", "vc", "ingest_ts"
+class HighestLevels(StatefulProcessor):
+    """Per sensor, its ``size`` highest levels in list state; every reading emits them, highest first."""
+
+    order = ("arrived_us", "reading_id")
+    size = 3
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.levels = handle.getListState("levels", "vc int")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows, self.order)
+        top = [int(r[0]) for r in self.levels.get()] if self.levels.exists() else []
+        tops = []
+        for vc in pdf["vc"].tolist():
+            top = sorted([*top, vc], reverse=True)[: self.size]
+            tops.append(top)
+        self.levels.put([(vc,) for vc in top])
+        yield pd.DataFrame({"reading_id": pdf["reading_id"].to_numpy(), "sensor_id": key[0], "top3": tops})
+
+
+class QuietSessions(StatefulProcessor):
+    """Per sensor, sessions of arrivals at most ``gap_seconds`` apart, closed also while nothing arrives.
+
+    Rows are cut into sessions by their arrival times. The last session of a batch stays open in
+    value state until a later row lies beyond its gap, or a timer finds that no row came for
+    ``gap_seconds`` of the clock.
+    """
+
+    order = ("arrived_us",)
+
+    def __init__(self, gap_seconds: int = 5) -> None:
+        self.gap_ms = gap_seconds * 1000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.open = handle.getValueState("open", "start_us long, last_us long, cnt long, vc_sum long, due_ms long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows, self.order)
+        own = pd.DataFrame({"start_us": pdf["arrived_us"], "last_us": pdf["arrived_us"], "cnt": 1, "vc_sum": pdf["vc"]})
+        if self.open.exists():
+            *held, due_ms = (int(x) for x in self.open.get())
+            own = pd.concat([pd.DataFrame([held], columns=own.columns), own], ignore_index=True)
+            self.handle.deleteTimer(due_ms)
+        number = (own["start_us"] - own["last_us"].cummax().shift() > self.gap_ms * 1000).cumsum()
+        sums = {"start_us": "min", "last_us": "max", "cnt": "sum", "vc_sum": "sum"}
+        sessions = own.astype("int64").groupby(number.to_numpy()).agg(sums)
+        due_ms = int(timerValues.getCurrentProcessingTimeInMs()) + self.gap_ms
+        self.open.update((*(int(x) for x in sessions.iloc[-1]), due_ms))
+        self.handle.registerTimer(due_ms)
+        yield self._closed(key, sessions.iloc[:-1])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.open.exists():
+            *held, _ = self.open.get()
+            self.open.clear()
+            yield self._closed(key, pd.DataFrame([held], columns=["start_us", "last_us", "cnt", "vc_sum"]))
+
+    def _closed(self, key, sessions: pd.DataFrame) -> pd.DataFrame:
+        return sessions.assign(sensor_id=key[0], end_us=sessions["last_us"] + self.gap_ms * 1000)[
+            ["sensor_id", "start_us", "end_us", "cnt", "vc_sum"]
+        ]
+
+
+def _arrivals(readings: DataFrame) -> DataFrame:
+    """Readings with a sensor and a level, and their arrival in microseconds."""
+    rows = readings.where("sensor_id IS NOT NULL AND vc IS NOT NULL")
+    return rows.select("reading_id", "sensor_id", "ts", "vc", F.unix_micros("ingest_ts").alias("arrived_us"))
+
+
+def highest_levels_stream(readings: DataFrame) -> DataFrame:
+    """Streaming top three levels per sensor so far; the state is those three values."""
+    return _arrivals(readings).groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=HighestLevels(),
+        outputStructType="reading_id long, sensor_id string, top3 array<int>",
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
+def quiet_sessions_stream(readings: DataFrame, gap_seconds: int = 5) -> DataFrame:
+    """Streaming sessions per sensor that close after ``gap_seconds`` of silence, also of the whole stream."""
+    closed = _arrivals(readings).groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=QuietSessions(gap_seconds),
+        outputStructType="sensor_id string, start_us long, end_us long, cnt long, vc_sum long",
+        outputMode="Append",
+        timeMode="ProcessingTime",
     )
-    return rows.groupBy("sensor_id").transformWithStateInPandas(
-        statefulProcessor=JumpDetector(),
+    bounds = [F.timestamp_micros("start_us").alias("session_start"), F.timestamp_micros("end_us").alias("session_end")]
+    return closed.select("sensor_id", *bounds, "cnt", "vc_sum")
+
+
+def jump_alerts_stream(readings: DataFrame, keep_seconds: float | None = None) -> DataFrame:
+    """Streaming jump alerts with the previous level in value state, for ``keep_seconds`` if given."""
+    return _arrivals(readings).groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=JumpDetector(keep_seconds),
         outputStructType="reading_id long, sensor_id string, ts long, vc int, prev_vc int",
         outputMode="Append",
         timeMode="None",
