@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 #: How the rank files' tokenizer cuts a text into words before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space in runs longer than the pattern can match at once.
+LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}")
+
 RULES = ("start", "end", "most")
 
 
@@ -28,6 +32,18 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={}), lengths
 
 
+def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text. Long white space is merged without the pattern, which would cut it into
+    one word, but for its last character if more text follows."""
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= 100_000 else ():
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def attribute(sections: list[str | None], ranks: bytes, rule: str = "start") -> list[int]:
     """Tokens of each section when all sections, joined by line feeds, are encoded once.
 
@@ -38,7 +54,7 @@ def attribute(sections: list[str | None], ranks: bytes, rule: str = "start") ->
     """
     encoding, lengths = _encoding(ranks)
     parts = [s or "" for s in sections]
-    ids = np.asarray(encoding.encode_ordinary("\n".join(parts)), np.int64)
+    ids = np.asarray(_encode(encoding, "\n".join(parts)), np.int64)
     if not len(ids):
         return [0] * len(parts)
     stops = np.cumsum([len(p.encode()) + 1 for p in parts])
