@@ -255,3 +255,27 @@ def test_digest_uses_the_text_read_back(spark):
     found = chat_digest(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).first()
     assert found.turns_sha256 == hashlib.sha256(b"user\nHi\nassistant\nYes\n").hexdigest()
     assert (found.loss_chars, found.loss_sha256) == (3, hashlib.sha256(b"Yes").hexdigest())
+
+
+LONG_TEXTS = [" " * 1_200_000 + "a", "b" + " \t" * 600_000 + "c\n" + "d" * 1_200_000, "!?" * 400_000, "<" * 300_000 + "[" * 300_000, "e f g " * 200_000]
+
+
+@pytest.mark.parametrize("name", ["quality", "lines", "prints", "leaks", "licences", "pieces", "sections", "pages", "chats"])
+def test_very_long_texts_pass_through(spark, vocabulary, name):
+    """Texts of a million characters without a line, a word or a space take no more than linear time."""
+    docs = spark.createDataFrame([(i, "s", t) for i, t in enumerate(LONG_TEXTS)], "doc_id long, source string, text string")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    text = F.col("text")
+    turns = docs.select(F.col("doc_id").alias("conv_id"), F.lit(1).alias("turn"), F.lit("assistant").alias("role"), "text")
+    found = {
+        "quality": lambda: line_quality.assess(docs).select("quality.n_words"),
+        "lines": lambda: line_spread.remove_boilerplate(docs).where(F.length("text") > 0),
+        "prints": lambda: simhash.near_duplicates(docs),
+        "leaks": lambda: decontamination.find_leaks(docs, docs.select(F.col("doc_id").alias("item_id"), F.lit("e f g").alias("text"))),
+        "licences": lambda: license_scan.scan_licenses(docs),
+        "pieces": lambda: docs.where(piece_codec.decode_pieces(spark, piece_codec.encode_pieces(spark, text, vocabulary), vocabulary) == text),
+        "sections": lambda: docs.select(token_counts.section_tokens(spark, F.split(text, "\n"), ranks)),
+        "pages": lambda: main_text.extract_main_text(docs.select("text", F.lit("http://a.b/").alias("url"), text.alias("html"))),
+        "chats": lambda: chat_windows.chat_windows(turns).where(chat_windows.read_turns(F.col("windows"))[0]["text"] != ""),
+    }[name]()
+    assert len(found.collect()) == len(LONG_TEXTS)
