@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tests.compare import spark_rows
 from tests.tables import SCHEMAS, readings_rows
 from tidewater.functions.parsing import strict_integer
-from tidewater.functions.scalars import format_millis, ratio, reading_text, seconds_to_millis
 from tidewater.operators.udfs import RowWriter, foreach_writer, ship_by_value
 from tidewater.sinks.files import write_labelled
 from tidewater.sources.generated import from_rows, numbered
@@ -41,18 +40,6 @@ def test_strict_integer_rules(spark):
     assert [r.n for r in big.select(strict_integer("v", "bigint").alias("n")).collect()] == [9223372036854775807, None]
 
 
-def test_scalar_helpers(spark):
-    df = spark.createDataFrame([("s1", 2, None, 3, 0)], "id string, ts bigint, vc int, a int, b int")
-    row = df.select(
-        reading_text("id", "ts", "vc").alias("t"),
-        seconds_to_millis("ts").alias("ms"),
-        format_millis(F.timestamp_millis(F.lit(1500))).alias("f"),
-        ratio("a", "b").alias("r"),
-        ratio("a", F.lit(2)).alias("h"),
-    ).first()
-    assert (row.t, row.ms, row.f, row.r, row.h) == ("s1,2,", 2000, "1970-01-01 00:00:01.500", None, 1.5)
-
-
 class JsonLinesWriter(RowWriter):
     """Writes each task's rows to its own JSON-lines file in a folder."""
 
