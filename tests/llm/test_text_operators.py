@@ -83,6 +83,19 @@ def test_shared_lines_go_but_for_their_first_place(spark):
     assert Counter(r.text for r in unchanged) == Counter(texts)
 
 
+def test_only_copies_keep_shared_lines_that_are_most_of_them(spark):
+    menu = ["Call the flood line at any hour.", "All levels are given in centimetres."]
+    story = [f"Part {i} of a story that many sites carry word for word." for i in range(4)]
+    short = [f"Gauge {i}." for i in range(12)]
+    texts = ["\n".join([prose(random.Random(1), 60), menu[0]]), "\n".join([prose(random.Random(2), 60), menu[1]])]
+    texts += ["\n".join([s, *menu]) for s in short] + ["\n".join([s, menu[0]]) for s in short] + ["\n".join(story)] * 12
+    rows = [(i, t, f"s{i % 12}") for i, t in enumerate(texts)]
+    found = line_spread.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), removed="gone")
+    assert [(r.text, r.gone) for r in found.orderBy("doc_id").collect()] == (
+        [(t, 0) for t in texts[:2]] + [(s, 2) for s in short] + [(s, 1) for s in short] + [("\n".join(story), 0)] * 12
+    )
+
+
 def test_near_copies_match_all_pairs(spark):
     rng = random.Random(3)
     base = [prose(rng, 60) for _ in range(8)]
