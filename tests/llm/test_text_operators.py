@@ -207,6 +207,24 @@ def test_licences_are_found_whole_or_slightly_changed(spark):
     assert found[len(texts) - 2] == ["MIT"] and found[len(texts) - 1] == [] and not any(found[i] for i in range(len(ODD)))
 
 
+def test_licences_that_share_words_are_told_apart(spark):
+    whole = {name: text for name, text in license_scan.NOTICES if len(text) > 500}
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or any later version."
+    cases = [
+        ("Licensed under the MIT License", ["MIT"]),
+        (gnu.format("General Public License", 2), ["GPL-2.0"]),
+        (gnu.format("General Public License", 3), ["GPL-3.0"]),
+        (gnu.format("Lesser General Public License", 3), ["LGPL-3.0"]),
+        (gnu.format("Affero General Public License", 3), ["AGPL-3.0"]),
+        (gnu.format("General Public License", 3) + gnu.format("Lesser General Public License", 3), ["GPL-3.0", "LGPL-3.0"]),
+        ("This work is licensed under the GNU General Public License.", []),
+        (whole["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor"), ["BSD-3-Clause"]),
+        *((text, [name]) for name, text in whole.items()),
+    ]
+    found = license_scan.scan_licenses(docs(spark, [f"Read me first. {text} Thank you." for text, _ in cases])).orderBy("doc_id")
+    assert [[x.license for x in r.licenses] for r in found.collect()] == [names for _, names in cases]
+
+
 def test_chats_read_back_whole_and_are_learnt_once(spark):
     rng = random.Random(8)
     # Made-up turns, some with the template's own marks in them.

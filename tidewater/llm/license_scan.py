@@ -2,49 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.columns import let, shingle_hashes
 
-#: Notices by SPDX id.
+#: Whole licence texts, standard headers and common short wordings, by SPDX id.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so",
-    ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    (
-        "Apache-2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
-    ),
-    (
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
-    ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    (
-        "CC-BY-SA-4.0",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
+    (row["license"], row["text"])
+    for row in map(json.loads, Path(__file__).with_name("license_notices.jsonl").read_text("utf-8").splitlines())
 ]
 
 SHINGLE = 5
@@ -104,7 +74,9 @@ def scan_licenses(
     """Add the column ``into``: the licences whose notices a document holds, in order of id.
 
     Each entry has ``license`` and ``share``, the part of the notice's five-word shingles that
-    the document contains (``min_share`` or more, the best of a licence's notices). Windows
+    the document contains (``min_share`` or more, the best of a licence's notices; a notice of
+    less than half a window must be there whole, as one word can make it another licence's).
+    Of notices that the same words speak for, the one that they match best is reported. Windows
     over the whole text are looked up by MinHash bands; notices shorter than half a window are
     looked up by windows of one shingle. Documents without a notice, and null texts, get an
     empty array. Notices of fewer than five words are not searched for. ``into`` is replaced
@@ -121,7 +93,7 @@ def scan_licenses(
     return docs.withColumn(into, let(shingles, lambda own: let(window_keys(own), lambda keys: matches(own, keys))))
 
 
-FOUND = "array<struct<license: string, share: double>>"
+FOUND = "array<struct<license: string, share: double, held: array<bigint>>>"
 
 
 def _matches(own: Column, keys: Column, group: list, min_share: float) -> Column:
@@ -129,24 +101,40 @@ def _matches(own: Column, keys: Column, group: list, min_share: float) -> Column
     wide = F.array_intersect(keys, _longs(sorted({k for n in group for k in n[3]})))
 
     def verify(hits: Column) -> Column:
-        shares = [
+        found = [
             F.when(
                 F.arrays_overlap(hits, _longs(one + many)),
                 F.struct(
                     F.lit(name).alias("license"),
-                    (F.size(F.array_intersect(_longs(shingles), own)) / len(shingles)).alias("share"),
+                    F.lit(len(shingles)).alias("size"),
+                    F.lit(1.0 if one else min_share).alias("least"),
+                    F.array_intersect(_longs(shingles), own).alias("held"),
                 ),
             )
             for name, shingles, one, many in group
         ]
-        held = F.filter(F.array(*shares), lambda x: F.coalesce(x["share"] >= min_share, F.lit(False)))
+        enough = F.filter(F.array(*found), lambda x: F.coalesce(F.size(x["held"]) / x["size"] >= x["least"], F.lit(False)))
+        held = F.transform(
+            enough, lambda x: F.struct(x["license"], (F.size(x["held"]) / x["size"]).alias("share"), x["held"].alias("held"))
+        )
         return F.when(F.size(hits) > 0, held).otherwise(F.array().cast(FOUND))
 
     return let(F.concat(single, wide), verify)
 
 
 def _best(found: Column) -> Column:
-    """One entry for each licence, with its highest share."""
+    """One entry for each licence, with its highest share.
+
+    A notice is left out if another licence's matches all the shingles that it does, and more
+    of them or a greater share of its own.
+    """
+
+    def better(x: Column, y: Column) -> Column:
+        more = (F.size(y["held"]) > F.size(x["held"])) | (y["share"] > x["share"])
+        return (x["license"] != y["license"]) & more & (F.size(F.array_except(x["held"], y["held"])) == 0)
+
+    def own_words(all_found: Column) -> Column:
+        return F.filter(all_found, lambda x: ~F.exists(all_found, lambda y: better(x, y)))
 
     def entry(name: Column, all_found: Column) -> Column:
         shares = F.transform(F.filter(all_found, lambda x: x["license"] == name), lambda x: x["share"])
@@ -155,4 +143,4 @@ def _best(found: Column) -> Column:
     def names(all_found: Column) -> Column:
         return F.transform(F.array_sort(F.array_distinct(all_found["license"])), lambda n: entry(n, all_found))
 
-    return let(found, names)
+    return let(let(found, own_words), names)
