@@ -265,6 +265,24 @@ def test_url_decisions_reach_aliases_unless_one_is_allowed(spark):
     assert hosts[3] == ("www.mirror.example", "/a") and hosts[8] == hosts[9] == ("", "")
 
 
+def test_relative_links_join_pages(spark):
+    from urllib.parse import urljoin
+
+    bases = ["http://a.example/x/y/z.html?q=1#f", "https://a.example", "http://a.example/x/"]
+    links = ["page.html", "../a", "../../../a/./b/", "?id=1", "./", "/r/../s?u=http://b.example/", "//c.example/d", "http://d.example/e", "a/b?c=../d"]
+    frame = spark.createDataFrame([(b, x) for b in bases for x in links], "base string, link string")
+    for row in frame.withColumn("full", url_rules.linked_url(F.col("base"), F.col("link"))).collect():
+        assert row.full == urljoin(row.base, row.link)
+    pages = [
+        (1, "http://bad.example/x/page.html", None),
+        (2, "http://bad.example/x/copy.html", '<link rel="canonical" href="page.html">'),
+        (3, "http://bad.example/y/", '<meta http-equiv="refresh" content="0; url=../x/copy.html">'),
+        (4, "http://bad.example/z", '<link rel="canonical" href="mailto:page.html">'),
+    ]
+    found = url_rules.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "bad.example", "/x/page")])
+    assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "block", 3: "block", 4: "allow"}
+
+
 def test_empty_tables_give_empty_results(spark, vocabulary):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     pages = spark.createDataFrame([], "page_id long, url string, html string")

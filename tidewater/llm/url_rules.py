@@ -54,14 +54,33 @@ def page_name(url: Column) -> Column:
     return F.when(host != "", F.concat_ws("?", F.concat(host, path), F.nullif(F.ltrim(query, F.lit("&")), F.lit(""))))
 
 
+def _folded(path: Column) -> Column:
+    """A path without ``.`` and ``..`` steps."""
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    parts = F.split(path, "/")
+    folded = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array(F.lit("")), step)
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.array_join(folded, "/")).otherwise(path)
+
+
 def linked_url(base: Column, link: Column) -> Column:
-    """A link as a full url; null if it is empty or relative to the page's folder."""
+    """A link on the page ``base`` as a full url; null if it is empty or not to a page (``mailto:``)."""
     own = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
     scheme = F.regexp_extract(base, r"(?s)^(.*?:)//", 1)
+    path, rest = F.regexp_extract(link, r"(?s)^([^?#]*)", 1), F.regexp_extract(link, r"(?s)^[^?#]*(.*)", 1)
+    folder = F.concat(F.regexp_extract(url_path(base), r"(?s)^(.*)/", 1), F.lit("/"))
+    query = F.regexp_extract(base, r"(?s)^[^?#]*(\?[^#]*)", 1)
     return (
-        F.when(link.contains("://"), link)
+        F.when(link.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), link)
+        .when(link.rlike(r"(?i)^[a-z][a-z0-9+.-]*:") | (link == ""), F.lit(None))
         .when(link.startswith("//"), F.concat(scheme, link))
-        .when(link.startswith("/"), F.concat(own, link))
+        .when(link.startswith("/"), F.concat(own, _folded(path), rest))
+        .when(link.startswith("?"), F.concat(own, url_path(base), link))
+        .when(link.startswith("#"), F.concat(own, url_path(base), query, link))
+        .otherwise(F.concat(own, _folded(F.concat(folder, path)), rest))
     )
 
 
