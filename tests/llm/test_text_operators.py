@@ -196,6 +196,15 @@ def test_main_text_follows_the_host_s_pages(spark):
     assert [texts[i] for i in (5, 6, 7)] == ["", "", "bare"]
 
 
+def test_class_words_do_not_hide_the_article():
+    story = "The water rose and fell again over the long night. " * 9
+    layouts = ['<div class="{}"><article><h1 class="page-header">Flood</h1><p>{}</article></div>', '<div class="{}"><h1 class="page-header">Flood</h1><p>{}</div>']
+    for layout in layouts:
+        for name in ("has-sidebar", "no-sidebar", "content-sidebar", "wrap"):
+            page = main_text.PageBlocks(f'<body>{layout.format(name, story)}<div class="sidebar">Other news</div></body>')
+            assert page.text(page.best_path()) == f"Flood\n\n{story.strip()}"
+
+
 def test_licences_are_found_whole_or_slightly_changed(spark):
     notices = {n: t for n, t in license_scan.NOTICES}
     filler = prose(random.Random(7), 300)

@@ -27,6 +27,11 @@ FURNITURE = re.compile(
     r"navigation)(?:$|[\s_-])",
     re.I,
 )
+#: Class words that tell how a page is laid out, such as ``has-sidebar``.
+LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without|hide|show|is)[_-]\S+", re.I)
+#: Text in elements with such words counts this much, and only for containers inside them.
+FURNITURE_WEIGHT = 0.1
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that stand on lines of their own.
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
@@ -47,17 +52,19 @@ DEPTH = 0.05
 class PageBlocks(HTMLParser):
     """Text blocks of a page, each with the containers that it stands in.
 
-    ``blocks`` lists (text, characters in links, container numbers from the root down);
+    ``blocks`` lists (text, characters in links, container numbers from the root down, whether
+    it is in page furniture). Containers around a piece of furniture do not hold its blocks.
     ``paths`` gives every container's path of tags and classes, with digits generalised.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int | None]] = []
+        self.open: list[tuple[str, bool, int | None, bool]] = []
+        self.marks: list[int] = []
         self.hidden = self.links = self.linked = 0
         self.within: list[int] = []
         self.paths: list[str] = []
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.parts: list[str] = []
         self.feed(html)
         self.close()
@@ -66,13 +73,14 @@ class PageBlocks(HTMLParser):
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.blocks.append((text, min(self.linked, len(text)), tuple(self.within)))
+            inner = self.within[self.marks[-1] :] if self.marks else self.within
+            self.blocks.append((text, min(self.linked, len(text)), tuple(inner), bool(self.marks)))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             self.end_block()
-            if any(t == "p" for t, _, _ in self.open[-3:]):
+            if any(o[0] == "p" for o in self.open[-3:]):
                 self.handle_endtag("p")
         elif tag == "br":
             self.parts.append(" ")
@@ -84,7 +92,12 @@ class PageBlocks(HTMLParser):
         marks = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
         names = " ".join(marks.get(k, "") for k in ("class", "id", "role"))
         out = tag in LEFT_OUT or "hidden" in marks
-        out |= tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(names))
+        marked = tag not in ("html", "body", "article", "main") and tag not in HEADINGS
+        marked = marked and bool(FURNITURE.search(LAYOUT.sub("", names)))
+        if marked and tag not in BLOCKS:
+            out, marked = True, False
+        if marked:
+            self.marks.append(len(self.within))
         number = None
         if tag in CONTAINERS:
             step = ".".join([tag, *sorted(re.sub(r"\d+", "0", marks.get("class", "")).split())])
@@ -93,7 +106,7 @@ class PageBlocks(HTMLParser):
             self.within.append(number)
         self.hidden += out
         self.links += tag == "a"
-        self.open.append((tag, out, number))
+        self.open.append((tag, out, number, marked))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -101,7 +114,9 @@ class PageBlocks(HTMLParser):
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is None:
             return
-        for name, out, number in reversed(self.open[at:]):
+        for name, out, number, marked in reversed(self.open[at:]):
+            if marked:
+                self.marks.pop()
             self.hidden -= out
             self.links -= name == "a"
             if number is not None:
@@ -117,12 +132,11 @@ class PageBlocks(HTMLParser):
     def scores(self) -> dict[int, float]:
         """Per container: its characters less twice those in links, weighted by kind and depth."""
         found: dict[int, float] = {}
-        for text, linked, within in self.blocks:
-            for depth, number in enumerate(within):
-                kind = self.paths[number].rpartition(">")[2].partition(".")[0]
-                weight = CONTAINERS[kind] * (1 + DEPTH * depth)
-                found[number] = found.get(number, 0.0) + weight * (len(text) - 2 * linked)
-        return found
+        for text, linked, within, furniture in self.blocks:
+            for number in within:
+                size = (len(text) - 2 * linked) * (FURNITURE_WEIGHT if furniture else 1) * (1 + DEPTH * self.paths[number].count(">"))
+                found[number] = found.get(number, 0.0) + size
+        return {n: size * CONTAINERS[self.paths[n].rpartition(">")[2].partition(".")[0]] for n, size in found.items()}
 
     def best_path(self) -> str | None:
         """The path whose containers score highest together; None for a page without text."""
@@ -135,7 +149,8 @@ class PageBlocks(HTMLParser):
         """The blocks inside containers of ``path``, or of the page's own best one if it has none."""
         if path not in self.paths:
             path = self.best_path()
-        return "\n\n".join(t for t, _, within in self.blocks if path is None or any(self.paths[n] == path for n in within))
+        inside = {n for n, own in enumerate(self.paths) if own == path}
+        return "\n\n".join(b[0] for b in self.blocks if (not b[3] if path is None else not inside.isdisjoint(b[2])))
 
 
 @F.arrow_udf(StringType())
