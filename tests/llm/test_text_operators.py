@@ -205,6 +205,12 @@ def test_class_words_do_not_hide_the_article():
             assert page.text(page.best_path()) == f"Flood\n\n{story.strip()}"
 
 
+def test_a_short_headline_beside_a_long_entry_stays():
+    story = "The water rose and fell again over the long night. " * 60
+    page = main_text.PageBlocks(f'<body><div class="post"><h1>Flood at the weir</h1><div class="entry"><p>{story}</div><div>The end.</div></div></body>')
+    assert page.text(page.best_path()) == f"Flood at the weir\n\n{story.strip()}\n\nThe end."
+
+
 def test_licences_are_found_whole_or_slightly_changed(spark):
     notices = {n: t for n, t in license_scan.NOTICES}
     filler = prose(random.Random(7), 300)

@@ -45,8 +45,6 @@ ENDS = {
     "th": ("td", "th"), "option": ("option",),
 }
 SPACE = re.compile(r"\s+")
-#: Each level below the page's root adds this much, so that the closest container wins.
-DEPTH = 0.05
 
 
 class PageBlocks(HTMLParser):
@@ -130,20 +128,20 @@ class PageBlocks(HTMLParser):
                 self.linked += len(data)
 
     def scores(self) -> dict[int, float]:
-        """Per container: its characters less twice those in links, weighted by kind and depth."""
+        """Per container: its characters less twice those in links, weighted by kind."""
         found: dict[int, float] = {}
         for text, linked, within, furniture in self.blocks:
             for number in within:
-                size = (len(text) - 2 * linked) * (FURNITURE_WEIGHT if furniture else 1) * (1 + DEPTH * self.paths[number].count(">"))
+                size = (len(text) - 2 * linked) * (FURNITURE_WEIGHT if furniture else 1)
                 found[number] = found.get(number, 0.0) + size
         return {n: size * CONTAINERS[self.paths[n].rpartition(">")[2].partition(".")[0]] for n, size in found.items()}
 
     def best_path(self) -> str | None:
-        """The path whose containers score highest together; None for a page without text."""
+        """The path whose containers score highest together, the deepest of equals; None for a page without text."""
         by_path: dict[str, float] = {}
         for number, score in self.scores().items():
             by_path[self.paths[number]] = by_path.get(self.paths[number], 0.0) + score
-        return max(sorted(by_path), key=by_path.get) if by_path else None
+        return max(sorted(by_path), key=lambda p: (round(by_path[p], 6), p.count(">"))) if by_path else None
 
     def text(self, path: str | None) -> str:
         """The blocks inside containers of ``path``, or of the page's own best one if it has none."""
