@@ -44,7 +44,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every document that is left; they decode to its text."""
-    ids = piece_codec.encode_pieces(spark, F.col("text"), tokenizer_file("piece_bpe_32k.model"), seed=1)
+    model = tokenizer_file("piece_bpe_32k.model")
+    ids = piece_codec.encode_pieces(spark, F.col("text"), model, seed=1, key=F.col("doc_id"))
     return docs.select("doc_id", "lang", "source", ids.alias("piece_ids"))
 
 

@@ -159,6 +159,20 @@ def test_pieces_decode_to_the_text_and_vary_with_the_seed(spark, vocabulary):
     assert any(r.s1 != r.s2 for r in rows)
 
 
+def test_a_word_is_cut_anew_at_every_place(vocabulary):
+    codec = piece_codec.PieceCodec.load(vocabulary)
+    text = b"international " * 2000
+    ids = codec.encode(text, 0.1, 5)
+    assert codec.decode(ids.tolist()) == text and ids.tolist() == codec.encode(text, 0.1, 5).tolist()
+    words, whole = [], tuple(codec.encode(b"international").tolist())
+    for i in ids.tolist():
+        if codec.spelled[i].startswith(b" "):
+            words.append(())
+        words[-1] += (i,)
+    alone = [codec._merge_long(" international", piece_codec.Skips(0.1, s)) for s in range(2000)]
+    assert len(set(words)) > 8 and abs(words.count(whole) - alone.count([" international"])) < 150
+
+
 def test_pieces_without_dropout_equal_the_model_s_own(vocabulary):
     import sentencepiece
 

@@ -75,7 +75,7 @@ def piece_ids(spark: SparkSession, base: str) -> DataFrame:
     """Seeded piece ids of every document, and whether they decode to its very text."""
     model = tokenizer_file("piece_bpe_32k.model")
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    found = docs.withColumn("piece_ids", piece_codec.encode_pieces(spark, F.col("text"), model, seed=1))
+    found = docs.withColumn("piece_ids", piece_codec.encode_pieces(spark, F.col("text"), model, seed=1, key=F.col("doc_id")))
     same = piece_codec.decode_pieces(spark, F.col("piece_ids"), model).eqNullSafe(F.col("text"))
     return found.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("lossless"))
 

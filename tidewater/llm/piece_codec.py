@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import heapq
+import random
 import re
 import sys
 from dataclasses import dataclass, field
 from itertools import pairwise
+from math import log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,21 @@ LONGEST_KEPT = 32
 NO_MERGE = float("inf")
 
 
+class Skips:
+    """Which merges of a text are left out: ``ahead`` merges come before the next skipped one.
+
+    Each merge is skipped with chance ``skip``, independently, so the gaps are drawn instead.
+    """
+
+    def __init__(self, skip: float, seed: int):
+        self.chance = random.Random(seed).random
+        self.scale = log1p(-skip) if skip < 1 else -NO_MERGE
+        self.ahead = self.gap() if skip else NO_MERGE
+
+    def gap(self) -> int:
+        return int(log(1 - self.chance()) / self.scale)
+
+
 def _packed(piece_id: int) -> bytes:
     return piece_id.to_bytes(4, sys.byteorder)
 
@@ -32,15 +49,15 @@ class PieceCodec:
     """Pieces of a merge-type model with byte fallback, and segmentation by its merge order.
 
     A literal lower-block character, the model's stand-in for a space, is written as bytes, so
-    every text decodes to itself. Parts of up to 32 characters are remembered, at most
-    ``remember`` of them in each worker.
+    every text decodes to itself. Parts of up to 32 characters are remembered with the merges
+    skipped in them, at most ``remember`` of them in each worker.
     """
 
     ids: dict[str, bytes]
     order: dict[str, float]
     spelled: list[bytes]
     raw: list[bytes]
-    remember: int = 800_000
+    remember: int = 500_000
     seen: dict = field(default_factory=dict)
 
     @classmethod
@@ -60,22 +77,17 @@ class PieceCodec:
                 spelled.append(piece.encode())
         return cls(ids, order, spelled, raw)
 
-    def segment(self, part: str, skip: float = 0.0, seed: int = 0) -> bytes:
-        """Packed piece ids of one part. The agenda yields the best merge first, the leftmost of equals;
-        each is skipped with chance ``skip``, drawn from a hash of the seed, the part and its place."""
-        salt = xxhash.xxh64_intdigest(part.encode("utf-8", "surrogateescape"), seed) | 1 if skip else 0
-        merge = self._merge_short if len(part) <= LONGEST_KEPT else self._merge_long
-        return b"".join([self.ids.get(p) or self._bytes(p) for p in merge(part, salt, int(skip * 2**24))])
+    def _segment(self, part: str, skipped: tuple[int, ...]) -> tuple[bytes, int]:
+        """Packed piece ids of a short part without the merges of these numbers, and how many were due.
 
-    def _merge_short(self, part: str, salt: int, limit: int) -> list[str]:
-        """A few characters: the agenda is a list with the next merge of each piece."""
+        The best merge is due first, the leftmost of equals. The agenda has the next merge of each piece."""
         order, cut = self.order.get, list(part)
         agenda = [order(a + b, NO_MERGE) for a, b in pairwise(cut)]
-        merged = len(part)
+        due = 0
         while agenda and (best := min(agenda)) < NO_MERGE:
             at = agenda.index(best)
-            merged += 1
-            if limit and (salt * (merged * 64 + at) >> 36) & 0xFFFFFF < limit:
+            due += 1
+            if due - 1 in skipped:
                 agenda[at] = NO_MERGE
                 continue
             cut[at] += cut.pop(at + 1)
@@ -84,9 +96,12 @@ class PieceCodec:
                 agenda[at] = order(cut[at] + cut[at + 1], NO_MERGE)
             if at:
                 agenda[at - 1] = order(cut[at - 1] + cut[at], NO_MERGE)
-        return cut
+        return self._joined(cut), due
+
+    def _joined(self, cut: list[str]) -> bytes:
+        return b"".join([self.ids.get(p) or self._bytes(p) for p in cut])
 
-    def _merge_long(self, part: str, salt: int, limit: int) -> list[str]:
+    def _merge_long(self, part: str, skips: Skips) -> list[str]:
         """Any length: the agenda is a heap, and merges of pieces that are gone are passed over."""
         order, size = self.order, len(part)
         ends, before = list(range(1, size + 1)), list(range(-1, size - 1))
@@ -96,8 +111,10 @@ class PieceCodec:
             _, left, middle, end = heapq.heappop(agenda)
             if ends[left] != middle or ends[middle] != end:
                 continue
-            if limit and (salt * (middle * 64 + left + end) >> 36) & 0xFFFFFF < limit:
+            if not skips.ahead:
+                skips.ahead = skips.gap()
                 continue
+            skips.ahead -= 1
             ends[left], ends[middle] = end, 0
             if end < size:
                 before[end] = left
@@ -111,50 +128,59 @@ class PieceCodec:
         return b"".join(self.raw[b] for b in text.encode("utf-8", "surrogateescape"))
 
     def encode(self, text: bytes, skip: float = 0.0, seed: int = 0) -> np.ndarray:
-        """Piece ids of a UTF-8 text; an empty text has none."""
+        """Piece ids of a UTF-8 text; an empty text has none. Each merge of each word is skipped
+        with chance ``skip``, drawn anew from ``seed`` at every place."""
         if not text:
             return np.empty(0, np.int32)
-        seen = self.seen.setdefault((skip, seed), {})
-        share = self.remember // (len(self.seen) + 1)
-        ids = []
+        seen, skips, ids = self.seen, Skips(skip, seed), []
         for part in PARTS.findall(" " + text.decode("utf-8", "surrogateescape")):
-            own = seen.get(part)
-            if own is None:
-                own = self.segment(part, skip, seed)
-                if len(part) <= LONGEST_KEPT:
-                    if len(seen) >= share:
-                        seen.clear()
-                    seen[part] = own
+            if len(part) > LONGEST_KEPT:
+                ids.append(self._joined(self._merge_long(part, skips)))
+                continue
+            own, due = seen.get(part) or self._remembered(part, part, ())
+            if skips.ahead < due:
+                skipped = ()
+                while skips.ahead < due:
+                    skipped += (skips.ahead,)
+                    skips.ahead += 1 + skips.gap()
+                    own, due = seen.get((part, skipped)) or self._remembered((part, skipped), part, skipped)
+            skips.ahead -= due
             ids.append(own)
         return np.frombuffer(b"".join(ids), np.int32)
 
+    def _remembered(self, key: str | tuple, part: str, skipped: tuple[int, ...]) -> tuple[bytes, int]:
+        if len(self.seen) >= self.remember:
+            self.seen.clear()
+        self.seen[key] = found = self._segment(part, skipped)
+        return found
+
     def decode(self, ids: list[int]) -> bytes:
         """The UTF-8 text of piece ids, without the space that encoding put before it."""
         return b"".join(map(self.spelled.__getitem__, ids))[1:]
 
 
 def encode_pieces(
-    spark: SparkSession, text: Column, model_file: str, skip: float = 0.1, seed: int = 0, variants: int = 4
+    spark: SparkSession, text: Column, model_file: str, skip: float = 0.1, seed: int = 0, key: Column | None = None
 ) -> Column:
     """Piece ids of a text column, as an array of integers; null for a null text.
 
     ``skip`` is the chance that a merge is left out; 0 gives the model's own segmentation. The
-    same seed gives the same ids at every run. Texts are dealt by their hash to ``variants``
-    seeds of their own, so that a word is cut in several ways within one pass.
+    same seed gives the same ids at every run. Skips are drawn for every place of every document,
+    so a word that comes again is cut anew. ``key`` tells documents with the same text apart.
     """
     codec = spark.sparkContext.broadcast(PieceCodec.load(model_file))
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         found, own = [], codec.value
-        for t in texts:
+        for t, k in zip(texts, keys):
             t = t.as_py()
-            salt = seed * variants + xxhash.xxh64_intdigest(t, seed) % variants if t and skip else 0
+            salt = xxhash.xxh64_intdigest(t, seed) ^ k.as_py() if t and skip else 0
             found.append(None if t is None else own.encode(t, skip, salt))
         return pa.array(found, pa.list_(pa.int32()))
 
     # Encoding is costly: Spark repeats a deterministic function for each use of its result.
-    return encode.asNondeterministic()(text.cast("binary"))
+    return encode.asNondeterministic()(text.cast("binary"), F.xxhash64(F.lit(0) if key is None else key))
 
 
 def decode_pieces(spark: SparkSession, ids: Column, model_file: str) -> Column:
