@@ -271,6 +271,18 @@ def test_chats_read_back_whole_and_are_learnt_once(spark):
             assert len(row.windows) > 3 and all(w.text.startswith("<|turn|>system") and len(w.text) <= 4 * 200 for w in row.windows)
 
 
+def test_windows_keep_the_budget_with_their_history(spark):
+    # Made-up turns; the tokens of each are given.
+    sizes = [20, 480, 1900, 500, 500, 1500, 30]
+    rows = [(1, i, "user" if i else "system", f"turn {i}", n) for i, n in enumerate(sizes)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, n int")
+    for window in chat_windows.chat_windows(frame, tokens="n").first().windows:
+        assert sum(sizes[int(i)] for i in re.findall(r"turn (\d)", window.text)) <= 2048
+    chinese = [(1, i, "user", "水位上升" * 100, None) for i in range(8)]
+    made = chat_windows.chat_windows(spark.createDataFrame(chinese, frame.schema), budget=1000).first().windows
+    assert all(w.text.count("水位上升") * 4 <= 1000 for w in made)
+
+
 def test_url_decisions_reach_aliases_unless_one_is_allowed(spark):
     rules = [("block", "bad.example", "/"), ("allow", "bad.example", "/ok"), ("allow", "good.example", "/")]
     link = '<link href="{}" rel="canonical">'

@@ -26,8 +26,9 @@ def unescape(text: Column) -> Column:
 
 
 def approximate_tokens(text: Column) -> Column:
-    """A token estimate: one for every four characters begun."""
-    return F.ceil(F.length(text) / 4).cast("int")
+    """A cautious token estimate: one for every four characters begun, and one for each byte that a
+    character needs beyond its first, as tokenizers cut most non-Latin scripts into characters or bytes."""
+    return F.ceil(F.length(text) / 4 + F.octet_length(text) - F.length(text)).cast("int")
 
 
 def _windows(turns: Column, budget: int, history_turns: int, history_tokens: int) -> Column:
@@ -40,7 +41,8 @@ def _windows(turns: Column, budget: int, history_turns: int, history_tokens: int
 
     def history(at: Column) -> Column:
         first = F.greatest(at - history_turns, system)
-        near = F.filter(F.sequence(first, at), lambda j: F.get(turns, at)["upto"] - F.get(turns, j)["upto"] <= history_tokens)
+        room = F.least(F.lit(history_tokens), budget - kept - F.get(turns, at)["tokens"])
+        near = F.filter(F.sequence(first, at), lambda j: (F.get(turns, at)["upto"] - F.get(turns, j)["upto"] <= room) | (j == at))
         return F.array_min(near)
 
     def step(done: Column, turn: Column) -> Column:
@@ -98,6 +100,7 @@ def chat_windows(
     budget: int = 2048,
     history_turns: int = 2,
     history_tokens: int = 512,
+    tokens: str | None = None,
 ) -> DataFrame:
     """Format each conversation as windows of whole turns, each within ``budget`` tokens.
 
@@ -105,8 +108,13 @@ def chat_windows(
     (start and length, in characters, of the assistant texts to learn) and ``repeated``. Prefix
     sums of the turns' tokens place the windows. Every window but the first begins with the
     conversation's system turn and up to ``history_turns`` earlier turns of ``history_tokens``
-    tokens at most; these ``repeated`` turns are never learnt twice. A turn is never cut: one
-    that is longer than the budget fills a window alone, with its history.
+    tokens at most, as far as they fit the budget together with the turn that opens the window;
+    these ``repeated`` turns are never learnt twice. A turn is never cut: one that does not fit
+    beside the system turn has a window of its own with it, the only kind that passes the budget.
+
+    ``tokens`` names a column with the tokens of each turn's text, as the trainer's tokenizer
+    counts them; the template's marks are added by estimate. Without it, or where it is null,
+    the text's tokens are estimated as well.
 
     Turns are taken by ``order``, then role and text, nulls first; repeated rows are turns of
     their own. A null text or role is empty, and null keys are one conversation. A conversation
@@ -117,8 +125,10 @@ def chat_windows(
         F.col(order).alias("turn"),
         F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"),
         escape(F.coalesce(F.col(text), F.lit(""))).alias("body"),
+        (F.col(tokens) if tokens else F.lit(None)).cast("int").alias("counted"),
     ).withColumn("head", F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT)))
-    rows = rows.withColumn("tokens", approximate_tokens(F.concat("head", "body", F.lit(END))))
+    marked = F.col("counted") + approximate_tokens(F.concat("head", F.lit(END)))
+    rows = rows.withColumn("tokens", F.coalesce(marked, approximate_tokens(F.concat("head", "body", F.lit(END)))))
     earlier = Window.partitionBy("id").orderBy("turn", "role", "body").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("upto", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
     turns = F.sort_array(F.collect_list(F.struct("turn", "role", "body", "upto", "head", "tokens")))
