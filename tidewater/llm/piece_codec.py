@@ -57,7 +57,7 @@ class PieceCodec:
     order: dict[str, float]
     spelled: list[bytes]
     raw: list[bytes]
-    remember: int = 500_000
+    remember: int = 200_000
     seen: dict = field(default_factory=dict)
 
     @classmethod
