@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +16,15 @@ from tidewater.llm import (
     line_quality,
     line_spread,
     main_text,
+    merkle,
     piece_codec,
     simhash,
     token_counts,
+    token_files,
     url_rules,
 )
 from tidewater.llm.columns import let
+from tidewater.session import ensure_checkpoint_dir
 from tidewater.sources.tables import read_table
 
 #: Rules for the page table: verdict, host and path.
@@ -134,3 +139,32 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's url."""
     pages = read_table(spark, base, "pages").select("page_id", "url", "html")
     return url_rules.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def token_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Write every document's token ids to files in order of document ids, and read back where each starts, its length and a checksum."""
+    path = f"{ensure_checkpoint_dir(spark)}/token-files-{uuid4()}"
+    token_files.write_token_files(read_table(spark, base, "documents"), path, tokenizer_file("word_bpe_49k.json"))
+    stored = token_files.read_token_files(spark, path)
+    checksum = token_files.ids_crc32(F.col("ids"))
+    return stored.select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), checksum.alias("ids_crc32"))
+
+
+def document_proofs(spark: SparkSession, base: str) -> DataFrame:
+    """A Merkle proof for every document, checked against one copy in three whose capitals are changed."""
+    docs = read_table(spark, base, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    text = F.when(changed, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    digest, shown = merkle.record_digest(*fields, "text"), merkle.record_digest(*fields, text)
+    made = merkle.manifest(docs, digest, keep={"shown": shown})
+    folded = made.withColumn("folded_root", merkle.fold(F.col("shown"), F.col("proof")))
+    return folded.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
