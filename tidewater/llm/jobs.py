@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import (
     chat_windows,
+    collocations as phrases,
     decontamination,
     license_scan,
     line_quality,
@@ -141,6 +142,11 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return url_rules.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return phrases.collocations(read_table(spark, base, "documents"))
+
+
 def token_ids(spark: SparkSession, base: str) -> DataFrame:
     """Write every document's token ids to files in order of document ids, and read back where each starts, its length and a checksum."""
     path = f"{ensure_checkpoint_dir(spark)}/token-files-{uuid4()}"
