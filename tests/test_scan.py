@@ -86,3 +86,12 @@ def test_running_histogram_and_top3_match_sequential_pass(spark, step):
         so_far = seen[k]
         assert hist[i] == {x: so_far.count(x) for x in set(so_far)}
         assert top[i] == sorted(so_far, reverse=True)[:3]
+
+
+@pytest.mark.parametrize("text,size", [("8m", 8 << 20), ("67108864", 64 << 20), ("1GB", 1 << 30), ("5b", 5)])
+def test_size_settings_may_carry_a_unit(spark, text, size):
+    from tidewater.session import conf_bytes
+
+    spark.conf.set("spark.test.size", text)
+    assert conf_bytes(spark, "spark.test.size", 1) == size
+    assert conf_bytes(spark, "spark.test.unset", 7) == 7

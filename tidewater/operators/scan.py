@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint, conf_int
+from tidewater.session import checkpoint, conf_bytes, conf_int
 
 BUCKET = "_scan_bucket"
 _ROWS = "_scan_rows"
@@ -69,7 +69,7 @@ def bucket_count(df: DataFrame, buckets: int | None = None) -> int:
         return buckets
     spark = df.sparkSession
     floor = max(2, conf_int(spark, "spark.sql.shuffle.partitions", 200))
-    target = conf_int(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 64 * 1024 * 1024)
+    target = conf_bytes(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 64 * 1024 * 1024)
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return floor if size >= UNKNOWN_SIZE else max(floor, -(-size // max(target, 1)))
 

@@ -66,6 +66,13 @@ def conf_int(spark: SparkSession, key: str, default: int) -> int:
     return int(value) if value else default
 
 
+def conf_bytes(spark: SparkSession, key: str, default: int) -> int:
+    """A size setting in bytes; it may carry a unit, like ``64m`` or ``1gb``."""
+    value = (spark.conf.get(key, None) or str(default)).lower().removesuffix("b")
+    unit = "kmgtp".find(value[-1]) + 1
+    return int(value.rstrip("kmgtp")) << 10 * unit
+
+
 def stored_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table and read it back.
 
