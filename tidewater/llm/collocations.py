@@ -30,6 +30,9 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghi
 
 SLICE_BYTES = 1 << 23
 
+#: Hashed phrases that a task gathers before it passes them on.
+KEYS_A_TASK = 1 << 22
+
 #: Hash bits within a summary's range.
 KEY_BITS = 32
 
@@ -98,6 +101,15 @@ def _phrases(batch: pa.RecordBatch, most: int) -> Iterator[tuple[str, Phrases]]:
                 at = cut
 
 
+def added_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order with the sums of their counts."""
+    keys, counts = (np.concatenate(c) for c in zip(*counted))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
 class Summary:
     """A mergeable Misra-Gries summary: counts of at most ``room`` keys, each too low by at most ``lost``."""
 
@@ -115,13 +127,8 @@ class Summary:
             self.merge()
 
     def merge(self) -> None:
-        keys = np.concatenate([self.keys, *(k for k, _ in self.waiting)])
-        counts = np.concatenate([self.counts, *(c for _, c in self.waiting)])
+        keys, counts = added_up([(self.keys, self.counts), *self.waiting])
         self.waiting, self.size = [], 0
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        first = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
-        keys, counts = keys[first], np.add.reduceat(counts, first) if len(first) else counts
         if len(keys) > self.room:
             least = int(np.partition(counts, len(counts) - self.room - 1)[len(counts) - self.room - 1])
             self.lost += least
@@ -138,21 +145,31 @@ def _survivors(docs: DataFrame, most: int, threshold: int, bits: int) -> np.ndar
     """A map of ``2**bits`` bits, each set if a phrase with these leading hash bits may be frequent."""
     ranges = min(max(bucket_count(docs) - 1, 1).bit_length(), bits - 3, 64 - KEY_BITS)
 
+    def packed(counted: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        """A row for each range with the keys and counts that fall into it."""
+        keys, counts = added_up(counted)
+        cuts = np.searchsorted(keys >> np.uint64(KEY_BITS), np.arange((1 << ranges) + 1, dtype=np.uint64))
+        own = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+        return pa.record_batch(
+            {
+                "range": pa.array(range(len(own)), pa.int32()),
+                "mass": pa.array([int(counts[s].sum()) for s in own], pa.int64()),
+                "keys": pa.array([keys[s].astype("<u4").tobytes() for s in own], pa.binary()),
+                "counts": pa.array([counts[s].astype("<u4").tobytes() for s in own], pa.binary()),
+            }
+        )
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = []
         for batch in batches:
             for _, phrases in _phrases(batch, most):
-                short = np.concatenate(phrases.hashes) >> np.uint64(64 - KEY_BITS - ranges)
-                keys, counts = np.unique(short, return_counts=True)
-                cuts = np.searchsorted(keys >> np.uint64(KEY_BITS), np.arange((1 << ranges) + 1, dtype=np.uint64))
-                own = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
-                yield pa.record_batch(
-                    {
-                        "range": pa.array(range(len(own)), pa.int32()),
-                        "mass": pa.array([int(counts[s].sum()) for s in own], pa.int64()),
-                        "keys": pa.array([keys[s].astype("<u4").tobytes() for s in own], pa.binary()),
-                        "counts": pa.array([counts[s].astype("<u4").tobytes() for s in own], pa.binary()),
-                    }
-                )
+                keys = np.concatenate(phrases.hashes) >> np.uint64(64 - KEY_BITS - ranges)
+                counted.append(np.unique(keys, return_counts=True))
+                if sum(len(k) for k, _ in counted) > KEYS_A_TASK:
+                    yield packed(counted)
+                    counted = []
+        if counted:
+            yield packed(counted)
 
     parts = stored_table(docs.mapInArrow(hashed, "range int, mass bigint, keys binary, counts binary"), "phrase-hashes")
     # One number for each range of hashes.

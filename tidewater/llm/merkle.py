@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.columns import checkpoint, join_lookup
-from tidewater.operators.scan import Agg, running
+from tidewater.operators.scan import Agg, bucket_count, running
 from tidewater.session import stored_table
 
 #: Children of a node, and levels that a block raises its leaves by.
@@ -113,10 +113,10 @@ def _blocks(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("block", F.floor(F.col("place") / BLOCK))
 
 
-def _placed(nodes: DataFrame, order: list[str]) -> DataFrame:
+def _placed(nodes: DataFrame, order: list[str], buckets: int) -> DataFrame:
     """``nodes`` with their place in their tree and the tree's size, stored."""
     sizes = checkpoint(nodes.groupBy("tree").agg(F.count("*").alias("size")))
-    counted = running(nodes.withColumn("_one", F.lit(1)), order, [Agg("count", "_one", "_n")], keys=["tree"])
+    counted = running(nodes.withColumn("_one", F.lit(1)), order, [Agg("count", "_one", "_n")], keys=["tree"], buckets=buckets)
     return checkpoint(join_lookup(counted.withColumn("place", F.col("_n") - 1).drop("_one", "_n"), sizes, ["tree"], "inner"))
 
 
@@ -174,10 +174,11 @@ def manifest(records: DataFrame, digest: Column, key: str = "doc_id", tree: str
     # Columns to keep travel in one, so that their names cannot clash.
     kept = F.struct(F.lit(0).alias("_"), *(value.alias(n) for n, value in (keep or {}).items()))
     rows = records.select(name.alias("tree"), F.col(key).alias("key"), digest.alias("digest"), kept.alias("kept"))
-    leaves = _placed(stored_table(rows, "leaves"), ["key", "digest"])
-    rounds = _rounds(leaves)
+    leaves = stored_table(rows, "leaves")
+    buckets = bucket_count(leaves)
+    rounds = _rounds(_placed(leaves, ["key", "digest"], buckets))
     roots = rounds[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
-    top = _rounds(_placed(roots, ["name"]))
+    top = _rounds(_placed(roots, ["name"], buckets))
     none = F.array().cast(PROOF)
     subroots = checkpoint(_proven(top, top[-1].withColumn("proof", none)).select(F.col("name").alias("tree"), F.lit(0).alias("place"), "proof", F.col("digest").alias("subroot")))
     found = join_lookup(_proven(rounds, subroots), subroots.select("tree", "subroot"), ["tree"], "inner")
