@@ -70,7 +70,11 @@ def bucket_count(df: DataFrame, buckets: int | None = None) -> int:
     spark = df.sparkSession
     floor = max(2, conf_int(spark, "spark.sql.shuffle.partitions", 200))
     target = conf_bytes(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 64 * 1024 * 1024)
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    # Spark takes a join to be as large as the product of its sides, so the inputs bound the estimate.
+    read = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    size = min(int(str(plan.stats().sizeInBytes())), read)
     return floor if size >= UNKNOWN_SIZE else max(floor, -(-size // max(target, 1)))
 
 

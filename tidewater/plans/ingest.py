@@ -40,9 +40,9 @@ def log_record_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return text_records(distinct_records(log_records(spark, tables)))
 
 
-def record_outputs(records: DataFrame, topic: str = LEVEL_TOPIC) -> dict[str, DataFrame]:
-    """Typed readings from the good records of ``topic``, and the bad ones with their coordinates."""
-    parsed = parsed_records(records.where(F.col("topic") == topic))
+def record_outputs(records: DataFrame, topic: str | None = None) -> dict[str, DataFrame]:
+    """Typed readings from the good records of ``topic``, or of all topics, and the bad ones with their coordinates."""
+    parsed = parsed_records(records if topic is None else records.where(F.col("topic") == topic))
     good = parsed.where("good").select(
         *RECORD_ID, "sensor_id", "ts", "vc", F.col("timestamp").alias("record_ts")
     )
@@ -56,7 +56,7 @@ def log_readings_outputs(spark: SparkSession, tables: str) -> dict[str, DataFram
 
 
 def log_readings_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """The message-log topic as a typed, de-duplicated readings table."""
+    """The message log as a typed, de-duplicated readings table."""
     return log_readings_outputs(spark, tables)["readings"]
 
 

@@ -7,8 +7,11 @@ WITH parts AS (
          CASE WHEN regexp_full_match(regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS INTEGER) END AS vc,
          len(f) AS nf
   FROM parts
+), timed AS (
+  SELECT * REPLACE (CASE WHEN ts >= 100000000000 THEN ts // 1000 ELSE ts END AS ts)
+  FROM parsed WHERE nf >= 3 AND ts IS NOT NULL AND vc IS NOT NULL
 ), good AS (
-  SELECT * FROM parsed WHERE nf >= 3 AND ts IS NOT NULL AND vc IS NOT NULL
+  SELECT * FROM timed WHERE ts >= epoch(DATE '0002-01-01') AND ts < epoch(DATE '9999-01-01')
 ), m AS (
   SELECT *, max(ts) OVER (ORDER BY arrived_at, file_name, line_no
                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM good

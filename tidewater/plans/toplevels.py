@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.times import within_years
 from tidewater.operators.lateness import counts_in_window, high_water
 from tidewater.operators.windows import assign_sliding, window_bounds, window_rank
+from tidewater.plans.history import repaired_seconds
 from tidewater.sources.inbox import good_lines, parse_sensor_lines
 from tidewater.sources.tables import readings, sensor_lines
 
@@ -53,8 +55,12 @@ def top_levels_window_all(spark: SparkSession, tables: str, n: int = 2) -> DataF
     )
 
 
+def timed_lines(lines: DataFrame) -> DataFrame:
+    """Levels of the good lines with their event time in seconds, but for times no calendar holds."""
+    rows = good_lines(parse_sensor_lines(lines)).select(*LINE_ARRIVAL, repaired_seconds(F.col("ts")).alias("ts"), "vc")
+    return rows.where(within_years(F.col("ts"), 2, 9998))
+
+
 def line_stream_top_levels(spark: SparkSession, tables: str, n: int = 2) -> DataFrame:
     """Top levels from raw inbox lines: parse, drop bad lines, then rank as above."""
-    parsed = good_lines(parse_sensor_lines(sensor_lines(spark, tables)))
-    rows = parsed.select(*LINE_ARRIVAL, "ts", "vc")
-    return ranked_levels(level_counts(rows, LINE_ARRIVAL), n=n)
+    return ranked_levels(level_counts(timed_lines(sensor_lines(spark, tables)), LINE_ARRIVAL), n=n)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.windows import window_rank
-from tidewater.plans.ingest import LEVEL_TOPIC, record_outputs
+from tidewater.plans.ingest import record_outputs
 from tidewater.plans.words import count_words
 from tidewater.sources.inbox import good_lines, parse_sensor_lines, quarantined_lines
 from tidewater.sources.logs import RECORD_ID
@@ -79,9 +79,9 @@ def start_inbox_ingest(
 
 
 def start_log_ingest(
-    records: DataFrame, readings_path: str, quarantine_path: str, checkpoint: str, topic: str = LEVEL_TOPIC, available_now: bool = False
+    records: DataFrame, readings_path: str, quarantine_path: str, checkpoint: str, topic: str | None = None, available_now: bool = False
 ) -> StreamingQuery:
-    """Turn the records of ``topic`` into typed readings and quarantined records, each record once.
+    """Turn the records of ``topic``, or of all topics, into typed readings and quarantined records, each record once.
 
     Replayed records are left out however late they come, see `not_stored`.
     """
