@@ -8,11 +8,11 @@ from tidewater.registry import QUERIES
 
 # Jobs whose own work is a Python function over Arrow batches, by design.
 PYTHON_JOBS = {
-    "running_top3",
     "running_histogram",
     "rich_map_increment",
     "custom_sink_export",
     "note_search_index",
+    "gauge_alarms",
 }
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonMapInArrow")
 

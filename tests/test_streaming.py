@@ -410,7 +410,7 @@ def test_log_ingest_counts_replays_once_and_ignores_other_topics(spark, tmp_path
     schema = spark.createDataFrame([], SCHEMAS["log_records"]).schema
     for part in (rows[:7], [*rows[3:], *other, rows[0]]):
         spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(str(src))
-        run_once(jobs.start_log_ingest(table_stream(spark, str(src), schema), str(good), str(bad), str(ck), available_now=True))
+        run_once(jobs.start_log_ingest(table_stream(spark, str(src), schema), str(good), str(bad), str(ck), "water.levels.raw", available_now=True))
     found = spark.read.parquet(str(good)).collect()
     assert sorted((r.partition, r.offset, r.sensor_id, r.ts, r.vc) for r in found) == [
         (0, 0, "s1", 10, 5), (0, 4, "s1", 12, 7), (1, 0, "s1", 10, 5), (1, 4, "s1", 12, 7)

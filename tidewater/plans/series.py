@@ -12,12 +12,16 @@ from tidewater.sources.tables import readings
 HOUR = 3600
 
 
-def sound_readings(spark: SparkSession, tables: str) -> DataFrame:
+def sound(rows: DataFrame) -> DataFrame:
     """Readings with a sensor, a level that is no fault code, and a time in the years 1971 to 9998."""
-    own = readings(spark, tables).where("sensor_id is not null and ts is not null and vc is not null and vc != -1")
+    own = rows.where("sensor_id is not null and ts is not null and vc is not null and vc != -1")
     return own.where(within_years(F.col("ts"), 1971, 9998))
 
 
+def sound_readings(spark: SparkSession, tables: str) -> DataFrame:
+    return sound(readings(spark, tables))
+
+
 def with_previous(rows: DataFrame, value: str) -> DataFrame:
     """Each row of a sensor with the time and ``value`` of the one before it, as ``prev_ts`` and ``prev``.
 

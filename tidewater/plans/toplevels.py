@@ -25,7 +25,11 @@ LINE_ARRIVAL = ["arrived_at", "file_name", "line_no"]
 
 def level_counts(df: DataFrame, order: list[str], size: int = 10, slide: int = 5, delay: int = 3) -> DataFrame:
     """Count counted rows per (sliding window, vc) under a ``delay``-second watermark."""
-    marked = high_water(df, "ts", order, "prev_max_ts")
+    return windowed_level_counts(high_water(df, "ts", order, "prev_max_ts"), size, slide, delay)
+
+
+def windowed_level_counts(marked: DataFrame, size: int = 10, slide: int = 5, delay: int = 3) -> DataFrame:
+    """`level_counts` of rows that already carry the mark of the rows before them, ``prev_max_ts``."""
     windowed = assign_sliding(marked, "ts", size, slide)
     counted = windowed.where(counts_in_window("prev_max_ts", F.col("window_start_s") + F.lit(size), delay))
     return counted.groupBy("window_start_s", "vc").agg(F.count(F.lit(1)).alias("cnt"))

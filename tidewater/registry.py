@@ -10,14 +10,19 @@ from tidewater.plans import (
     alerts,
     basics,
     exports,
+    flows,
     forecast,
+    gauges,
     health,
     history,
     ingest,
     joins,
     lateness,
     notes,
+    quantiles,
     rolling,
+    series,
+    sites,
     timers,
     toplevels,
     windows,
@@ -119,4 +124,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "reading_history": history.reading_history,
     "note_search_index": notes.note_search_index,
     "level_forecast": forecast.level_forecast,
+    "flow_volume_daily": flows.flow_volume_daily,
+    "gauge_alarms": gauges.gauge_alarms,
+    "level_quantiles": quantiles.level_quantiles,
+    "level_series": series.level_series,
+    "unusual_levels": series.unusual_levels,
+    "site_daily_report": sites.site_daily_report,
 }

@@ -19,6 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.operators.windows import window_rank
 from tidewater.plans.ingest import record_outputs
 from tidewater.plans.words import count_words
+from tidewater.sinks.published import publish
+from tidewater.sinks.records import value_records
 from tidewater.sources.inbox import good_lines, parse_sensor_lines, quarantined_lines
 from tidewater.sources.logs import RECORD_ID
 
@@ -293,3 +295,26 @@ def start_top_level_lists(
         ).write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
 
     return _start(level_counts_stream(readings), checkpoint, write, _trigger(available_now, "5 seconds"))
+
+
+def start_value_export(lines: DataFrame, topic: str, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Publish arriving lines as value-only records of ``topic`` under ``path``, each line once.
+
+    A micro-batch becomes visible in one step, also when it is run again after a failure.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish({"records": value_records(batch, topic)}, path, batch_id)
+
+    return _start(lines, checkpoint, write, _trigger(available_now, "10 seconds"))
+
+
+def start_site_report(readings: DataFrame, tags_path: str, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep the daily site report at ``path`` up to date with arriving readings, revising earlier days."""
+    from tidewater.plans.series import sound
+    from tidewater.plans.sites import update_site_report
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        update_site_report(batch, batch.sparkSession.read.parquet(tags_path), path, batch_id)
+
+    return _start(sound(readings), checkpoint, write, _trigger(available_now, "1 minute"))

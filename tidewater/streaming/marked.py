@@ -27,6 +27,8 @@ from tidewater.operators.lateness import DROPPED, lateness_status
 from tidewater.operators.scan import max_before
 from tidewater.operators.windows import assign_tumbling, window_sums
 from tidewater.plans.joins import log_flows, log_levels, mark_late, merged_log
+from tidewater.plans.toplevels import ranked_levels, timed_lines, windowed_level_counts
+from tidewater.sources.inbox import parse_sensor_lines, quarantined_lines
 from tidewater.streaming.jobs import batch_folder, stored_batches
 
 
@@ -50,11 +52,13 @@ def start_marked(
     ts: str = "ts",
     available_now: bool = False,
     every: str = "10 seconds",
+    prepare: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Run ``process(batch_with_prev_max_ts, batch_id)`` on every micro-batch."""
+    """Run ``process(batch_with_prev_max_ts, batch_id)`` on every micro-batch, or on what ``prepare`` makes of it."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = prepare(batch, batch_id) if prepare else batch
         seed = stored_mark(spark, state_path, batch_id)
         rows = batch.where(F.col(ts).isNotNull())
         marked = max_before(rows, ts, list(order), "_in_batch")
@@ -114,6 +118,48 @@ def final_sums(spark: SparkSession, sums_path: str) -> DataFrame:
     )
 
 
+def start_line_top_levels(
+    lines: DataFrame, out_path: str, quarantine_path: str, state_path: str, checkpoint: str, n: int = 2, available_now: bool = False
+) -> StreamingQuery:
+    """The ``n`` most frequent levels of each sliding window, from inbox lines to ranked rows.
+
+    A window is written once, by the batch that carries the mark past its end and the delay. Until
+    then its counts lie under ``state_path``, added up from all batches; `open_top_levels` ranks the
+    windows that are still open. Lines that do not parse go to quarantine.
+    """
+    counts_path, size, delay = f"{state_path}/counts", 10, 3
+
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        quarantined_lines(parse_sensor_lines(batch)).write.mode("overwrite").parquet(batch_folder(quarantine_path, batch_id))
+        return timed_lines(batch)
+
+    def process(marked: DataFrame, batch_id: int) -> None:
+        spark = marked.sparkSession
+        own = windowed_level_counts(marked, size=size, delay=delay)
+        own.write.mode("overwrite").parquet(batch_folder(counts_path, batch_id))
+        before = stored_mark(spark, f"{state_path}/marks", batch_id)
+        now = marked.agg(F.max(F.greatest("ts", "prev_max_ts"))).first()[0]
+        closed = _open_counts(spark, counts_path, batch_id, before, size + delay).where(F.col("window_start_s") + size + delay <= F.lit(now))
+        ranked_levels(closed, size, n).write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
+
+    order = ["arrived_at", "file_name", "line_no"]
+    return start_marked(lines, order, process, f"{state_path}/marks", checkpoint, available_now=available_now, prepare=prepare)
+
+
+def _open_counts(spark: SparkSession, counts_path: str, batch_id: int, mark: int | None, closes_after: int) -> DataFrame:
+    """Counts of all batches up to ``batch_id`` for the windows that ``mark`` has not closed."""
+    counts = stored_batches(spark, counts_path, batch_id + 1)
+    if mark is not None:
+        counts = counts.where(F.col("window_start_s") > mark - closes_after)
+    return counts.groupBy("window_start_s", "vc").agg(F.sum("cnt").alias("cnt"))
+
+
+def open_top_levels(spark: SparkSession, state_path: str, n: int = 2) -> DataFrame:
+    """The ranks so far of the windows that `start_line_top_levels` has not written yet."""
+    last = 2**62
+    return ranked_levels(_open_counts(spark, f"{state_path}/counts", last, stored_mark(spark, f"{state_path}/marks", last), 13), n=n)
+
+
 def start_late_data_output(
     readings: DataFrame,
     out_path: str,

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -371,3 +371,56 @@ def jump_alerts_stream(readings: DataFrame, keep_seconds: float | None = None) -
         outputMode="Append",
         timeMode="None",
     )
+
+
+class ShardCounter(StatefulProcessor):
+    """Per shard, the running number of rows, and the place in arrival order of the last one counted.
+
+    Rows up to that place are passed over, so a source that is read again adds nothing.
+    """
+
+    order = ("arrived_us", "reading_id")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", COUNTED)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        self.count.update(tuple(int(x) for x in initialState[["n", "last_us", "last_id"]].iloc[0]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        n, last = 0, None
+        if self.count.exists():
+            n, *last = (int(x) for x in self.count.get())
+        pdf = _sorted(rows, self.order)
+        at, ids = (pdf[c].astype("int64").to_numpy() for c in self.order)
+        if last:
+            new = (at > last[0]) | ((at == last[0]) & (ids > last[1]))
+            at, ids = at[new], ids[new]
+        if len(ids):
+            self.count.update((n + len(ids), int(at[-1]), int(ids[-1])))
+            yield pd.DataFrame({"reading_id": ids, "feed": key[0], "n": n + np.arange(1, len(ids) + 1, dtype="int64")})
+
+
+COUNTED = "n long, last_us long, last_id long"
+
+
+def shard_counts_stream(readings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Streaming running row count per gateway feed.
+
+    Spark fixes the number of state partitions with the checkpoint. To go on with another number,
+    start with a new checkpoint and give `stored_shard_counts` of the old one as ``earlier``.
+    """
+    rows = readings.select("reading_id", "feed", F.unix_micros("ingest_ts").alias("arrived_us"))
+    return rows.groupBy("feed").transformWithStateInPandas(
+        statefulProcessor=ShardCounter(),
+        outputStructType="reading_id long, feed string, n long",
+        outputMode="Append",
+        timeMode="None",
+        initialState=None if earlier is None else earlier.groupBy("feed"),
+    )
+
+
+def stored_shard_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts in the state of a stopped `shard_counts_stream`: feed, n, last_us, last_id."""
+    state = spark.read.format("statestore").option("stateVarName", "count").load(checkpoint)
+    return state.select("key.feed", "value.*")
