@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,22 +79,39 @@ def test_shared_lines_go_but_for_their_first_place(spark):
     found = {r.doc_id: r for r in line_spread.remove_boilerplate(frame, min_sites=12, removed="gone").collect()}
     assert found[0].text == texts[0] and found[0].gone == 0
     assert all(found[i].text == texts[i].replace("\nCall the flood line.", "") for i in range(1, 12))
-    assert found[12].text is None and found[13].text == texts[13] and found[13]._row == 1
+    assert found[12].text is None and found[13].text == "" and found[13]._row == 1
     unchanged = line_spread.remove_boilerplate(frame, min_sites=13).select("text").collect()
     assert Counter(r.text for r in unchanged) == Counter(texts)
 
 
-def test_only_copies_keep_shared_lines_that_are_most_of_them(spark):
-    menu = ["Call the flood line at any hour.", "All levels are given in centimetres."]
-    story = [f"Part {i} of a story that many sites carry word for word." for i in range(4)]
-    short = [f"Gauge {i}." for i in range(12)]
-    texts = ["\n".join([prose(random.Random(1), 60), menu[0]]), "\n".join([prose(random.Random(2), 60), menu[1]])]
-    texts += ["\n".join([s, *menu]) for s in short] + ["\n".join([s, menu[0]]) for s in short] + ["\n".join(story)] * 12
-    rows = [(i, t, f"s{i % 12}") for i, t in enumerate(texts)]
-    found = line_spread.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), removed="gone")
-    assert [(r.text, r.gone) for r in found.orderBy("doc_id").collect()] == (
-        [(t, 0) for t in texts[:2]] + [(s, 2) for s in short] + [(s, 1) for s in short] + [("\n".join(story), 0)] * 12
-    )
+def plain_line_dedup(rows, min_sites):
+    """Texts without shared lines but at their first place, and but for copies of an earlier document."""
+
+    def lines(text):
+        return [(i, line.strip(" \t\r\x0b\x0c")) for i, line in enumerate((text or "").split("\n")) if line.strip(" \t\r\x0b\x0c")]
+
+    sites, first, whole = {}, {}, {}
+    for doc, text, site in sorted(rows):
+        whole.setdefault(text, doc)
+        for at, line in lines(text):
+            sites.setdefault(line, set()).add(site)
+            first.setdefault(line, (doc, at))
+    found = {}
+    for doc, text, _ in rows:
+        again = {at for at, line in lines(text) if len(sites[line]) >= min_sites and first[line] != (doc, at)}
+        keep = whole[text] != doc or not again
+        found[doc] = text if keep else "\n".join(line for i, line in enumerate(text.split("\n")) if i not in again)
+    return found
+
+
+def test_shared_lines_go_everywhere_but_in_copies(spark):
+    rng = random.Random(6)
+    shared = [f"Shared notice {i} of the river board." for i in range(8)]
+    texts = ["\n".join(rng.sample(shared, rng.randrange(6)) + [f"Gauge {i}."] * rng.randrange(2)) for i in range(150)]
+    texts += [texts[3]] * 12 + [" \t" + shared[0], "", "\n".join(shared), "\n".join(shared)]
+    rows = [(i, t, f"s{rng.randrange(14)}") for i, t in enumerate(texts)]
+    found = line_spread.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in found} == plain_line_dedup(rows, 10) != dict(enumerate(texts))
 
 
 def test_near_copies_match_all_pairs(spark):
@@ -159,18 +177,48 @@ def test_pieces_decode_to_the_text_and_vary_with_the_seed(spark, vocabulary):
     assert any(r.s1 != r.s2 for r in rows)
 
 
-def test_a_word_is_cut_anew_at_every_place(vocabulary):
-    codec = piece_codec.PieceCodec.load(vocabulary)
-    text = b"international " * 2000
-    ids = codec.encode(text, 0.1, 5)
-    assert codec.decode(ids.tolist()) == text and ids.tolist() == codec.encode(text, 0.1, 5).tolist()
-    words, whole = [], tuple(codec.encode(b"international").tolist())
-    for i in ids.tolist():
-        if codec.spelled[i].startswith(b" "):
-            words.append(())
-        words[-1] += (i,)
-    alone = [codec._merge_long(" international", piece_codec.Skips(0.1, s)) for s in range(2000)]
-    assert len(set(words)) > 8 and abs(words.count(whole) - alone.count([" international"])) < 150
+def merged_one_by_one(codec, text, key, skip):
+    """Piece ids by a plain merge loop: the best pair first, the leftmost of equals."""
+
+    def due(a, b):
+        piece = codec.merged.get(a + b)
+        return None if piece is None else int(codec.due[piece])
+
+    ids = []
+    for place, part in enumerate(re.findall(r"\n| *[^ \n]+| +", " " + text)):
+        keys = [(key + place * piece_codec.PLACE + block * piece_codec.PLACE * piece_codec.DRAW) % 2**64 for block in range(len(part) * 3 // 64 + 1)]
+        skipped = [int(bits) >> n & 1 for bits in piece_codec.skip_bits(np.array(keys, np.uint64), skip) for n in range(64)]
+        cut, number = list(part), 0
+        agenda = [due(a, b) for a, b in zip(cut, cut[1:])]
+        while any(a is not None for a in agenda):
+            at = agenda.index(min(a for a in agenda if a is not None))
+            if skipped[number]:
+                agenda[at] = None
+            else:
+                cut[at : at + 2] = [cut[at] + cut[at + 1]]
+                del agenda[at]
+                for i in {at - 1, at} & set(range(len(agenda))):
+                    agenda[i] = due(cut[i], cut[i + 1])
+            number += 1
+        ids += [i for p in cut for i in ([codec.ids[p]] if p in codec.ids else [int(codec.raw[b]) for b in p.encode()])]
+    return ids
+
+
+@pytest.mark.parametrize("skip", [0.1, 0.5, 1.0])
+def test_merge_dropout_equals_a_plain_merge_loop(vocabulary, skip):
+    codec, rng = piece_codec.PieceCodec.load(vocabulary), random.Random(8)
+    texts = [t for t in ODD if t] + [prose(rng, 50), "international " * 200, "a" * 300, "    indented   text \n\n  end  ", "Überschwemmung" * 4]
+    keys = np.array([rng.getrandbits(64) for _ in texts], np.uint64)
+    found = codec.encode([t.encode() for t in texts], skip, keys).to_pylist()
+    assert found == [merged_one_by_one(codec, t, int(k), skip) for t, k in zip(texts, keys)]
+    assert [codec.decode(ids).decode() for ids in found] == texts
+    assert codec.encode([None, b"", b"a"], skip).to_pylist()[:2] == [None, []]
+
+
+def test_skips_are_drawn_anew_at_every_place_with_the_chance_given():
+    bits = np.unpackbits(piece_codec.skip_bits(np.arange(50_000, dtype=np.uint64), 0.1).view(np.uint8)).reshape(-1, 64)
+    assert abs(bits.mean() - 0.1) < 0.002 and abs(bits.mean(0) - 0.1).max() < 0.01
+    assert len(np.unique(bits, axis=0)) > 48_000
 
 
 def test_pieces_without_dropout_equal_the_model_s_own(vocabulary):
@@ -178,7 +226,7 @@ def test_pieces_without_dropout_equal_the_model_s_own(vocabulary):
 
     codec, model = piece_codec.PieceCodec.load(vocabulary), sentencepiece.SentencePieceProcessor(model_file=vocabulary)
     for text in ["", "The river  rises.\n\n Slowly", "a" * 900, "Überschwemmung 日本 😀\t!"]:
-        assert codec.encode(text.encode()).tolist() == model.encode(text)
+        assert codec.encode([text.encode()]).to_pylist() == [model.encode(text)]
 
 
 @pytest.mark.parametrize("rule", token_counts.RULES)
