@@ -109,7 +109,19 @@ def test_sweeps_match_a_tree_built_level_by_level(leaves):
     assert (root, merkle.hand_down(children, leaves, levels, [])) == plain_tree(digests)
 
 
-def test_manifest_matches_a_plain_tree_and_finds_changed_rows(spark):
+@pytest.fixture
+def many_partitions(spark):
+    """Keys meet only where they are dealt to the same of many partitions."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_manifest_matches_a_plain_tree_and_finds_changed_rows(spark, many_partitions):
     docs = corpus(spark, rows=2000)
     fields = ["doc_id", "lang", "text"]
     changed = F.when(F.col("doc_id") % 5 == 0, F.concat("text", F.lit("!"))).otherwise(F.col("text"))

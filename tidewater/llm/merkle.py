@@ -180,7 +180,7 @@ def manifest(records: DataFrame, digest: Column, key: str = "doc_id", tree: str
     roots = rounds[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
     top = _rounds(_placed(roots, ["name"], buckets))
     none = F.array().cast(PROOF)
-    subroots = checkpoint(_proven(top, top[-1].withColumn("proof", none)).select(F.col("name").alias("tree"), F.lit(0).alias("place"), "proof", F.col("digest").alias("subroot")))
+    subroots = checkpoint(_proven(top, top[-1].withColumn("proof", none)).select(F.col("name").alias("tree"), F.lit(0).cast("bigint").alias("place"), "proof", F.col("digest").alias("subroot")))
     found = join_lookup(_proven(rounds, subroots), subroots.select("tree", "subroot"), ["tree"], "inner")
     root = top[-1].select("digest").scalar()
     return found.select(F.col("key").alias(key), F.col("digest").alias("leaf"), "subroot", root.alias("root"), "proof", *(f"kept.{n}" for n in keep or {}))
