@@ -28,10 +28,10 @@ GAPS = gap_table(bytes([SPACE, LINE_FEED]))
 #: Lower-cases A-Z, turns tabs into spaces and whatever ends a piece of text into line feeds.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 
 #: Hashed phrases that a task gathers before it passes them on.
-KEYS_A_TASK = 1 << 22
+KEYS_A_TASK = 1 << 21
 
 #: Hash bits within a summary's range.
 KEY_BITS = 32
