@@ -31,7 +31,7 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghi
 SLICE_BYTES = 1 << 22
 
 #: Hashed phrases that a task gathers before it passes them on.
-KEYS_A_TASK = 1 << 21
+KEYS_A_TASK = 1 << 20
 
 #: Hash bits within a summary's range.
 KEY_BITS = 32
@@ -165,6 +165,7 @@ def _survivors(docs: DataFrame, most: int, threshold: int, bits: int) -> np.ndar
             for _, phrases in _phrases(batch, most):
                 keys = np.concatenate(phrases.hashes) >> np.uint64(64 - KEY_BITS - ranges)
                 counted.append(np.unique(keys, return_counts=True))
+                del phrases, keys
                 if sum(len(k) for k, _ in counted) > KEYS_A_TASK:
                     yield packed(counted)
                     counted = []
