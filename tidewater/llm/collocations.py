@@ -28,7 +28,7 @@ GAPS = gap_table(bytes([SPACE, LINE_FEED]))
 #: Lower-cases A-Z, turns tabs into spaces and whatever ends a piece of text into line feeds.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 #: Hashed phrases that a task gathers before it passes them on.
 KEYS_A_TASK = 1 << 20
@@ -98,6 +98,7 @@ def _phrases(batch: pa.RecordBatch, most: int) -> Iterator[tuple[str, Phrases]]:
                 cut = cut if cut > at else text.find(b"\n", at + 1)
                 cut = cut if cut > at else len(text)
                 yield lang, Phrases(text[at:cut], lang, most)
+                pa.default_memory_pool().release_unused()
                 at = cut
 
 
