@@ -273,6 +273,35 @@ def test_a_short_headline_beside_a_long_entry_stays():
     assert page.text(page.best_path()) == f"Flood at the weir\n\n{story.strip()}\n\nThe end."
 
 
+def test_furniture_words_inside_a_sentence_do_not_cut_it():
+    page = main_text.PageBlocks(
+        '<body><article><p>Prices rose <span class="share">12 percent</span> of the market.</p>'
+        '<p><a class="share">Share</a> | <a class="share">Mail</a></p><p>***</p></article></body>'
+    )
+    assert page.text(page.best_path()) == "Prices rose 12 percent of the market.\n\n***"
+
+
+def test_an_article_full_of_links_wins_over_a_teaser_and_keeps_its_headline():
+    story = 'The <a href="/r">river rose over its bank</a> at dawn. ' * 9
+    for kind in ("article", "main"):
+        page = main_text.PageBlocks(f"<body><{kind}><p>{story}</p></{kind}><div><p>Read our other story too.</p></div></body>")
+        assert page.text(page.best_path()) == "The river rose over its bank at dawn. " * 8 + "The river rose over its bank at dawn."
+    page = main_text.PageBlocks(
+        f"<body><header><h1>The Daily Gauge</h1></header><article><header><h1>Flood <i>now</i></h1><p>By A. B.</p></header><p>{story}</p></article></body>"
+    )
+    assert page.text(page.best_path()).startswith("Flood now\n\nThe river") and "By A. B." not in page.text(page.best_path())
+    only_links = main_text.PageBlocks('<body><div><a href="/a">Menu</a></div><article><a href="/b">Flood</a></article></body>')
+    assert only_links.text(only_links.best_path()) == "Flood"
+
+
+def test_repeated_pages_and_equal_votes_have_one_result(spark):
+    rows = [(i, "http://a.example/", f"<body><div class='{c}'><p>Text {c}</p></div></body>") for i, c in enumerate("baab")]
+    rows += [rows[0], (None, None, None), (5, "http://empty.example/", "<body></body>")]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    texts = sorted((-1 if r.page_id is None else r.page_id, r.text) for r in found.collect())
+    assert texts == [(-1, ""), (0, "Text b"), (0, "Text b"), (1, "Text a"), (2, "Text a"), (3, "Text b"), (5, "")]
+
+
 def test_licences_are_found_whole_or_slightly_changed(spark):
     notices = {n: t for n, t in license_scan.NOTICES}
     filler = prose(random.Random(7), 300)

@@ -39,6 +39,8 @@ BLOCKS = frozenset(
 )
 #: Elements that can hold an article, and how much their kind speaks for them.
 CONTAINERS = {"article": 1.6, "main": 1.4, "section": 1.0, "div": 1.0, "td": 0.9, "body": 0.7}
+#: Characters that a linked one takes from a container's score, its own included. Links elsewhere hint at a menu.
+LINK_COST = {"article": 1, "main": 1}
 #: A start tag ends an open element of these kinds first.
 ENDS = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
@@ -52,14 +54,17 @@ class PageBlocks(HTMLParser):
 
     ``blocks`` lists (text, characters in links, container numbers from the root down, whether
     it is in page furniture). Containers around a piece of furniture do not hold its blocks.
+    Furniture words on an inline element leave out a block that has no other words; inside a
+    sentence the element's text stays. Of an article's own header only the headings stay.
     ``paths`` gives every container's path of tags and classes, with digits generalised.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int | None, bool]] = []
+        self.open: list[tuple[str, int, int | None, bool, bool]] = []
         self.marks: list[int] = []
-        self.hidden = self.links = self.linked = 0
+        self.hidden = self.links = self.linked = self.asides = 0
+        self.beside = self.spoken = False
         self.within: list[int] = []
         self.paths: list[str] = []
         self.blocks: list[tuple[str, int, tuple[int, ...], bool]] = []
@@ -70,10 +75,17 @@ class PageBlocks(HTMLParser):
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
-        if text:
+        if text and (self.spoken or not self.beside):
             inner = self.within[self.marks[-1] :] if self.marks else self.within
             self.blocks.append((text, min(self.linked, len(text)), tuple(inner), bool(self.marks)))
-        self.parts, self.linked = [], 0
+        self.parts, self.linked, self.beside, self.spoken = [], 0, False, False
+
+    def headline(self, tag: str) -> bool:
+        """Whether ``tag`` opens a heading that only the header of an article would hide."""
+        if tag not in HEADINGS or self.hidden != 1:
+            return False
+        at = next(i for i, o in enumerate(self.open) if o[1])
+        return self.open[at][0] == "header" and any(o[0] == "article" for o in self.open[:at])
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
@@ -89,11 +101,11 @@ class PageBlocks(HTMLParser):
                 self.handle_endtag(old)
         marks = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
         names = " ".join(marks.get(k, "") for k in ("class", "id", "role"))
-        out = tag in LEFT_OUT or "hidden" in marks
+        out = int(tag in LEFT_OUT or "hidden" in marks) or -self.headline(tag)
         marked = tag not in ("html", "body", "article", "main") and tag not in HEADINGS
         marked = marked and bool(FURNITURE.search(LAYOUT.sub("", names)))
-        if marked and tag not in BLOCKS:
-            out, marked = True, False
+        aside = marked and tag not in BLOCKS
+        marked = marked and not aside
         if marked:
             self.marks.append(len(self.within))
         number = None
@@ -104,7 +116,8 @@ class PageBlocks(HTMLParser):
             self.within.append(number)
         self.hidden += out
         self.links += tag == "a"
-        self.open.append((tag, out, number, marked))
+        self.asides += aside
+        self.open.append((tag, out, number, marked, aside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -112,11 +125,12 @@ class PageBlocks(HTMLParser):
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is None:
             return
-        for name, out, number, marked in reversed(self.open[at:]):
+        for name, out, number, marked, aside in reversed(self.open[at:]):
             if marked:
                 self.marks.pop()
             self.hidden -= out
             self.links -= name == "a"
+            self.asides -= aside
             if number is not None:
                 self.within.pop()
         del self.open[at:]
@@ -124,24 +138,36 @@ class PageBlocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.parts.append(data)
+            if self.asides:
+                self.beside = True
+            elif not self.spoken:
+                self.spoken = any(map(str.isalnum, data))
             if self.links:
                 self.linked += len(data)
 
     def scores(self) -> dict[int, float]:
-        """Per container: its characters less twice those in links, weighted by kind."""
+        """Per container: its characters less those that links cost, zero at least, weighted by kind."""
+        kinds = [path.rpartition(">")[2].partition(".")[0] for path in self.paths]
         found: dict[int, float] = {}
         for text, linked, within, furniture in self.blocks:
             for number in within:
-                size = (len(text) - 2 * linked) * (FURNITURE_WEIGHT if furniture else 1)
+                size = (len(text) - LINK_COST.get(kinds[number], 2) * linked) * (FURNITURE_WEIGHT if furniture else 1)
                 found[number] = found.get(number, 0.0) + size
-        return {n: size * CONTAINERS[self.paths[n].rpartition(">")[2].partition(".")[0]] for n, size in found.items()}
+        return {n: max(size, 0.0) * CONTAINERS[kinds[n]] for n, size in found.items()}
 
     def best_path(self) -> str | None:
-        """The path whose containers score highest together, the deepest of equals; None for a page without text."""
+        """The path whose containers score highest together; None for a page without text.
+
+        Of equals, the kind that speaks most for an article wins, then the deepest.
+        """
         by_path: dict[str, float] = {}
         for number, score in self.scores().items():
             by_path[self.paths[number]] = by_path.get(self.paths[number], 0.0) + score
-        return max(sorted(by_path), key=lambda p: (round(by_path[p], 6), p.count(">"))) if by_path else None
+
+        def rank(path: str) -> tuple[float, float, int]:
+            return round(by_path[path], 6), CONTAINERS[path.rpartition(">")[2].partition(".")[0]], path.count(">")
+
+        return max(sorted(by_path), key=rank) if by_path else None
 
     def text(self, path: str | None) -> str:
         """The blocks inside containers of ``path``, or of the page's own best one if it has none."""
@@ -171,9 +197,10 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", in
     one host. Null or empty html gives an empty text; ``into`` is replaced if it exists.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), "://([^/?#]*)", 1)), F.lit(""))
-    votes = pages.select(host.alias("_host"), page_vote(F.col(html)).alias("_path")).where("_path is not null")
+    votes = pages.select(host.alias("_host"), page_vote(F.col(html)).alias("_path"))
     votes = votes.groupBy("_host", "_path").count()
-    ranked = F.min_by("_path", F.struct(-F.col("count"), F.col("_path"))).alias("_path")
+    # Pages without text come last instead of being filtered out, which would parse every page twice.
+    ranked = F.min_by("_path", F.struct(F.isnull("_path"), -F.col("count"), F.col("_path"))).alias("_path")
     winners = checkpoint(votes.groupBy("_host").agg(ranked))
     rows = pages.select(F.struct("*").alias("_row"), host.alias("_host"), F.col(html).alias("_html"))
     found = join_lookup(rows, winners, ["_host"], "left").select("_row", page_text("_html", "_path").alias("_text"))
