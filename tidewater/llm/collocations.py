@@ -36,6 +36,10 @@ KEYS_A_TASK = 1 << 20
 #: Hash bits within a summary's range.
 KEY_BITS = 32
 
+#: Ranges are 2 to the power of the first number as many as parts of the table, so that one is small in memory,
+#: but 2 to the power of the second number at most: the driver knows the size of each.
+FINER, MOST_RANGES = 3, 20
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -144,16 +148,17 @@ class Summary:
 
 def _survivors(docs: DataFrame, most: int, threshold: int, bits: int) -> np.ndarray:
     """A map of ``2**bits`` bits, each set if a phrase with these leading hash bits may be frequent."""
-    ranges = min(max(bucket_count(docs) - 1, 1).bit_length(), bits - 3, 64 - KEY_BITS)
+    ranges = min(max(bucket_count(docs) - 1, 1).bit_length() + FINER, bits - 3, MOST_RANGES)
 
     def packed(counted: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        """A row for each range with the keys and counts that fall into it."""
+        """A row for each range that keys fall into, with these and their counts."""
         keys, counts = added_up(counted)
         cuts = np.searchsorted(keys >> np.uint64(KEY_BITS), np.arange((1 << ranges) + 1, dtype=np.uint64))
-        own = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+        filled = np.flatnonzero(cuts[1:] > cuts[:-1])
+        own = [slice(cuts[i], cuts[i + 1]) for i in filled]
         return pa.record_batch(
             {
-                "range": pa.array(range(len(own)), pa.int32()),
+                "range": pa.array(filled, pa.int32()),
                 "mass": pa.array([int(counts[s].sum()) for s in own], pa.int64()),
                 "keys": pa.array([keys[s].astype("<u4").tobytes() for s in own], pa.binary()),
                 "counts": pa.array([counts[s].astype("<u4").tobytes() for s in own], pa.binary()),
@@ -175,11 +180,13 @@ def _survivors(docs: DataFrame, most: int, threshold: int, bits: int) -> np.ndar
 
     parts = stored_table(docs.mapInArrow(hashed, "range int, mass bigint, keys binary, counts binary"), "phrase-hashes")
     # One number for each range of hashes.
-    mass = dict(parts.groupBy("range").agg(F.sum("mass")).collect())
+    mass = np.zeros(1 << ranges, np.int64)
+    for number, occurrences in parts.groupBy("range").agg(F.sum("mass")).toLocalIterator():
+        mass[number] = occurrences
 
     def surviving(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = key[0].as_py()
-        summary = Summary(mass[number] // threshold + 1)
+        summary = Summary(int(mass[number]) // threshold + 1)
         for batch in batches:
             for keys, counts in zip(batch["keys"], batch["counts"]):
                 summary.add(np.frombuffer(keys.as_buffer(), "<u4"), np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64))
