@@ -1,7 +1,9 @@
 """Queries whose exact output is open: layout laws, task life-cycle hooks and sink round trips."""
 
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
@@ -175,6 +177,37 @@ def test_jdbc_batches_go_in_once_and_jobs_share_a_table(spark, tmp_path):
     assert got.count() == len(rows) + 5 + 2
 
 
+@pytest.mark.parametrize("failures", [3, 4])
+def test_a_failed_jdbc_batch_is_tried_again_three_times(spark, tmp_path, failures):
+    import uuid
+
+    from tidewater.sinks.jdbc import insert_once, read_jdbc
+
+    url = f"jdbc:derby:memory:retry_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    folder = str(tmp_path)
+
+    def fails_at_first(batches):
+        for batch in batches:
+            tries = len(os.listdir(folder))
+            if tries < failures:
+                open(f"{folder}/{tries}", "w").close()
+                raise OSError("the line to the gauge is down")
+            yield batch
+
+    # Times in milliseconds lie far from those in seconds, and some are missing.
+    rows = [("a", n if n % 3 else None, n) for n in range(-20, 20)] + [("b", 1_700_000_000_000, 1)]
+    made = spark.createDataFrame(rows, "id string, ts long, vc int").coalesce(1).mapInPandas(fails_at_first, "id string, ts long, vc int")
+    if failures > 3:
+        with pytest.raises(Exception, match="the line to the gauge is down"):
+            insert_once(made, url, "READINGS", "north", 0, props)
+        return
+    insert_once(made, url, "READINGS", "north", 0, props)
+    got = read_jdbc(spark, url, "READINGS", props, split_by="ts", connections=4)
+    assert got.rdd.getNumPartitions() == 5
+    assert Counter(tuple(r) for r in got.collect()) == Counter(rows)
+
+
 def test_command_line_lists_and_runs(spark, tmp_path, capsys):
     from tidewater.__main__ import main
 

@@ -62,6 +62,16 @@ class Agg:
 UNKNOWN_SIZE = 1 << 53
 
 
+def scanned_bytes(df: DataFrame) -> int | None:
+    """Catalyst's estimate of the size of ``df``, at most that of its inputs; None if unknown."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    # Spark takes a join to be as large as the product of its sides, so the inputs bound the estimate.
+    read = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    size = min(int(str(plan.stats().sizeInBytes())), read)
+    return None if size >= UNKNOWN_SIZE else size
+
+
 def bucket_count(df: DataFrame, buckets: int | None = None) -> int:
     """Buckets for a scan: at least the shuffle partition count, and enough that each holds
     about one advisory partition size of the scanned columns (Catalyst's size estimate)."""
@@ -70,12 +80,8 @@ def bucket_count(df: DataFrame, buckets: int | None = None) -> int:
     spark = df.sparkSession
     floor = max(2, conf_int(spark, "spark.sql.shuffle.partitions", 200))
     target = conf_bytes(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 64 * 1024 * 1024)
-    plan = df._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    # Spark takes a join to be as large as the product of its sides, so the inputs bound the estimate.
-    read = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    size = min(int(str(plan.stats().sizeInBytes())), read)
-    return floor if size >= UNKNOWN_SIZE else max(floor, -(-size // max(target, 1)))
+    size = scanned_bytes(df)
+    return floor if size is None else max(floor, -(-size // max(target, 1)))
 
 
 def range_buckets(
