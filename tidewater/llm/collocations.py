@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.columns import checkpoint, join_lookup
 from tidewater.llm.word_cuts import SPACE, WordCuts, cut_words, gap_table, text_slices
-from tidewater.operators.scan import bucket_count
+from tidewater.operators.scan import scanned_bytes
 from tidewater.session import stored_table
 
 LINE_FEED = 10
@@ -36,9 +36,12 @@ KEYS_A_TASK = 1 << 20
 #: Hash bits within a summary's range.
 KEY_BITS = 32
 
-#: Ranges are 2 to the power of the first number as many as parts of the table, so that one is small in memory,
-#: but 2 to the power of the second number at most: the driver knows the size of each.
-FINER, MOST_RANGES = 3, 20
+#: Text for each range of hashes, so that a merged one is small in memory.
+RANGE_BYTES = 4 << 20
+
+#: There are at most 2 to this power of ranges, as the driver knows the size of each, and as many
+#: as the second number says if the size of the text is unknown.
+MOST_RANGES, USUAL_RANGES = 20, 10
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -148,7 +151,8 @@ class Summary:
 
 def _survivors(docs: DataFrame, most: int, threshold: int, bits: int) -> np.ndarray:
     """A map of ``2**bits`` bits, each set if a phrase with these leading hash bits may be frequent."""
-    ranges = min(max(bucket_count(docs) - 1, 1).bit_length() + FINER, bits - 3, MOST_RANGES)
+    size = scanned_bytes(docs)
+    ranges = min(USUAL_RANGES if size is None else (size // RANGE_BYTES).bit_length(), bits - 3, MOST_RANGES)
 
     def packed(counted: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         """A row for each range that keys fall into, with these and their counts."""
