@@ -302,6 +302,17 @@ def test_repeated_pages_and_equal_votes_have_one_result(spark):
     assert texts == [(-1, ""), (0, "Text b"), (0, "Text b"), (1, "Text a"), (2, "Text a"), (3, "Text b"), (5, "")]
 
 
+def test_limits_of_short_notices_and_lines_are_settings(spark):
+    notice = ("Mine", "You may use this gauge data for any purpose at all")
+    changed = spark.createDataFrame([("Note: you may use this gauge data for any purpose whatsoever",)], "text string")
+    shares = [license_scan.scan_licenses(changed, notices=[notice], min_short_share=s).first().licenses for s in (1.0, 0.6)]
+    assert [[x.license for x in found] for found in shares] == [[], ["Mine"]]
+    story = "the river rose over its bank and fell again before dawn came to the old town "
+    lines = spark.createDataFrame([(story * 3 + "\n" + story + "click here",)], "text string")
+    kept = [line_quality.assess(lines, max_loss=1.0, **r).first().quality.clean_text.count("dawn") for r in ({}, {"unmarked": 200}, {"notice_line": 50})]
+    assert kept == [3, 0, 4]
+
+
 def test_licences_are_found_whole_or_slightly_changed(spark):
     notices = {n: t for n, t in license_scan.NOTICES}
     filler = prose(random.Random(7), 300)

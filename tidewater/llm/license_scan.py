@@ -69,13 +69,15 @@ def scan_licenses(
     text: str = "text",
     notices: list[tuple[str, str]] | None = None,
     min_share: float = 0.8,
+    min_short_share: float = 1.0,
     into: str = "licenses",
 ) -> DataFrame:
     """Add the column ``into``: the licences whose notices a document holds, in order of id.
 
     Each entry has ``license`` and ``share``, the part of the notice's five-word shingles that
     the document contains (``min_share`` or more, the best of a licence's notices; a notice of
-    less than half a window must be there whole, as one word can make it another licence's).
+    less than half a window needs ``min_short_share``, all of it unless told otherwise, as one
+    word can make it another licence's).
     Of notices that the same words speak for, the one that they match best is reported. Windows
     over the whole text are looked up by MinHash bands; notices shorter than half a window are
     looked up by windows of one shingle. Documents without a notice, and null texts, get an
@@ -86,7 +88,7 @@ def scan_licenses(
     groups = [table[i : i + AT_ONCE] for i in range(0, len(table), AT_ONCE)]
 
     def matches(own: Column, keys: Column) -> Column:
-        found = [_matches(own, keys, group, min_share) for group in groups]
+        found = [_matches(own, keys, group, min_share, min_short_share) for group in groups]
         return _best(reduce(F.concat, found)) if found else F.array().cast(FOUND)
 
     shingles = shingle_hashes(notice_words(F.col(text)), SHINGLE)
@@ -96,7 +98,7 @@ def scan_licenses(
 FOUND = "array<struct<license: string, share: double, held: array<bigint>>>"
 
 
-def _matches(own: Column, keys: Column, group: list, min_share: float) -> Column:
+def _matches(own: Column, keys: Column, group: list, min_share: float, min_short_share: float) -> Column:
     single = F.array_intersect(own, _longs(sorted({k for n in group for k in n[2]})))
     wide = F.array_intersect(keys, _longs(sorted({k for n in group for k in n[3]})))
 
@@ -107,7 +109,7 @@ def _matches(own: Column, keys: Column, group: list, min_share: float) -> Column
                 F.struct(
                     F.lit(name).alias("license"),
                     F.lit(len(shingles)).alias("size"),
-                    F.lit(1.0 if one else min_share).alias("least"),
+                    F.lit(float(min_short_share if one else min_share)).alias("least"),
                     F.array_intersect(_longs(shingles), own).alias("held"),
                 ),
             )

@@ -22,7 +22,12 @@ SENTENCE_MARKS = r"[.,;:!?…。、，؟।]"
 #: Bits for a word's place in its text, next to the upper bits of a hash: any text fits.
 PLACE_BITS = 29
 
-#: Phrases of notices around a text, looked for in lines of up to 200 characters.
+#: Characters of a line that may hold no sentence mark.
+UNMARKED = 300
+#: Longest line that a notice's phrase makes a notice; in a longer one it is part of a text.
+NOTICE_LINE = 200
+
+#: Phrases of notices around a text.
 NOTICES = (
     "all rights reserved",
     "accept cookies",
@@ -47,20 +52,20 @@ def _marks(line: Column, pattern: str) -> Column:
     return F.length(line) - F.length(F.regexp_replace(line, pattern, ""))
 
 
-def line_fails(line: Column) -> Column:
+def line_fails(line: Column, unmarked: int = UNMARKED, notice_line: int = NOTICE_LINE) -> Column:
     """Whether a line breaks the punctuation, menu or notice rule. Blank lines pass.
 
-    Punctuation: noise marks are a twentieth of the line or more, or 300 characters hold no
-    sentence mark. Menu: three menu marks or more, and a twentieth of the line. Notice: a known
-    phrase in a short line.
+    Punctuation: noise marks are a twentieth of the line or more, or ``unmarked`` characters
+    or more hold no sentence mark. Menu: three menu marks or more, and a twentieth of the line.
+    Notice: a known phrase in a line of up to ``notice_line`` characters.
     """
     size = F.length(line)
     noise = let(_marks(line, NOISE_MARKS), lambda n: n * 20 >= size)
     menu = let(_marks(line, MENU_MARKS), lambda n: (n >= 3) & (n * 20 >= size))
     marked = let(_marks(line, f"{NOISE_MARKS}|{MENU_MARKS}"), lambda n: (n * 20 >= size) & (n > 0) & (noise | menu))
-    unmarked = (size >= 300) & ~line.rlike(SENTENCE_MARKS)
+    endless = (size >= unmarked) & ~line.rlike(SENTENCE_MARKS)
     notice = let(F.lower(line), lambda low: reduce(or_, (low.contains(phrase) for phrase in NOTICES)))
-    return marked | unmarked | ((size <= 200) & notice)
+    return marked | endless | ((size <= notice_line) & notice)
 
 
 def repeated_words(tokens: Column, window: int = 5) -> Column:
@@ -88,14 +93,15 @@ def repeated_words(tokens: Column, window: int = 5) -> Column:
     return let(let(shingle_hashes(tokens, window), places), covered)
 
 
-def quality(text: Column, max_loss: float = 0.5) -> Column:
+def quality(text: Column, max_loss: float = 0.5, unmarked: int = UNMARKED, notice_line: int = NOTICE_LINE) -> Column:
     """Quality measures of a text and the verdict, as one struct.
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines`` (lines with
     a word that equal an earlier line), ``n_repeat_words`` (see `repeated_words`),
     ``base_failed`` (under 10 words, or over 20 % of them repeated), ``clean_text`` (the text
     without failing lines), ``kept``: not ``base_failed``, and failing lines held at most
-    ``max_loss`` of the text's characters. A null text has no words and stays null.
+    ``max_loss`` of the text's characters. A null text has no words and stays null. See
+    `line_fails` for ``unmarked`` and ``notice_line``.
     """
     whole = F.coalesce(text, F.lit(""))
     lines = F.split(whole, "\n")
@@ -114,7 +120,7 @@ def quality(text: Column, max_loss: float = 0.5) -> Column:
         let(words(text), lambda w: F.struct(*measures(w))).alias("w"),
         F.length(F.regexp_replace(whole, SYMBOLS, "")).cast("bigint").alias("n_symbols"),
         let(F.filter(lines, lambda x: x.rlike(WORD)), doubles).alias("n_dup_lines"),
-        F.array_join(F.filter(lines, lambda x: ~line_fails(x)), "\n").alias("clean"),
+        F.array_join(F.filter(lines, lambda x: ~line_fails(x, unmarked, notice_line)), "\n").alias("clean"),
     )
 
     def verdict(m: Column) -> Column:
@@ -134,15 +140,15 @@ def quality(text: Column, max_loss: float = 0.5) -> Column:
     return let(found, verdict)
 
 
-def assess(docs: DataFrame, text: str = "text", into: str = "quality", max_loss: float = 0.5) -> DataFrame:
-    """Add `quality` of the column ``text`` as the struct column ``into``, replacing one of that name."""
-    return docs.withColumn(into, quality(F.col(text), max_loss))
+def assess(docs: DataFrame, text: str = "text", into: str = "quality", **rules: float) -> DataFrame:
+    """Add `quality` of the column ``text`` by ``rules`` as the struct column ``into``, replacing one of that name."""
+    return docs.withColumn(into, quality(F.col(text), **rules))
 
 
-def clean(docs: DataFrame, text: str = "text", max_loss: float = 0.5) -> DataFrame:
-    """The documents that are kept, without their failing lines; other columns stay as they are."""
+def clean(docs: DataFrame, text: str = "text", **rules: float) -> DataFrame:
+    """The documents that are kept by ``rules`` (see `quality`), without their failing lines; other columns stay as they are."""
     # Exploding a list of one or no verdict filters without judging the text twice.
-    passed = F.filter(F.array(quality(F.col(text), max_loss)), lambda q: q["kept"])
+    passed = F.filter(F.array(quality(F.col(text), **rules)), lambda q: q["kept"])
     judged = docs.select(F.struct("*").alias("_row"), F.explode(passed).alias("_quality"))
     column = {c: F.col("_row").getField(c) for c in docs.columns} | {text: F.col("_quality.clean_text")}
     return judged.select(*(column[c].alias(c) for c in docs.columns))
