@@ -37,7 +37,10 @@ KEYS_A_TASK = 1 << 20
 KEY_BITS = 32
 
 #: Text for each range of hashes, so that a merged one is small in memory.
-RANGE_BYTES = 4 << 20
+RANGE_BYTES = 1 << 19
+
+#: Least text for a task, so that many small files do not each give a row for every range.
+TASK_BYTES = 4 << 20
 
 #: There are at most 2 to this power of ranges, as the driver knows the size of each, and as many
 #: as the second number says if the size of the text is unknown.
@@ -152,6 +155,8 @@ class Summary:
 def _survivors(docs: DataFrame, most: int, threshold: int, bits: int) -> np.ndarray:
     """A map of ``2**bits`` bits, each set if a phrase with these leading hash bits may be frequent."""
     size = scanned_bytes(docs)
+    if size is not None:
+        docs = docs.coalesce(size // TASK_BYTES + docs.sparkSession.sparkContext.defaultParallelism)
     ranges = min(USUAL_RANGES if size is None else (size // RANGE_BYTES).bit_length(), bits - 3, MOST_RANGES)
 
     def packed(counted: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
