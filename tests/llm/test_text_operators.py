@@ -85,22 +85,20 @@ def test_shared_lines_go_but_for_their_first_place(spark):
 
 
 def plain_line_dedup(rows, min_sites):
-    """Texts without shared lines but at their first place, and but for copies of an earlier document."""
+    """Texts without shared lines but at their first place."""
 
     def lines(text):
         return [(i, line.strip(" \t\r\x0b\x0c")) for i, line in enumerate((text or "").split("\n")) if line.strip(" \t\r\x0b\x0c")]
 
-    sites, first, whole = {}, {}, {}
+    sites, first = {}, {}
     for doc, text, site in sorted(rows):
-        whole.setdefault(text, doc)
         for at, line in lines(text):
             sites.setdefault(line, set()).add(site)
             first.setdefault(line, (doc, at))
     found = {}
     for doc, text, _ in rows:
         again = {at for at, line in lines(text) if len(sites[line]) >= min_sites and first[line] != (doc, at)}
-        keep = whole[text] != doc or not again
-        found[doc] = text if keep else "\n".join(line for i, line in enumerate(text.split("\n")) if i not in again)
+        found[doc] = text if not again else "\n".join(line for i, line in enumerate(text.split("\n")) if i not in again)
     return found
 
 
@@ -114,6 +112,14 @@ def test_shared_lines_go_everywhere_but_in_copies(spark):
     assert {r.doc_id: r.text for r in found} == plain_line_dedup(rows, 10) != dict(enumerate(texts))
 
 
+def test_copies_of_a_document_lose_its_shared_lines_too(spark):
+    notice = "Call the flood line."
+    texts = [notice] + [f"Weir {i} is open.\n{notice}" for i in range(4)] + [f"Weir 3 is open.\n{notice}"] * 2
+    rows = [(i, t, f"s{i}") for i, t in enumerate(texts)]
+    found = line_spread.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=5)
+    assert [r.text for r in found.orderBy("doc_id").collect()] == [notice] + [f"Weir {i} is open." for i in (0, 1, 2, 3, 3, 3)]
+
+
 def test_near_copies_match_all_pairs(spark):
     rng = random.Random(3)
     base = [prose(rng, 60) for _ in range(8)]
