@@ -3,6 +3,8 @@
 Event-time windows over whole seconds are computed arithmetically on the ``bigint``
 seconds column, which is exact, epoch-aligned and half-open ``[start, start + size)``.
 Arrival-time windows use Spark's ``window`` and ``session_window`` on a timestamp column.
+Groups by key and time are nearly as many as the rows, so the rows are dealt by key and hour, before
+they are copied to their windows, and a task groups a bounded share of them.
 Count windows number a key's rows in arrival order with the ordered scan, so a hot key
 never sits in one task.
 """
@@ -14,7 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import KEYED_SPAN, Agg, running, time_bucket
+from tidewater.operators.scan import KEYED_SPAN, Agg, running, scanned_bytes, time_bucket
+from tidewater.session import conf_int
+
+#: Stored bytes of rows that one task groups by key and time, if each row is in one group.
+GROUPED_BYTES = 4 << 20
+
+HOUR = "_hour_s"
 
 
 def tumbling_start(ts: Column | str, size: int) -> Column:
@@ -44,6 +52,42 @@ def window_bounds(start_s: str, size: int) -> list[Column]:
     ]
 
 
+def deal_hours(df: DataFrame, keys: Sequence[str], first: Column, last: Column | None = None, groups: int = 1) -> DataFrame:
+    """``df`` with the rows of a key and hour in one task, and more tasks the larger it is.
+
+    ``first`` is a row's time in seconds. With ``last``, a row is copied to each hour from the one to the
+    other. ``HOUR`` holds the hour's first second: grouping by ``keys``, ``HOUR`` and anything
+    finer moves no rows again. ``groups`` says how many groups a row falls in.
+    """
+    spark, size = df.sparkSession, scanned_bytes(df)
+    if size is None:
+        tasks = conf_int(spark, "spark.sql.shuffle.partitions", 200)
+    else:
+        tasks = max(spark.sparkContext.defaultParallelism, -(-size * groups // GROUPED_BYTES))
+    hour = tumbling_start(first, KEYED_SPAN)
+    if last is not None:
+        hour = F.explode(F.sequence(hour, tumbling_start(last, KEYED_SPAN), F.lit(KEYED_SPAN).cast("bigint")))
+    return df.withColumn(HOUR, hour).repartition(tasks, *keys, HOUR)
+
+
+def dealt_window_sums(
+    df: DataFrame, keys: Sequence[str], ts: Column, size: int, slide: int | None = None, value: str = "vc"
+) -> DataFrame:
+    """Count and bigint sum of ``value`` per key and window ``[k * slide, k * slide + size)`` of a stored table.
+
+    ``ts`` is the time in whole seconds. Without ``slide`` the windows do not overlap.
+    """
+    slide = slide or size
+    rows = df.select(*keys, value, ts.alias("_ts"))
+    last = tumbling_start("_ts", slide)
+    per_row = -(-size // slide)
+    dealt = deal_hours(rows, keys, last - F.lit((per_row - 1) * slide), last if per_row > 1 else None, per_row)
+    windows = assign_sliding(dealt, "_ts", size, slide, "_start")
+    # A window belongs to the hour in which it starts.
+    windows = windows.where(tumbling_start("_start", KEYED_SPAN) == F.col(HOUR))
+    return window_sums(windows, [*keys, HOUR], "_start", size, value).drop(HOUR)
+
+
 def window_sums(
     df: DataFrame, keys: Sequence[str], start_s: str, size: int, value: str = "vc", sum_name: str = "vc_sum"
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from tidewater.operators.windows import (
     count_windows_sliding,
     count_windows_tumbling,
     cover_sessions,
+    dealt_window_sums,
     time_window,
     time_window_sums,
     window_bounds,
@@ -54,7 +55,7 @@ def sliding_window_sums(spark: SparkSession, tables: str, size: int = 10, slide:
 def ingest_tumbling_window(spark: SparkSession, tables: str) -> DataFrame:
     """Per sensor, incremental level sum and true row count in 10 s arrival-time windows."""
     r = _rows(spark, tables, "sensor_id", "vc")
-    return time_window_sums(r, ["sensor_id"], "ingest_ts", "10 seconds").select(
+    return dealt_window_sums(r, ["sensor_id"], F.unix_seconds("ingest_ts"), 10).select(
         "sensor_id", "window_start", "window_end", "vc_sum", "cnt"
     )
 
@@ -70,7 +71,7 @@ def offset_daily_window(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_sliding_window(spark: SparkSession, tables: str) -> DataFrame:
     """Per sensor, 10 s arrival-time windows sliding by 2 s."""
     r = _rows(spark, tables, "sensor_id", "vc")
-    return time_window_sums(r, ["sensor_id"], "ingest_ts", "10 seconds", "2 seconds").select(
+    return dealt_window_sums(r, ["sensor_id"], F.unix_seconds("ingest_ts"), 10, 2).select(
         "sensor_id", "window_start", "window_end", "cnt", "vc_sum"
     )
 
