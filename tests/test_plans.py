@@ -71,6 +71,8 @@ def test_groups_by_key_and_time_are_dealt_to_more_tasks_the_larger_the_table(spa
         return int(row[4].timestamp())
 
     for job, second, size, slide in [
+        (windows.tumbling_window_sums, lambda row: row[2], 10, 10),
+        (windows.sliding_window_sums, lambda row: row[2], 10, 5),
         (windows.ingest_tumbling_window, arrival, 10, 10),
         (windows.ingest_sliding_window, arrival, 10, 2),
     ]:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.scan import Agg, running
 from tidewater.operators.windows import (
-    assign_sliding,
     assign_tumbling,
     count_windows_sliding,
     count_windows_tumbling,
@@ -22,7 +21,6 @@ from tidewater.operators.windows import (
     time_window,
     time_window_sums,
     window_bounds,
-    window_sums,
 )
 from tidewater.sources.tables import readings
 
@@ -38,16 +36,16 @@ def _rows(spark: SparkSession, tables: str, *required: str) -> DataFrame:
 
 def tumbling_window_sums(spark: SparkSession, tables: str, size: int = 10) -> DataFrame:
     """Per sensor, level sum and count in 10 s tumbling event-time windows."""
-    r = assign_tumbling(_rows(spark, tables, "sensor_id", "vc", "ts"), "ts", size)
-    return window_sums(r, ["sensor_id"], "window_start_s", size).select(
+    r = _rows(spark, tables, "sensor_id", "vc", "ts")
+    return dealt_window_sums(r, ["sensor_id"], F.col("ts"), size).select(
         "sensor_id", "window_start", "window_end", "vc_sum", "cnt"
     )
 
 
 def sliding_window_sums(spark: SparkSession, tables: str, size: int = 10, slide: int = 5) -> DataFrame:
     """Per sensor, level sum and count in 10 s event-time windows sliding by 5 s."""
-    r = assign_sliding(_rows(spark, tables, "sensor_id", "vc", "ts"), "ts", size, slide)
-    return window_sums(r, ["sensor_id"], "window_start_s", size).select(
+    r = _rows(spark, tables, "sensor_id", "vc", "ts")
+    return dealt_window_sums(r, ["sensor_id"], F.col("ts"), size, slide).select(
         "sensor_id", "window_start", "window_end", "vc_sum", "cnt"
     )
 
