@@ -52,7 +52,7 @@ def test_scan_filters_and_columns_reach_parquet(spark, tables_dir):
 def test_groups_by_key_and_time_are_dealt_to_more_tasks_the_larger_the_table(spark, tmp_path, monkeypatch):
     from tests.tables import readings_rows, write_tables
     from tidewater.operators import windows as operators
-    from tidewater.plans import windows
+    from tidewater.plans import timers, windows
 
     # Times on both sides of an hour and of the epoch.
     rows = readings_rows([("ab"[i % 2], 3580 + 3 * i - 7200 * (i % 3 == 0), i % 7) for i in range(40)], spacing=91.5)
@@ -79,3 +79,4 @@ def test_groups_by_key_and_time_are_dealt_to_more_tasks_the_larger_the_table(spa
         got = job(spark, folder)
         assert got.rdd.getNumPartitions() > 8
         assert {(r.sensor_id, int(r.window_start.timestamp())): (r.cnt, r.vc_sum) for r in got.collect()} == sums(second, size, slide)
+    assert timers.event_time_deadlines(spark, folder).rdd.getNumPartitions() > 8

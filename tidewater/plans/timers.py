@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.lateness import watermark_ms
 from tidewater.operators.scan import Agg, running
+from tidewater.operators.windows import HOUR, deal_hours
 from tidewater.sources.tables import readings
 
 ARRIVAL = ["ingest_ts", "reading_id"]
@@ -20,7 +21,8 @@ def event_time_deadlines(spark: SparkSession, tables: str, after_s: int = 5, del
     """
     r = readings(spark, tables).where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
     final_wm = watermark_ms(r.select(F.max("ts")).scalar(), delay)
-    timers = r.groupBy("sensor_id", (F.col("ts") + after_s).alias("_deadline_s")).agg(
+    due = r.select("sensor_id", (F.col("ts") + after_s).alias("_deadline_s"))
+    timers = deal_hours(due, ["sensor_id"], F.col("_deadline_s")).groupBy("sensor_id", HOUR, "_deadline_s").agg(
         F.count(F.lit(1)).alias("registrations")
     )
     fired = timers.where(F.col("_deadline_s") * 1000 <= final_wm)
