@@ -79,4 +79,5 @@ def test_groups_by_key_and_time_are_dealt_to_more_tasks_the_larger_the_table(spa
         got = job(spark, folder)
         assert got.rdd.getNumPartitions() > 8
         assert {(r.sensor_id, int(r.window_start.timestamp())): (r.cnt, r.vc_sum) for r in got.collect()} == sums(second, size, slide)
-    assert timers.event_time_deadlines(spark, folder).rdd.getNumPartitions() > 8
+    for job in timers.event_time_deadlines, timers.ingest_time_deadlines:
+        assert job(spark, folder).rdd.getNumPartitions() > 8

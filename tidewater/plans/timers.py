@@ -33,7 +33,8 @@ def ingest_time_deadlines(spark: SparkSession, tables: str, after_s: int = 5) ->
     """Per-sensor arrival-clock timers at ``ingest_ts + 5 s``, one per distinct arrival time."""
     r = readings(spark, tables).where(F.col("sensor_id").isNotNull())
     fire_at = F.col("ingest_ts") + F.expr(f"INTERVAL {after_s} SECONDS")
-    return r.groupBy("sensor_id", fire_at.alias("fire_at")).agg(F.count(F.lit(1)).alias("registrations"))
+    due = deal_hours(r.select("sensor_id", fire_at.alias("fire_at")), ["sensor_id"], F.unix_seconds("fire_at"))
+    return due.groupBy("sensor_id", HOUR, "fire_at").agg(F.count(F.lit(1)).alias("registrations")).drop(HOUR)
 
 
 def shard_record_counter(spark: SparkSession, tables: str) -> DataFrame:
