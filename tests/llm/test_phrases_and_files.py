@@ -86,6 +86,8 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     assert all(r.crc == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in got)
     plan = stored.where("doc_id = 7")._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(doc_id,7)" in plan
+    # The files' sizes are added up without reading the ids.
+    assert "ReadSchema: struct<file_no:int,after:bigint>" in plan
 
 
 def plain_tree(leaves):

@@ -11,6 +11,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,8 @@ class WordEncoder:
         text = b"".join(words).decode(errors="replace")
         found = self.tokenizer.encode(text, add_special_tokens=False)
         before = np.cumsum(np.frombuffer(text.encode("utf-32-le"), np.uint32) == SPACE)
-        owner = before[np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))]
+        spans = np.fromiter(chain.from_iterable(found.offsets), np.int64)
+        owner = before[spans[::2]]
         ids, stops = np.array(found.ids, np.int32).tobytes(), 4 * np.cumsum(np.bincount(owner, minlength=len(words)))
         at = 0
         for word, stop in zip(words, stops.tolist()):
@@ -62,14 +64,13 @@ class WordEncoder:
         flat, bounds = joined(texts, b" ")
         cuts = cut_words(flat, GAPS)
         packed = self._packed(cuts.distinct.to_pylist())
-        ids, counts = np.frombuffer(b"".join(packed), np.int32), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        sizes = counts[cuts.codes]
-        stops = np.cumsum(sizes)
-        shift = (np.cumsum(counts) - counts)[cuts.codes] - (stops - sizes)
-        own = ids[np.arange(sizes.sum()) + np.repeat(shift, sizes)]
-        ends = np.concatenate([[0], stops])[np.searchsorted(cuts.starts, bounds)]
-        offsets = pa.array(ends + np.arange(len(ends)), pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.array(np.insert(own, ends[1:], end_id), pa.int32()))
+        firsts = np.searchsorted(cuts.starts, bounds)
+        # The end id is one more word, after the last of each text.
+        codes = np.insert(cuts.codes, firsts[1:], len(packed))
+        packed.append(np.int32(end_id).tobytes())
+        _, edges, ids = pa.array(packed, pa.large_binary()).take(pa.array(codes)).buffers()
+        offsets = np.frombuffer(edges, np.int64)[firsts + np.arange(len(firsts))] // 4
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(ids, np.int32)[: offsets[-1]]))
 
 
 @lru_cache(maxsize=1)
@@ -84,8 +85,8 @@ def write_token_files(
     """Encode every text and write the ids to ORC files under ``path``, in ascending ``key`` order.
 
     Each row has the document's ``key``, its ``ids`` with ``end_id`` last, the ``file_no`` that it
-    went to and how many ids come ``before`` it there. A null text is empty, and a null key comes
-    first. Rows that share a key are put in order by a hash of their texts. Other columns are
+    went to and where its ids start and end among those of the file: ``before`` and ``after``. A null
+    text is empty, and a null key comes first. Rows that share a key are put in order by a hash of their texts. Other columns are
     left out.
     """
     definition = docs.sparkSession.sparkContext.broadcast(open(tokenizer_file, encoding="utf-8").read())
@@ -101,11 +102,11 @@ def write_token_files(
                 ids = encoder.encode(texts, end_id)
                 starts = before + ids.offsets.to_numpy()
                 keys = batch["key"].slice(at, len(texts))
-                yield pa.record_batch([keys, pa.array(np.full(len(ids), number, np.int32)), pa.array(starts[:-1].astype(np.int64)), ids], ["key", "file_no", "before", "ids"])
+                yield pa.record_batch([keys, pa.array(np.full(len(ids), number, np.int32)), *(pa.array(s.astype(np.int64)) for s in (starts[:-1], starts[1:])), ids], ["key", "file_no", "before", "after", "ids"])
                 at, before = at + len(texts), int(starts[-1])
 
     kind = docs.schema[key].dataType.simpleString()
-    encoded = ordered.mapInArrow(encode, f"key {kind}, file_no int, before bigint, ids array<int>").withColumnRenamed("key", key)
+    encoded = ordered.mapInArrow(encode, f"key {kind}, file_no int, before bigint, after bigint, ids array<int>").withColumnRenamed("key", key)
     options = {"orc.bloom.filter.columns": key, "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": "1000", "compression": "zstd"}
     encoded.write.options(**options).orc(path)
 
@@ -116,11 +117,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     A filter on the document id reaches the files, which then skip stripes without it.
     """
     rows = spark.read.orc(path)
-    sizes = rows.groupBy("file_no").agg(F.max(F.col("before") + F.size("ids")).alias("n"))
+    sizes = rows.groupBy("file_no").agg(F.max("after").alias("n"))
     earlier = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file_no", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
     # One row a file.
-    return rows.join(F.broadcast(offsets), "file_no").withColumn("start", F.col("before") + F.col("offset")).drop("offset")
+    return rows.join(F.broadcast(offsets), "file_no").withColumn("start", F.col("before") + F.col("offset")).drop("offset", "after")
 
 
 def ids_crc32(ids: Column) -> Column:
