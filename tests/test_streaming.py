@@ -470,7 +470,8 @@ def test_sessions_close_while_the_stream_is_silent(spark, tmp_path):
     _write_readings(spark, src, rows, 1)
     stream = table_stream(spark, str(src), spark.createDataFrame([], SCHEMAS["readings"]).schema)
     want = spark_rows(session_window(spark, write_tables(spark, tmp_path / "t", readings=rows)))
-    writer = state.quiet_sessions_stream(stream).writeStream.format("parquet").option("path", str(out))
+    sessions = state.quiet_sessions_stream(stream)
+    writer = sessions.writeStream.format("parquet").option("path", str(out))
     query = writer.option("checkpointLocation", str(tmp_path / "ck")).trigger(processingTime="1 second").start()
     try:
         end = time.monotonic() + 90
@@ -479,7 +480,8 @@ def test_sessions_close_while_the_stream_is_silent(spark, tmp_path):
             time.sleep(2)
             assert query.isActive, query.exception()
             if list(out.glob("_spark_metadata/*")):
-                got = spark_rows(spark.read.parquet(str(out)))
+                # The first batches may have no sessions, and so no file that tells the columns.
+                got = spark_rows(spark.read.schema(sessions.schema).parquet(str(out)))
     finally:
         query.stop()
     assert got == want
